@@ -101,12 +101,15 @@ def extract_dates(product: DataFrame) -> list[_dt.date]:
 # --------------------------------------------------------------------------- product
 
 
-def product_rows(product: DataFrame, code_list: DataFrame, extract_date: _dt.date | None = None) -> DataFrame:
+def product_rows(
+    product: DataFrame, code_list: DataFrame, extract_date: _dt.date | None = None, code_rows: int | None = None
+) -> DataFrame:
     """Incoming product rows with subcategory and category names flattened in.
 
     With ``extract_date`` only that extract is used; otherwise every extract,
     each row carrying its own ``extract_date`` as load date.  Exact repeats
     within an extract count once.  Discontinued products are kept.
+    ``code_rows`` bounds the code list's size when known.
     """
     p = product
     if extract_date is not None:
@@ -118,8 +121,8 @@ def product_rows(product: DataFrame, code_list: DataFrame, extract_date: _dt.dat
     cat = _codes(code_list, "product_category").select(
         F.col("code_id").alias("__cat_id2"), F.col("name").alias("category")
     )
-    p = p.join(bounded_broadcast(sub), p["productsubcategoryid"] == F.col("__sub_id"), "left")
-    p = p.join(bounded_broadcast(cat), F.col("__cat_id") == F.col("__cat_id2"), "left")
+    p = p.join(bounded_broadcast(sub, known_rows=code_rows), p["productsubcategoryid"] == F.col("__sub_id"), "left")
+    p = p.join(bounded_broadcast(cat, known_rows=code_rows), F.col("__cat_id") == F.col("__cat_id2"), "left")
     return p.select(
         F.col("productid").alias("product_nk"),
         F.col("name").alias("product_name"),

@@ -448,4 +448,13 @@ def _ordered(report: DataFrame, columns: list[str]) -> DataFrame:
 
 # DuckDB SQL stating the result of queries whose output SQL can express,
 # over the source tables registered as views under their own names.
-ORACLE_SQL: dict[str, str] = {}
+ORACLE_SQL: dict[str, str] = {
+    "sales_line_measures": S.SALES_LINE_MEASURES_SQL,
+    "sales_line_quarantine": S.SALES_LINE_QUARANTINE_SQL,
+    "allocation_residuals": S.ALLOCATION_RESIDUALS_SQL,
+    "fact_sales": S.FACT_SALES_SQL,
+    "fact_sales_line_grain": S.FACT_SALES_LINE_GRAIN_SQL,
+    "fact_sales_incremental": S.FACT_SALES_SQL,
+    "fact_sales_restart": S.FACT_SALES_SQL,
+    "daily_incremental": S.FACT_SALES_SQL,
+}

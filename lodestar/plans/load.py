@@ -20,6 +20,7 @@ commit, so a restart reads exactly the same lines even if the source grew.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ from lodestar.sources.warehouse import Warehouse, Written
 DEFAULT_LOAD_DATE = _dt.date(2025, 7, 1)
 DEFAULT_CALENDAR = (_dt.date(2021, 1, 1), _dt.date(2025, 12, 31))
 SALES_PIPELINE = "fact_sales"
+# Independent dimension or fact jobs submitted to Spark at the same time.
+DIMENSION_WORKERS = 6
 
 
 @dataclass
@@ -78,11 +81,7 @@ def read_mark(wh: Warehouse, pipeline: str = SALES_PIPELINE) -> str | None:
 
 def write_mark(wh: Warehouse, value: str, pipeline: str = SALES_PIPELINE) -> None:
     """Upsert the control row of ``pipeline`` as a new version of the control table."""
-    spark = wh.spark
-    old = wh.read("etl_run_control").where(F.col("pipeline_name") != pipeline)
-    new = spark.createDataFrame([(pipeline, value)], "pipeline_name string, last_watermark_value string")
-    new = new.withColumn("updated_at", F.current_timestamp())
-    wh.write_and_commit("etl_run_control", old.unionByName(new).coalesce(1))
+    wh.commit([_mark_version(wh, value, pipeline)])
 
 
 def parse_mark(mark: str | None) -> int | None:
@@ -135,6 +134,49 @@ def merge_product_dimension(wh: Warehouse, incoming: DataFrame) -> Written:
     return w
 
 
+def _bound(source, name: str) -> int | None:
+    probe = getattr(source, "bound", None)
+    return probe(name) if probe is not None else None
+
+
+def _run_concurrently(tasks: dict, workers: int = DIMENSION_WORKERS) -> dict:
+    """Run independent Spark jobs from a thread pool; Spark schedules them side by side."""
+    if workers <= 1 or len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _product_task(wh: Warehouse, source, load_date: _dt.date, e: _dt.date):
+    def run():
+        inc = D.product_rows(source.table("product"), source.table("code_list"), e, _bound(source, "code_list"))
+        w = merge_product_dimension(wh, inc.withColumn("load_date", F.lit(load_date)))
+        return _count_written(wh, w, True)
+
+    return run
+
+
+def _customer_task(wh: Warehouse, source, load_date: _dt.date, last_only: bool):
+    def run():
+        rows = D.customer_rows(source.table("sales_customer"), source.table("person"), source.table("retail_store"))
+        if last_only:
+            rows = D.last_customer_rows(rows)
+        out, last = D.merge_customer(wh.read("dim_customer"), rows, load_date, wh.max_id("dim_customer"))
+        w = wh.write("dim_customer", out, max_id=last, sort_within=["customer_nk"])
+        return _count_written(wh, w, True)
+
+    return run
+
+
+def _type1_task(wh: Warehouse, source, name: str):
+    def run():
+        out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, source), wh.max_id(name))
+        return _count_written(wh, wh.write(name, out, max_id=last), False)
+
+    return run
+
+
 def load_dimensions(
     wh: Warehouse,
     source,
@@ -144,39 +186,18 @@ def load_dimensions(
 ) -> dict[str, tuple[int, int]]:
     """Merge all ten dimensions from full extracts and publish them together.
 
-    Each dimension is written as a new complete version; readers keep seeing
-    the previous versions until the single commit at the end.  Returns
+    The ten merges are independent jobs and run concurrently.  Each dimension
+    is written as a new complete version; readers keep seeing the previous
+    versions until the single commit at the end.  Returns
     ``{dimension: (rows, current_rows)}``.
     """
-    product = source.table("product")
-    e = extract_date or D.latest_extract_date(product)
-    written: list[Written] = []
-    stats: dict[str, tuple[int, int]] = {}
-
-    inc = D.product_rows(product, source.table("code_list"), e).withColumn("load_date", F.lit(load_date))
-    w = merge_product_dimension(wh, inc)
-    w, cur = _count_written(wh, w, True)
-    written.append(w)
-    stats["dim_product"] = (w.rows, cur)
-
-    rows = D.customer_rows(source.table("sales_customer"), source.table("person"), source.table("retail_store"))
-    if customer_last_only:
-        rows = D.last_customer_rows(rows)
-    out, last = D.merge_customer(wh.read("dim_customer"), rows, load_date, wh.max_id("dim_customer"))
-    w = wh.write("dim_customer", out, max_id=last, sort_within=["customer_nk"])
-    w, cur = _count_written(wh, w, True)
-    written.append(w)
-    stats["dim_customer"] = (w.rows, cur)
-
-    for name in D.TYPE1:
-        incoming = D.type1_rows(name, source)
-        out, last = D.merge_type1(name, wh.read(name), incoming, wh.max_id(name))
-        w = wh.write(name, out, max_id=last)
-        w, cur = _count_written(wh, w, False)
-        written.append(w)
-        stats[name] = (w.rows, cur)
-    wh.commit(written)
-    return stats
+    e = extract_date or D.latest_extract_date(source.table("product"))
+    tasks = {"dim_product": _product_task(wh, source, load_date, e),
+             "dim_customer": _customer_task(wh, source, load_date, customer_last_only)}
+    tasks.update({name: _type1_task(wh, source, name) for name in D.TYPE1})
+    done = _run_concurrently(tasks)
+    wh.commit([done[name][0] for name in tasks])
+    return {name: (done[name][0].rows, done[name][1]) for name in tasks}
 
 
 def dims_for_facts(wh: Warehouse) -> S.SalesDims:
@@ -253,6 +274,7 @@ def load_sales(
     incremental: bool,
     grain: str = "offer",
     stop_after: str | None = None,
+    defer_mark: bool = False,
 ) -> BatchResult:
     """Load sales facts in full (replace) or above the stored watermark (append).
 
@@ -278,7 +300,9 @@ def load_sales(
     candidate = S.sales_candidate(source, dims, above=mark, upto=upto, grain=grain)
     staged_w = wh.write(stage_table, candidate, segment=segment, mode="segment" if incremental else "replace",
                         max_id=upto)
-    wh.commit([staged_w])
+    if incremental:
+        # Records the batch's fixed upper line id for a restart.
+        wh.commit([staged_w])
     staged = wh.spark.read.parquet(staged_w.path)
     if stop_after == "stage":
         return BatchResult("fact_sales", segment, 0, staged=staged)
@@ -302,16 +326,34 @@ def load_sales(
     quarantine = staged.where(~is_fact).select("sales_order_line_id", "sales_order_id", "reason")
     q_w = wh.write("sales_line_quarantine", quarantine.coalesce(1), segment=segment,
                    mode="segment" if incremental else "replace")
-    wh.commit([fact_w, q_w])
     new_mark = r["__mark"]
+    result = BatchResult("fact_sales", segment, r["__n"], staged=staged,
+                         mark=str(new_mark) if new_mark is not None else None)
     if stop_after == "publish":
-        return BatchResult("fact_sales", segment, r["__n"], staged=staged)
-    if new_mark is not None:
-        write_mark(wh, str(new_mark))
-    elif not incremental:
-        write_mark(wh, read_mark(wh) or "")
-    return BatchResult("fact_sales", segment, r["__n"], staged=staged,
-                       mark=str(new_mark) if new_mark is not None else None)
+        wh.commit([fact_w, q_w])
+        result.mark = None
+        return result
+    if defer_mark or result.mark is None:
+        wh.commit([fact_w, q_w])
+    else:
+        # The watermark's new control-table version is published in the same
+        # log append as the rows it covers: both become visible together.
+        wh.commit([fact_w, q_w, _mark_version(wh, result.mark)])
+    return result
+
+
+def _mark_version(wh: Warehouse, value: str, pipeline: str = SALES_PIPELINE) -> Written:
+    spark = wh.spark
+    old = wh.read("etl_run_control").where(F.col("pipeline_name") != pipeline)
+    new = spark.createDataFrame([(pipeline, value)], "pipeline_name string, last_watermark_value string")
+    new = new.withColumn("updated_at", F.current_timestamp())
+    return wh.write("etl_run_control", old.unionByName(new).coalesce(1))
+
+
+def advance_mark(wh: Warehouse, result: BatchResult) -> None:
+    """Store a published sales batch's watermark; an empty batch changes nothing."""
+    if result.mark is not None:
+        write_mark(wh, result.mark)
 
 
 def purchase_candidate(source, wh: Warehouse, grain: str = "location") -> DataFrame:
@@ -323,7 +365,8 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location") -> DataFr
         inv = inv.groupBy("__inv_product").agg(F.min("locationid").alias("locationid"))
     elif grain != "location":
         raise ValueError(f"unknown grain {grain!r}")
-    df = lines.join(bounded_broadcast(inv), F.col("productid") == F.col("__inv_product"), "left")
+    df = lines.join(bounded_broadcast(inv, known_rows=_bound(source, "product_inventory")),
+                    F.col("productid") == F.col("__inv_product"), "left")
     loc = wh.read("dim_location")
     df = lookup(df, loc, id_or_null("locationid"), "location_nk", ["location_nk", "location_key"],
                 dim_rows=wh.row_count("dim_location"))
@@ -420,9 +463,12 @@ def full_load(wh: Warehouse, source, params: LoadParams | None = None) -> dict[s
     wh.create()
     load_calendar(wh, params.calendar_start, params.calendar_end)
     load_dimensions(wh, source, params.load_date, params.extract_date)
-    load_sales(wh, source, params, incremental=False)
-    load_purchases(wh, source, params, truncate=True)
-    load_inventory_snapshot(wh, source, params)
+    done = _run_concurrently({
+        "sales": lambda: load_sales(wh, source, params, incremental=False, defer_mark=True),
+        "purchases": lambda: load_purchases(wh, source, params, truncate=True),
+        "inventory": lambda: load_inventory_snapshot(wh, source, params),
+    })
+    advance_mark(wh, done["sales"])
     return table_counts(wh)
 
 

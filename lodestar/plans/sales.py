@@ -73,6 +73,10 @@ class SalesDims:
 def current_lines(order_line: DataFrame, above: int | None = None, upto: int | None = None) -> DataFrame:
     """The latest version of each sales line id; exact repeats count once.
 
+    One ``max_by`` per column keeps every aggregation buffer fixed-width, so
+    Spark plans a hash aggregate with map-side combining instead of sorting
+    the whole line table.  Rows tied on the latest ``modifieddate`` are exact
+    copies, so the per-column picks always come from the same version.
     ``above`` and ``upto`` bound the line ids (exclusive, inclusive); the
     filters reach the Parquet scan or the JDBC query.
     """
@@ -81,15 +85,16 @@ def current_lines(order_line: DataFrame, above: int | None = None, upto: int | N
         lines = lines.where(F.col("salesorderdetailid") > F.lit(above))
     if upto is not None:
         lines = lines.where(F.col("salesorderdetailid") <= F.lit(upto))
-    return (
-        lines.groupBy("salesorderdetailid")
-        .agg(F.max_by(F.struct(*LINE_COLUMNS), F.col("modifieddate")).alias("__v"))
-        .select("salesorderdetailid", "__v.*")
-    )
+    latest = [F.max_by(c, "modifieddate").alias(c) for c in LINE_COLUMNS if c != "modifieddate"]
+    return lines.groupBy("salesorderdetailid").agg(*latest, F.max("modifieddate").alias("modifieddate"))
+
 
+def order_context(order_header: DataFrame, sales_customer: DataFrame, customer_rows: int | None = None) -> DataFrame:
+    """Headers with ``__customer_known`` and the customer's ``storeid``.
 
-def order_context(order_header: DataFrame, sales_customer: DataFrame) -> DataFrame:
-    """Headers with ``__customer_known`` and the customer's ``storeid``."""
+    ``customer_rows`` bounds the customer table when known; the customer side
+    is then broadcast, otherwise both sides shuffle on the customer id.
+    """
     h = order_header.select(
         "salesorderid", "salesordernumber", "orderdate", "duedate", "shipdate", "customerid",
         "salespersonid", "territoryid", "shipmethodid", "creditcardid", "subtotal", "taxamt", "freight",
@@ -99,7 +104,8 @@ def order_context(order_header: DataFrame, sales_customer: DataFrame) -> DataFra
         .dropDuplicates(["customerid"])
         .withColumn("__customer_known", F.lit(True))
     )
-    return h.join(c, "customerid", "left")
+    return h.join(bounded_broadcast(c, known_rows=customer_rows) if customer_rows is not None else c,
+                  "customerid", "left")
 
 
 def with_reason(lines: DataFrame, context: DataFrame) -> DataFrame:
@@ -207,6 +213,11 @@ def _resolve_context(context: DataFrame, dims: SalesDims) -> DataFrame:
     return ctx
 
 
+def _bound(source, name: str) -> int | None:
+    probe = getattr(source, "bound", None)
+    return probe(name) if probe is not None else None
+
+
 def product_offers(offer_product: DataFrame, promotion: Dim, grain: str = "offer") -> DataFrame:
     """Offers per product with their resolved promotion.
 
@@ -235,12 +246,17 @@ def sales_candidate(
     Rows with a NULL ``reason`` are fact rows (with both natural and surrogate
     keys); other rows are quarantined lines, one per line, without offers.
     """
-    context = _resolve_context(order_context(source.table("order_header"), source.table("sales_customer")), dims)
+    context = order_context(source.table("order_header"), source.table("sales_customer"),
+                            _bound(source, "sales_customer"))
+    context = _resolve_context(context, dims)
     lines = with_reason(current_lines(source.table("order_line"), above, upto), context)
     lines = add_measures(lines)
     lines = lookup(lines, dims.product.rows, "productid", "product_nk",
                    ["product_nk", "product_key", "standard_cost"], dim_rows=dims.product.count)
-    offers = bounded_broadcast(product_offers(source.table("offer_product"), dims.promotion, grain))
+    offers = bounded_broadcast(
+        product_offers(source.table("offer_product"), dims.promotion, grain),
+        known_rows=_bound(source, "offer_product"),
+    )
     loads = F.col("reason").isNull()
     lines = lines.join(offers, (F.col("productid") == F.col("__offer_product")) & loads, "left")
     cost = F.coalesce(money_times_qty("standard_cost", "orderqty"), F.lit(0).cast(MONEY))
@@ -270,3 +286,135 @@ def sales_candidate(
 def fact_view(candidate: DataFrame) -> DataFrame:
     """Fact rows of a candidate batch, with natural keys."""
     return candidate.where(F.col("reason").isNull()).select(*FACT_NK_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over the source tables (registered as views under their own
+# names) stating what the per-line and fact queries return.  Tests compare the
+# Spark results with it.  Exact money uses HUGEINT counts of 0.0001 and
+# rounds half away from zero, as the Spark code does.
+
+SALES_LINES_CTE = """
+cur AS (
+  SELECT salesorderdetailid, salesorderid, productid, orderqty, unitprice, unitpricediscount
+  FROM (SELECT *, row_number() OVER (PARTITION BY salesorderdetailid ORDER BY modifieddate DESC) AS rn
+        FROM order_line) WHERE rn = 1
+),
+cust AS (SELECT customerid, any_value(storeid) AS storeid FROM sales_customer GROUP BY customerid),
+ctx AS (SELECT h.*, c.storeid FROM order_header h JOIN cust c ON c.customerid = h.customerid),
+lines AS (
+  SELECT l.*, x.salesordernumber, x.orderdate, x.duedate, x.shipdate, x.customerid, x.salespersonid,
+         x.territoryid, x.shipmethodid, x.creditcardid, x.subtotal, x.taxamt, x.freight, x.storeid,
+         CAST(CAST(l.orderqty * l.unitprice AS DECIMAL(18,4)) * (1 - l.unitpricediscount) AS DECIMAL(18,4))
+           AS line_subtotal
+  FROM cur l JOIN ctx x ON x.salesorderid = l.salesorderid
+  WHERE x.orderdate IS NOT NULL
+),
+units AS (
+  SELECT *, CAST(line_subtotal * 10000 AS HUGEINT) AS lu, CAST(subtotal * 10000 AS HUGEINT) AS su,
+         CAST(taxamt * 10000 AS HUGEINT) AS tu, CAST(freight * 10000 AS HUGEINT) AS fu
+  FROM lines
+),
+measured AS (
+  SELECT *,
+    CASE WHEN su IS NULL OR su = 0 OR tu IS NULL THEN CAST(0 AS DECIMAL(18,4))
+         ELSE CAST(CAST(sign(lu * tu) * sign(su) * ((2 * abs(lu * tu) + abs(su)) // (2 * abs(su)))
+                        AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(18,4)) END AS tax_amount_alloc,
+    CASE WHEN su IS NULL OR su = 0 OR fu IS NULL THEN CAST(0 AS DECIMAL(18,4))
+         ELSE CAST(CAST(sign(lu * fu) * sign(su) * ((2 * abs(lu * fu) + abs(su)) // (2 * abs(su)))
+                        AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(18,4)) END AS freight_amount_alloc,
+    CASE WHEN su IS NULL OR su = 0 THEN line_subtotal
+         ELSE CAST(CAST(sign(lu * (su + coalesce(tu, 0) + coalesce(fu, 0))) * sign(su)
+                        * ((2 * abs(lu * (su + coalesce(tu, 0) + coalesce(fu, 0))) + abs(su)) // (2 * abs(su)))
+                        AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(18,4)) END AS total_due_line,
+    CAST(floor((epoch_us(shipdate) - epoch_us(orderdate)) / 86400000000.0) AS INTEGER) AS shipping_days,
+    shipdate <= duedate AS on_time_delivery
+  FROM units
+)"""
+
+SALES_LINE_MEASURES_SQL = "WITH " + SALES_LINES_CTE + """
+SELECT salesorderdetailid AS sales_order_line_id, salesorderid AS sales_order_id,
+       salesordernumber AS sales_order_number, orderqty AS order_qty, unitprice AS unit_price,
+       unitpricediscount AS unit_price_discount, line_subtotal, tax_amount_alloc, freight_amount_alloc,
+       total_due_line, shipping_days, on_time_delivery
+FROM measured"""
+
+SALES_LINE_QUARANTINE_SQL = """
+WITH cur AS (
+  SELECT salesorderdetailid, salesorderid
+  FROM (SELECT *, row_number() OVER (PARTITION BY salesorderdetailid ORDER BY modifieddate DESC) AS rn
+        FROM order_line) WHERE rn = 1
+),
+r AS (
+  SELECT l.salesorderdetailid, l.salesorderid,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM order_header h WHERE h.salesorderid = l.salesorderid) THEN 'missing_order'
+         WHEN NOT EXISTS (SELECT 1 FROM order_header h JOIN sales_customer c ON c.customerid = h.customerid
+                          WHERE h.salesorderid = l.salesorderid) THEN 'missing_customer'
+         WHEN EXISTS (SELECT 1 FROM order_header h WHERE h.salesorderid = l.salesorderid AND h.orderdate IS NULL)
+           THEN 'no_order_date'
+    END AS reason
+  FROM cur l
+)
+SELECT salesorderdetailid AS sales_order_line_id, salesorderid AS sales_order_id, reason
+FROM r WHERE reason IS NOT NULL"""
+
+ALLOCATION_RESIDUALS_SQL = "WITH " + SALES_LINES_CTE + """
+SELECT salesorderid AS sales_order_id, count(*) AS line_count,
+       CAST(coalesce(any_value(subtotal), 0) - sum(line_subtotal) AS DECIMAL(18,4)) AS subtotal_residual,
+       CAST(coalesce(any_value(taxamt), 0) - sum(tax_amount_alloc) AS DECIMAL(18,4)) AS tax_residual,
+       CAST(coalesce(any_value(freight), 0) - sum(freight_amount_alloc) AS DECIMAL(18,4)) AS freight_residual
+FROM measured GROUP BY salesorderid"""
+
+
+def fact_sales_cte(grain: str = "offer") -> str:
+    """DuckDB CTEs ending in ``fs``: the fact rows with natural keys, for one grain."""
+    offers = (
+        "SELECT productid, specialofferid FROM offer_product WHERE productid IS NOT NULL"
+        if grain == "offer" else
+        "SELECT productid, min(specialofferid) AS specialofferid FROM offer_product "
+        "WHERE productid IS NOT NULL GROUP BY productid"
+    )
+    return SALES_LINES_CTE + f""",
+latest AS (SELECT max(extract_date) AS e FROM product),
+prod AS (SELECT productid, any_value(standardcost) AS standardcost FROM product
+         WHERE extract_date = (SELECT e FROM latest) GROUP BY productid),
+codes AS (SELECT DISTINCT code_set, code_id FROM code_list),
+people AS (SELECT DISTINCT personid FROM sales_customer c JOIN person p ON p.businessentityid = c.personid),
+stores_c AS (SELECT DISTINCT storeid FROM sales_customer c JOIN retail_store s ON s.businessentityid = c.storeid),
+dim_cust AS (SELECT DISTINCT customerid FROM sales_customer
+             WHERE personid IN (SELECT personid FROM people) OR storeid IN (SELECT storeid FROM stores_c)),
+offers AS ({offers}),
+fs AS (
+  SELECT m.salesorderdetailid AS sales_order_line_id,
+    CASE WHEN o.specialofferid <> 0 AND o.specialofferid IN (SELECT specialofferid FROM special_offer)
+         THEN o.specialofferid END AS promotion_nk,
+    m.salesordernumber AS sales_order_number,
+    CAST(year(m.orderdate) * 10000 + month(m.orderdate) * 100 + day(m.orderdate) AS INTEGER) AS order_date_key,
+    CAST(year(m.duedate) * 10000 + month(m.duedate) * 100 + day(m.duedate) AS INTEGER) AS due_date_key,
+    CAST(year(m.shipdate) * 10000 + month(m.shipdate) * 100 + day(m.shipdate) AS INTEGER) AS ship_date_key,
+    p.productid AS product_nk,
+    CASE WHEN m.customerid IN (SELECT customerid FROM dim_cust) THEN m.customerid END AS customer_nk,
+    CASE WHEN m.territoryid IN (SELECT code_id FROM codes WHERE code_set = 'territory')
+         THEN m.territoryid END AS territory_nk,
+    CASE WHEN m.salespersonid <> 0 AND m.salespersonid IN
+              (SELECT businessentityid FROM person WHERE persontype = 'SP') THEN m.salespersonid END AS employee_nk,
+    CASE WHEN m.storeid <> 0 AND m.storeid IN (SELECT businessentityid FROM retail_store)
+         THEN m.storeid END AS store_nk,
+    CASE WHEN m.shipmethodid <> 0 AND m.shipmethodid IN (SELECT code_id FROM codes WHERE code_set = 'ship_method')
+         THEN m.shipmethodid END AS ship_method_nk,
+    CASE WHEN m.creditcardid <> 0 AND m.creditcardid IN (SELECT creditcardid FROM credit_card)
+         THEN m.creditcardid END AS credit_card_nk,
+    m.orderqty AS order_qty, m.unitprice AS unit_price, m.unitpricediscount AS unit_price_discount,
+    m.line_subtotal, m.tax_amount_alloc, m.freight_amount_alloc, m.total_due_line,
+    CAST(coalesce(p.standardcost * m.orderqty, 0) AS DECIMAL(18,4)) AS standard_cost_amount,
+    CAST(m.line_subtotal - coalesce(p.standardcost * m.orderqty, 0) AS DECIMAL(18,4)) AS gross_margin_amount,
+    m.shipping_days, m.on_time_delivery
+  FROM measured m
+  LEFT JOIN prod p ON p.productid = m.productid
+  LEFT JOIN offers o ON o.productid = m.productid
+)"""
+
+
+FACT_SALES_SQL = "WITH " + fact_sales_cte("offer") + "\nSELECT * FROM fs"
+FACT_SALES_LINE_GRAIN_SQL = "WITH " + fact_sales_cte("line") + "\nSELECT * FROM fs"

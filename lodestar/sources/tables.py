@@ -19,6 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.keys import BROADCAST_MAX_ROWS, row_bound
 from lodestar.schemas import SOURCE_SCHEMAS
 
 
@@ -28,7 +29,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-class ParquetSource:
+class _Bounds:
+    """Row bounds of source tables, probed once per source object."""
+
+    def bound(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> int | None:
+        """Rows of table ``name`` if at most ``max_rows`` (probed once), else None.
+
+        Anything derived from the table by filtering or grouping has at most
+        this many rows, so one probe bounds every broadcast built from it.
+        """
+        cache = self.__dict__.setdefault("_bounds", {})
+        if (name, max_rows) not in cache:
+            cache[(name, max_rows)] = row_bound(self.table(name), max_rows)
+        return cache[(name, max_rows)]
+
+
+class ParquetSource(_Bounds):
     """Tables stored as ``{root}/{name}.parquet`` (a file or a folder of files)."""
 
     def __init__(self, spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet"):
@@ -43,7 +59,7 @@ class ParquetSource:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
 
-class JdbcSource:
+class JdbcSource(_Bounds):
     """Tables read from a database over JDBC.
 
     ``tables`` maps a source name to the database table or subquery to read.
@@ -81,7 +97,7 @@ class JdbcSource:
         return conform(lowered, name)
 
 
-class FrameSource:
+class FrameSource(_Bounds):
     """Source over DataFrames in hand; missing tables fall back to ``base``."""
 
     def __init__(self, frames: Mapping[str, DataFrame], base=None):

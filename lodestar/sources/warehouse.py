@@ -23,6 +23,7 @@ The log also records each folder's row count and largest id, so row counts
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -92,6 +93,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[Commit] | None = None
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------------ log
 
@@ -100,6 +102,10 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def commits(self) -> list[Commit]:
+        with self._lock:
+            return self._load_log()
+
+    def _load_log(self) -> list[Commit]:
         if self._log is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
@@ -143,14 +149,18 @@ class Warehouse:
         """Publish folders atomically with one append to the log."""
         if not written:
             return
-        start = max((c.seq for c in self.commits()), default=0)
+        with self._lock:
+            self._commit(written)
+
+    def _commit(self, written: list[Written]) -> None:
+        start = max((c.seq for c in self._load_log()), default=0)
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [
             (w.table_name, w.segment, w.path, w.mode, start + i + 1, w.rows, w.max_id, now)
             for i, w in enumerate(written)
         ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log = self.commits() + [
+        self._log = self._load_log() + [
             Commit(w.table_name, w.segment, w.path, w.mode, start + i + 1, w.rows, w.max_id)
             for i, w in enumerate(written)
         ]
