@@ -285,3 +285,171 @@ def merge_customer(existing: DataFrame, incoming: DataFrame, load_date: _dt.date
         existing, inc, "customer_nk", "customer_key", CUSTOMER_ATTRS,
         load_date_col="load_date", order_cols=["branch", "email_pos", "phone_pos"], max_key=max_key,
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the source tables for each dimension loaded into an empty
+# warehouse on 2025-07-01.  Surrogate keys are numbered in natural-key order
+# (then position within a customer), as the loader assigns them.
+
+_LOAD_DATE_SQL = "DATE '2025-07-01'"
+
+
+def _type1_sql(key: str, nk: str, select: str, source: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {nk}) AS BIGINT) AS {key}, *
+FROM (SELECT DISTINCT ON ({nk}) {select} FROM {source} ORDER BY {nk})"""
+
+
+DIM_TERRITORY_SQL = _type1_sql(
+    "territory_key", "territory_nk",
+    "code_id AS territory_nk, name, code AS country_region_code, group_name AS \"group\"",
+    "code_list WHERE code_set = 'territory'")
+DIM_EMPLOYEE_SQL = _type1_sql(
+    "employee_key", "employee_nk",
+    "businessentityid AS employee_nk, CASE WHEN firstname IS NULL OR lastname IS NULL THEN 'N/A' "
+    "ELSE firstname || ' ' || lastname END AS employee_name",
+    "person WHERE persontype = 'SP'")
+DIM_STORE_SQL = _type1_sql("store_key", "store_nk", "businessentityid AS store_nk, name AS store_name", "retail_store")
+DIM_SHIPMETHOD_SQL = _type1_sql(
+    "ship_method_key", "ship_method_nk", "code_id AS ship_method_nk, name", "code_list WHERE code_set = 'ship_method'")
+DIM_PROMOTION_SQL = _type1_sql(
+    "promotion_key", "promotion_nk",
+    "specialofferid AS promotion_nk, description, discountpct AS discount_pct, type, category", "special_offer")
+DIM_VENDOR_SQL = _type1_sql(
+    "vendor_key", "vendor_nk", "code_id AS vendor_nk, name AS vendor_name", "code_list WHERE code_set = 'vendor'")
+DIM_CREDITCARD_SQL = _type1_sql(
+    "credit_card_key", "credit_card_nk", "creditcardid AS credit_card_nk, cardtype AS card_type", "credit_card")
+DIM_LOCATION_SQL = _type1_sql(
+    "location_key", "location_nk", "code_id AS location_nk, name AS location_name",
+    "code_list WHERE code_set = 'location'")
+
+PRODUCT_ROWS_CTE = """
+sub_d AS (SELECT code_id, any_value(parent_id) AS parent_id, any_value(name) AS name FROM code_list
+          WHERE code_set = 'product_subcategory' GROUP BY code_id),
+cat_d AS (SELECT code_id, any_value(name) AS name FROM code_list WHERE code_set = 'product_category'
+          GROUP BY code_id),
+prow AS (
+  SELECT p.productid AS product_nk, p.name AS product_name, p.productnumber AS product_number, p.color, p.size,
+         p.style, s.name AS subcategory, c.name AS category, p.standardcost AS standard_cost,
+         p.listprice AS list_price, p.extract_date
+  FROM (SELECT DISTINCT ON (extract_date, productid) * FROM product) p
+  LEFT JOIN sub_d s ON s.code_id = p.productsubcategoryid LEFT JOIN cat_d c ON c.code_id = s.parent_id
+)"""
+
+DIM_PRODUCT_SQL = "WITH " + PRODUCT_ROWS_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY product_nk) AS BIGINT) AS product_key, product_nk, product_name,
+       product_number, color, size, style, subcategory, category, standard_cost, list_price,
+       {_LOAD_DATE_SQL} AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM prow WHERE extract_date = (SELECT max(extract_date) FROM product)"""
+
+_PRODUCT_CHANGED = """
+  nullif(product_name, '') IS DISTINCT FROM lag(nullif(product_name, '')) OVER w
+  OR nullif(product_number, '') IS DISTINCT FROM lag(nullif(product_number, '')) OVER w
+  OR nullif(color, '') IS DISTINCT FROM lag(nullif(color, '')) OVER w
+  OR nullif(size, '') IS DISTINCT FROM lag(nullif(size, '')) OVER w
+  OR nullif(style, '') IS DISTINCT FROM lag(nullif(style, '')) OVER w
+  OR nullif(subcategory, '') IS DISTINCT FROM lag(nullif(subcategory, '')) OVER w
+  OR nullif(category, '') IS DISTINCT FROM lag(nullif(category, '')) OVER w
+  OR standard_cost IS DISTINCT FROM lag(standard_cost) OVER w
+  OR list_price IS DISTINCT FROM lag(list_price) OVER w"""
+
+PRODUCT_HISTORY_CTE = PRODUCT_ROWS_CTE + f""",
+flag AS (
+  SELECT *, row_number() OVER w = 1 OR {_PRODUCT_CHANGED} AS keep
+  FROM prow WINDOW w AS (PARTITION BY product_nk ORDER BY extract_date)
+),
+hist AS (
+  SELECT CAST(row_number() OVER (ORDER BY extract_date, product_nk) AS BIGINT) AS product_key, product_nk,
+         product_name, product_number, color, size, style, subcategory, category, standard_cost, list_price,
+         extract_date AS valid_from,
+         lead(extract_date) OVER (PARTITION BY product_nk ORDER BY extract_date) AS valid_to,
+         lead(extract_date) OVER (PARTITION BY product_nk ORDER BY extract_date) IS NULL AS is_current
+  FROM flag WHERE keep
+)"""
+
+DIM_PRODUCT_HISTORY_SQL = "WITH " + PRODUCT_HISTORY_CTE + "\nSELECT * FROM hist"
+
+PRODUCT_AS_OF_SQL = "WITH " + PRODUCT_HISTORY_CTE + """
+SELECT product_nk, product_name, product_number, color, size, style, subcategory, category, standard_cost,
+       list_price, valid_from
+FROM hist WHERE valid_from <= DATE '2025-04-15' AND (valid_to IS NULL OR DATE '2025-04-15' < valid_to)"""
+
+PRODUCT_CHANGE_REPORT_SQL = "WITH " + PRODUCT_ROWS_CTE + """,
+dates AS (SELECT DISTINCT extract_date FROM product),
+e2 AS (SELECT max(extract_date) AS d FROM dates),
+e1 AS (SELECT max(extract_date) AS d FROM dates WHERE extract_date < (SELECT d FROM e2)),
+n AS (SELECT * FROM prow WHERE extract_date = (SELECT d FROM e2)),
+o AS (SELECT * FROM prow WHERE extract_date = (SELECT d FROM e1))
+SELECT n.product_nk,
+  CASE WHEN o.product_nk IS NULL THEN 'new'
+       WHEN nullif(n.product_name, '') IS DISTINCT FROM nullif(o.product_name, '')
+         OR nullif(n.product_number, '') IS DISTINCT FROM nullif(o.product_number, '')
+         OR nullif(n.color, '') IS DISTINCT FROM nullif(o.color, '')
+         OR nullif(n.size, '') IS DISTINCT FROM nullif(o.size, '')
+         OR nullif(n.style, '') IS DISTINCT FROM nullif(o.style, '')
+         OR nullif(n.subcategory, '') IS DISTINCT FROM nullif(o.subcategory, '')
+         OR nullif(n.category, '') IS DISTINCT FROM nullif(o.category, '')
+         OR n.standard_cost IS DISTINCT FROM o.standard_cost
+         OR n.list_price IS DISTINCT FROM o.list_price THEN 'changed'
+       ELSE 'unchanged' END AS status
+FROM n LEFT JOIN o ON o.product_nk = n.product_nk"""
+
+CUSTOMER_ROWS_CTE = """
+ind_e AS (
+  SELECT c.customerid, c.personid, c.territoryid, p.firstname, p.lastname, p.phone_numbers,
+    unnest(CASE WHEN len(p.email_addresses) > 0 THEN p.email_addresses ELSE [NULL::VARCHAR] END) AS email_address,
+    unnest(CASE WHEN len(p.email_addresses) > 0 THEN range(len(p.email_addresses)) ELSE [0] END) AS email_pos
+  FROM sales_customer c JOIN person p ON p.businessentityid = c.personid
+),
+ind AS (
+  SELECT customerid, personid, territoryid, firstname, lastname, email_address, email_pos,
+    unnest(CASE WHEN len(phone_numbers) > 0 THEN phone_numbers ELSE [NULL::VARCHAR] END) AS phone,
+    unnest(CASE WHEN len(phone_numbers) > 0 THEN range(len(phone_numbers)) ELSE [0] END) AS phone_pos
+  FROM ind_e
+),
+incoming AS (
+  SELECT customerid AS customer_nk, 'Individual' AS customer_type, personid AS person_nk,
+    CAST(NULL AS BIGINT) AS store_nk,
+    CASE WHEN firstname IS NULL OR lastname IS NULL THEN 'N/A' ELSE firstname || ' ' || lastname END
+      AS customer_name,
+    email_address, phone, territoryid AS territory_nk, 0 AS branch, email_pos, phone_pos
+  FROM ind
+  UNION ALL
+  SELECT c.customerid, 'Store', CAST(NULL AS BIGINT), c.storeid, s.name, CAST(NULL AS VARCHAR),
+    CAST(NULL AS VARCHAR), c.territoryid, 1, 0, 0
+  FROM sales_customer c JOIN retail_store s ON s.businessentityid = c.storeid
+)"""
+
+_CUSTOMER_CHANGED = """
+  nullif(customer_type, '') IS DISTINCT FROM lag(nullif(customer_type, '')) OVER w
+  OR nullif(person_nk, 0) IS DISTINCT FROM lag(nullif(person_nk, 0)) OVER w
+  OR nullif(store_nk, 0) IS DISTINCT FROM lag(nullif(store_nk, 0)) OVER w
+  OR nullif(customer_name, '') IS DISTINCT FROM lag(nullif(customer_name, '')) OVER w
+  OR nullif(email_address, '') IS DISTINCT FROM lag(nullif(email_address, '')) OVER w
+  OR nullif(phone, '') IS DISTINCT FROM lag(nullif(phone, '')) OVER w
+  OR nullif(territory_nk, 0) IS DISTINCT FROM lag(nullif(territory_nk, 0)) OVER w"""
+
+DIM_CUSTOMER_SQL = "WITH " + CUSTOMER_ROWS_CTE + f""",
+flag AS (
+  SELECT *, row_number() OVER w = 1 OR {_CUSTOMER_CHANGED} AS keep
+  FROM incoming WINDOW w AS (PARTITION BY customer_nk ORDER BY branch, email_pos, phone_pos)
+)
+SELECT CAST(row_number() OVER (ORDER BY customer_nk, branch, email_pos, phone_pos) AS BIGINT) AS customer_key,
+  customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+  {_LOAD_DATE_SQL} AS valid_from,
+  CASE WHEN lead(branch) OVER v IS NULL THEN CAST(NULL AS DATE) ELSE {_LOAD_DATE_SQL} END AS valid_to,
+  lead(branch) OVER v IS NULL AS is_current
+FROM flag WHERE keep
+WINDOW v AS (PARTITION BY customer_nk ORDER BY branch, email_pos, phone_pos)"""
+
+DIM_CUSTOMER_LAST_ONLY_SQL = "WITH " + CUSTOMER_ROWS_CTE + f""",
+last_row AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_nk
+                                               ORDER BY branch DESC, email_pos DESC, phone_pos DESC) AS rn
+                 FROM incoming) WHERE rn = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY customer_nk) AS BIGINT) AS customer_key,
+  customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+  {_LOAD_DATE_SQL} AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM last_row"""

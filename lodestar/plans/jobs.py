@@ -457,4 +457,41 @@ ORACLE_SQL: dict[str, str] = {
     "fact_sales_incremental": S.FACT_SALES_SQL,
     "fact_sales_restart": S.FACT_SALES_SQL,
     "daily_incremental": S.FACT_SALES_SQL,
+    "fact_purchases": L.FACT_PURCHASES_SQL,
+    "fact_purchases_line_grain": L.FACT_PURCHASES_LINE_GRAIN_SQL,
+    "fact_purchases_append": L.FACT_PURCHASES_APPEND_SQL,
+    "fact_inventory_snapshot": L.FACT_INVENTORY_SNAPSHOT_SQL,
+    "kpi_sales_revenue": K.KPI_SALES_REVENUE_SQL,
+    "kpi_units_sold": K.KPI_UNITS_SOLD_SQL,
+    "kpi_aov": K.KPI_AOV_SQL,
+    "kpi_avg_discount": K.KPI_AVG_DISCOUNT_SQL,
+    "kpi_shipping_days": K.KPI_SHIPPING_DAYS_SQL,
+    "kpi_on_time_delivery": K.KPI_ON_TIME_DELIVERY_SQL,
+    "kpi_revenue_by_territory": K.KPI_REVENUE_BY_TERRITORY_SQL,
+    "kpi_total_purchases": K.KPI_TOTAL_PURCHASES_SQL,
+    "kpi_monthly_summary": K.KPI_MONTHLY_SUMMARY_SQL,
+    "kpi_monthly_summary_line_grain": K.KPI_MONTHLY_SUMMARY_LINE_GRAIN_SQL,
+    "register_views": K.REGISTER_VIEWS_SQL,
+    "revenue_by_category_month": R.REVENUE_BY_CATEGORY_MONTH_SQL,
+    "revenue_by_customer_type_month": R.REVENUE_BY_CUSTOMER_TYPE_MONTH_SQL,
+    "sales_by_promotion_month": R.SALES_BY_PROMOTION_MONTH_SQL,
+    "revenue_by_employee_month": R.REVENUE_BY_EMPLOYEE_MONTH_SQL,
+    "delivery_by_ship_method_month": R.DELIVERY_BY_SHIP_METHOD_MONTH_SQL,
+    "purchases_by_vendor_month": R.PURCHASES_BY_VENDOR_MONTH_SQL,
+    "inventory_on_hand_by_location": R.INVENTORY_ON_HAND_BY_LOCATION_SQL,
+    "inventory_value_by_category": R.INVENTORY_VALUE_BY_CATEGORY_SQL,
+    "dim_territory": D.DIM_TERRITORY_SQL,
+    "dim_employee": D.DIM_EMPLOYEE_SQL,
+    "dim_store": D.DIM_STORE_SQL,
+    "dim_shipmethod": D.DIM_SHIPMETHOD_SQL,
+    "dim_promotion": D.DIM_PROMOTION_SQL,
+    "dim_vendor": D.DIM_VENDOR_SQL,
+    "dim_creditcard": D.DIM_CREDITCARD_SQL,
+    "dim_location": D.DIM_LOCATION_SQL,
+    "dim_product": D.DIM_PRODUCT_SQL,
+    "dim_product_history": D.DIM_PRODUCT_HISTORY_SQL,
+    "product_as_of": D.PRODUCT_AS_OF_SQL,
+    "product_change_report": D.PRODUCT_CHANGE_REPORT_SQL,
+    "dim_customer": D.DIM_CUSTOMER_SQL,
+    "dim_customer_last_only": D.DIM_CUSTOMER_LAST_ONLY_SQL,
 }

@@ -485,3 +485,57 @@ def table_counts(wh: Warehouse) -> dict[str, int]:
         n = wh.row_count(t)
         out[t] = n if n is not None else wh.read(t).count()
     return out
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the source tables for the purchase and stock facts, with
+# natural keys; tests compare the loaded facts with it.
+
+
+def fact_purchases_cte(grain: str = "location") -> str:
+    """DuckDB CTEs ending in ``fp``: purchase fact rows with natural keys."""
+    inv = (
+        "SELECT productid, locationid FROM product_inventory WHERE productid IS NOT NULL"
+        if grain == "location" else
+        "SELECT productid, min(locationid) AS locationid FROM product_inventory "
+        "WHERE productid IS NOT NULL GROUP BY productid"
+    )
+    return f"""
+latest_p AS (SELECT max(extract_date) AS e FROM product),
+prod_p AS (SELECT DISTINCT productid FROM product WHERE extract_date = (SELECT e FROM latest_p)),
+codes_p AS (SELECT DISTINCT code_set, code_id FROM code_list),
+inv AS ({inv}),
+fp AS (
+  SELECT pl.purchaseorderdetailid AS purchase_order_line_id,
+    CASE WHEN i.locationid <> 0 AND i.locationid IN (SELECT code_id FROM codes_p WHERE code_set = 'location')
+         THEN i.locationid END AS location_nk,
+    CAST(pl.purchaseorderid AS VARCHAR) AS purchase_order_number,
+    CAST(year(pl.orderdate) * 10000 + month(pl.orderdate) * 100 + day(pl.orderdate) AS INTEGER) AS order_date_key,
+    CASE WHEN pl.vendorid IN (SELECT code_id FROM codes_p WHERE code_set = 'vendor') THEN pl.vendorid END AS vendor_nk,
+    CASE WHEN pl.productid IN (SELECT productid FROM prod_p) THEN pl.productid END AS product_nk,
+    pl.orderqty AS order_qty, pl.unitprice AS unit_price,
+    CAST(pl.orderqty * pl.unitprice AS DECIMAL(18,4)) AS line_total
+  FROM purchase_line pl LEFT JOIN inv i ON i.productid = pl.productid
+)"""
+
+
+FACT_PURCHASES_SQL = "WITH " + fact_purchases_cte("location") + "\nSELECT * FROM fp"
+FACT_PURCHASES_LINE_GRAIN_SQL = "WITH " + fact_purchases_cte("line") + "\nSELECT * FROM fp"
+FACT_PURCHASES_APPEND_SQL = (
+    "WITH " + fact_purchases_cte("location") + "\nSELECT fp.* FROM fp, range(2) AS runs(r)"
+)
+
+SNAPSHOT_CTE = """
+latest_s AS (SELECT max(extract_date) AS e FROM product),
+prod_s AS (SELECT productid, any_value(standardcost) AS standardcost FROM product
+           WHERE extract_date = (SELECT e FROM latest_s) GROUP BY productid),
+loc_s AS (SELECT code_id, any_value(name) AS name FROM code_list WHERE code_set = 'location' GROUP BY code_id),
+snap AS (
+  SELECT 20250701 AS snapshot_date_key,
+    CASE WHEN i.productid IN (SELECT productid FROM prod_s) THEN i.productid END AS product_nk,
+    CASE WHEN i.locationid IN (SELECT code_id FROM loc_s) THEN i.locationid END AS location_nk,
+    i.quantity AS quantity_on_hand
+  FROM product_inventory i
+)"""
+
+FACT_INVENTORY_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + "\nSELECT * FROM snap"

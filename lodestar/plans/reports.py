@@ -183,3 +183,95 @@ def inventory_value_by_category(wh, snapshot_date_key: int) -> DataFrame:
         F.sum("quantity_on_hand").cast(T.LongType()).alias("quantity"),
         F.sum(value).cast(SUM_MONEY).alias("stock_value"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the source tables for each report after a full load on
+# default parameters.
+
+
+def _report_sql(body: str) -> str:
+    from lodestar.plans.load import SNAPSHOT_CTE, fact_purchases_cte
+    from lodestar.plans.sales import fact_sales_cte
+
+    return "WITH " + fact_sales_cte("offer") + "," + fact_purchases_cte("location") + "," + SNAPSHOT_CTE + """,
+fsm AS (SELECT CAST(order_date_key // 10000 AS INTEGER) AS year,
+               CAST(order_date_key // 100 % 100 AS INTEGER) AS month, * FROM fs),
+fpm AS (SELECT CAST(order_date_key // 10000 AS INTEGER) AS year,
+               CAST(order_date_key // 100 % 100 AS INTEGER) AS month, * FROM fp),
+sub_r AS (SELECT code_id, any_value(parent_id) AS parent_id, any_value(name) AS name FROM code_list
+          WHERE code_set = 'product_subcategory' GROUP BY code_id),
+cat_r AS (SELECT code_id, any_value(name) AS name FROM code_list WHERE code_set = 'product_category'
+          GROUP BY code_id),
+prod_cat AS (
+  SELECT p.productid, c.name AS category, p.standardcost
+  FROM (SELECT productid, any_value(productsubcategoryid) AS productsubcategoryid,
+               any_value(standardcost) AS standardcost
+        FROM product WHERE extract_date = (SELECT max(extract_date) FROM product) GROUP BY productid) p
+  LEFT JOIN sub_r s ON s.code_id = p.productsubcategoryid LEFT JOIN cat_r c ON c.code_id = s.parent_id
+),
+cust_type AS (
+  SELECT c.customerid,
+    CASE WHEN c.storeid IN (SELECT businessentityid FROM retail_store) THEN 'Store'
+         WHEN c.personid IN (SELECT businessentityid FROM person) THEN 'Individual' END AS customer_type
+  FROM (SELECT customerid, any_value(personid) AS personid, any_value(storeid) AS storeid
+        FROM sales_customer GROUP BY customerid) c
+)
+""" + body
+
+
+REVENUE_BY_CATEGORY_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, p.category, CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue,
+  CAST(sum(f.line_subtotal) AS DECIMAL(38,4)) AS net_sales,
+  CAST(sum(f.gross_margin_amount) AS DECIMAL(38,4)) AS gross_margin, CAST(sum(f.order_qty) AS BIGINT) AS units
+FROM fsm f LEFT JOIN prod_cat p ON p.productid = f.product_nk
+GROUP BY f.year, f.month, p.category""")
+
+REVENUE_BY_CUSTOMER_TYPE_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, t.customer_type, CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue,
+  count(DISTINCT f.sales_order_number) AS orders
+FROM fsm f LEFT JOIN cust_type t ON t.customerid = f.customer_nk
+GROUP BY f.year, f.month, t.customer_type""")
+
+SALES_BY_PROMOTION_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, f.promotion_nk, any_value(o.description) AS description,
+  CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue, CAST(sum(f.order_qty) AS BIGINT) AS units,
+  count(*) AS fact_rows
+FROM fsm f LEFT JOIN special_offer o ON o.specialofferid = f.promotion_nk
+GROUP BY f.year, f.month, f.promotion_nk""")
+
+REVENUE_BY_EMPLOYEE_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, f.employee_nk,
+  any_value(CASE WHEN p.businessentityid IS NULL THEN NULL
+                 WHEN p.firstname IS NULL OR p.lastname IS NULL THEN 'N/A'
+                 ELSE p.firstname || ' ' || p.lastname END) AS employee_name,
+  CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue, count(DISTINCT f.sales_order_number) AS orders
+FROM fsm f LEFT JOIN person p ON p.businessentityid = f.employee_nk AND p.persontype = 'SP'
+GROUP BY f.year, f.month, f.employee_nk""")
+
+DELIVERY_BY_SHIP_METHOD_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, f.ship_method_nk, any_value(s.name) AS ship_method_name, count(*) AS fact_rows,
+  CAST(avg(f.shipping_days) AS DOUBLE) AS avg_shipping_days,
+  CAST(count(*) FILTER (WHERE f.on_time_delivery) AS DOUBLE) / count(*) AS on_time_rate
+FROM fsm f LEFT JOIN (SELECT code_id, any_value(name) AS name FROM code_list WHERE code_set = 'ship_method'
+                      GROUP BY code_id) s ON s.code_id = f.ship_method_nk
+GROUP BY f.year, f.month, f.ship_method_nk""")
+
+PURCHASES_BY_VENDOR_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, f.vendor_nk, any_value(v.name) AS vendor_name,
+  CAST(sum(f.line_total) AS DECIMAL(38,4)) AS total_purchases, CAST(sum(f.order_qty) AS BIGINT) AS units
+FROM fpm f LEFT JOIN (SELECT code_id, any_value(name) AS name FROM code_list WHERE code_set = 'vendor'
+                      GROUP BY code_id) v ON v.code_id = f.vendor_nk
+GROUP BY f.year, f.month, f.vendor_nk""")
+
+INVENTORY_ON_HAND_BY_LOCATION_SQL = _report_sql("""
+SELECT s.location_nk, any_value(l.name) AS location_name, CAST(sum(s.quantity_on_hand) AS BIGINT) AS quantity,
+  count(DISTINCT s.product_nk) AS products, count(*) AS stock_rows
+FROM snap s LEFT JOIN loc_s l ON l.code_id = s.location_nk
+GROUP BY s.location_nk""")
+
+INVENTORY_VALUE_BY_CATEGORY_SQL = _report_sql("""
+SELECT p.category, CAST(sum(s.quantity_on_hand) AS BIGINT) AS quantity,
+  CAST(sum(coalesce(s.quantity_on_hand * p.standardcost, 0)) AS DECIMAL(38,4)) AS stock_value
+FROM snap s LEFT JOIN prod_cat p ON p.productid = s.product_nk
+GROUP BY p.category""")
