@@ -272,6 +272,35 @@ def fact_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.snapshot_rows(wh, date_key_of(L.DEFAULT_LOAD_DATE))
 
 
+# --------------------------------------------------------------------------- streaming
+
+_streams: dict[tuple, object] = {}
+
+
+def sales_stream(spark: SparkSession, source_dir: str):
+    """Run the sales stream over the line files in ``source_dir`` until caught up (shared per session)."""
+    from lodestar.streaming.sales_stream import SalesStream, order_line_stream
+
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    if key not in _streams:
+        src = source(spark, source_dir)
+        stream = SalesStream(_dims_only(spark, src, "stream"), src)
+        query = stream.start(order_line_stream(spark, source_dir), new_scratch_folder(spark, "stream-checkpoint"))
+        query.awaitTermination()
+        _streams[key] = stream
+    return _streams[key]
+
+
+def fact_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact maintained from the sales line files read as a stream."""
+    return sales_stream(spark, source_dir).fact_rows()
+
+
+def kpi_sales_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue kept current by the sales stream."""
+    return sales_stream(spark, source_dir).kpi_rows()
+
+
 # --------------------------------------------------------------------------- KPIs
 
 
@@ -494,4 +523,6 @@ ORACLE_SQL: dict[str, str] = {
     "product_change_report": D.PRODUCT_CHANGE_REPORT_SQL,
     "dim_customer": D.DIM_CUSTOMER_SQL,
     "dim_customer_last_only": D.DIM_CUSTOMER_LAST_ONLY_SQL,
+    "fact_sales_stream": S.FACT_SALES_SQL,
+    "kpi_sales_revenue_stream": K.KPI_SALES_REVENUE_SQL,
 }

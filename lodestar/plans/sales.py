@@ -280,6 +280,7 @@ def sales_candidate(
         cost.cast(MONEY).alias("standard_cost_amount"),
         (F.col("line_subtotal") - cost).cast(MONEY).alias("gross_margin_amount"),
         "shipping_days", "on_time_delivery",
+        F.col("modifieddate").alias("line_modifieddate"),
     )
 
 
