@@ -12,6 +12,8 @@ or work in integer units of 0.0001 with an exact integral division
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +79,7 @@ def to_units(c: Column | str) -> Column:
 
 def from_units(c: Column) -> Column:
     """Integer count of 0.0001 units -> ``decimal(18,4)``."""
-    return (c.cast(_INT38) / F.lit(10000)).cast(MONEY)
+    return (c.cast(_INT38) * F.lit(Decimal("0.0001"))).cast(MONEY)
 
 
 def div_round_half_away(n: Column, k: Column) -> Column:
@@ -94,8 +96,38 @@ def div_round_half_away(n: Column, k: Column) -> Column:
 
 def ratio_round4(money: Column, numerator: Column, denominator: Column) -> Column:
     """``round4(money * numerator / denominator)``, exact on ``decimal(18,4)`` inputs."""
-    n = (to_units(money) * to_units(numerator)).cast(_INT38)
-    return from_units(div_round_half_away(n, to_units(denominator)))
+    return ratio_round4_units(to_long_units(money), to_long_units(numerator), to_long_units(denominator))
+
+
+def to_long_units(c: Column | str) -> Column:
+    """Money (scale 4, at most 18 digits) -> exact count of 0.0001 units as a long."""
+    return (_c(c) * F.lit(10000)).cast(T.LongType())
+
+
+def long_units_to_money(units: Column) -> Column:
+    """A long count of 0.0001 units -> ``decimal(18,4)``."""
+    return (units.cast(T.DecimalType(18, 0)) * F.lit(Decimal("0.0001"))).cast(MONEY)
+
+
+# Products of units below this bound fit a long with room for the rounding terms.
+_LONG_SAFE = 4.0e18
+
+
+def ratio_round4_units(m: Column, n: Column, k: Column) -> Column:
+    """``round4(m * n / k)`` from long unit counts, rounding half away from zero once.
+
+    When ``|m| * |n|`` provably fits in 64 bits (checked with a double product
+    kept well below the limit) the whole computation is long integer
+    arithmetic; otherwise it falls back to 38-digit decimals.  Both are exact,
+    and Spark evaluates only the branch a row takes.
+    """
+    fits = (F.abs(m).cast(T.DoubleType()) * F.abs(n).cast(T.DoubleType())) < F.lit(_LONG_SAFE)
+    prod = m * n
+    sign = F.when((prod < 0) != (k < 0), F.lit(-1)).otherwise(F.lit(1))
+    quick = F.call_function("div", F.abs(prod) * 2 + F.abs(k), F.abs(k) * 2) * sign
+    wide = div_round_half_away((m.cast(_INT38) * n.cast(_INT38)).cast(_INT38), k.cast(_INT38))
+    units = F.when(fits, quick.cast(_INT38)).otherwise(wide.cast(_INT38))
+    return from_units(units)
 
 
 def line_subtotal(qty: Column | str, price: Column | str, discount: Column | str) -> Column:

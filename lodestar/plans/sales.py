@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions import date_key, elapsed_days, id_or_null, line_subtotal, money_times_qty, ratio_round4
+from lodestar.functions import date_key, elapsed_days, id_or_null, line_subtotal, money_times_qty
+from lodestar.functions.columns import ratio_round4_units, to_long_units
 from lodestar.operators.keys import bounded_broadcast, lookup
 from lodestar.schemas import MONEY
 
@@ -130,18 +131,24 @@ def add_measures(df: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     sub = line_subtotal("orderqty", "unitprice", "unitpricediscount")
     df = df.withColumn("line_subtotal", sub)
-    ls, hs, tax, fr = F.col("line_subtotal"), F.col("subtotal"), F.col("taxamt"), F.col("freight")
-    guard = hs.isNull() | (hs == 0)
+    # Each money input is turned into a long count of 0.0001 units once; the
+    # three allocations then share them.
+    df = df.withColumns({
+        "__lu": to_long_units("line_subtotal"), "__su": to_long_units("subtotal"),
+        "__tu": to_long_units("taxamt"), "__fu": to_long_units("freight"),
+    })
+    lu, su, tu, fu = F.col("__lu"), F.col("__su"), F.col("__tu"), F.col("__fu")
+    guard = su.isNull() | (su == 0)
     zero = F.lit(0).cast(MONEY)
-    charges = (hs + F.coalesce(tax, zero) + F.coalesce(fr, zero)).cast(T.DecimalType(20, 4))
+    charges = su + F.coalesce(tu, F.lit(0)) + F.coalesce(fu, F.lit(0))
     return df.select(
         "*",
-        F.when(guard | tax.isNull(), zero).otherwise(ratio_round4(ls, tax, hs)).alias("tax_amount_alloc"),
-        F.when(guard | fr.isNull(), zero).otherwise(ratio_round4(ls, fr, hs)).alias("freight_amount_alloc"),
-        F.when(guard, ls).otherwise(ratio_round4(ls, charges, hs)).alias("total_due_line"),
+        F.when(guard | tu.isNull(), zero).otherwise(ratio_round4_units(lu, tu, su)).alias("tax_amount_alloc"),
+        F.when(guard | fu.isNull(), zero).otherwise(ratio_round4_units(lu, fu, su)).alias("freight_amount_alloc"),
+        F.when(guard, F.col("line_subtotal")).otherwise(ratio_round4_units(lu, charges, su)).alias("total_due_line"),
         elapsed_days("orderdate", "shipdate", types["orderdate"]).alias("shipping_days"),
         (F.col("shipdate") <= F.col("duedate")).alias("on_time_delivery"),
-    )
+    ).drop("__lu", "__su", "__tu", "__fu")
 
 
 def measures_view(df: DataFrame) -> DataFrame:
