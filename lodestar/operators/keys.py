@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 
 # Most rows a lookup side may have to be broadcast (narrow key projections).
 BROADCAST_MAX_ROWS = 2_000_000
-# Target rows per numbering range when assigning surrogate keys.
-ROWS_PER_RANGE = 4_000_000
+# Target rows per numbering range when assigning surrogate keys, and the most
+# ranges one assignment uses (their counts come back to the driver).
+ROWS_PER_RANGE = 100_000
+MAX_RANGES = 20_000
 
 
 def row_bound(df: DataFrame, max_rows: int) -> int | None:
@@ -90,7 +92,7 @@ def assign_keys(
     n, lo, hi = stats
     if not n:
         return df.withColumn(key_col, F.lit(None).cast(T.LongType())).limit(0), 0, start
-    ranges = max(1, -(-n // rows_per_range)) if lo is not None else 1
+    ranges = min(MAX_RANGES, max(1, -(-n // rows_per_range))) if lo is not None else 1
     spark = df.sparkSession
     if ranges == 1:
         framed = df.withColumn("__range", F.lit(0).cast(T.LongType()))

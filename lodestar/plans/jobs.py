@@ -39,7 +39,7 @@ def source(spark: SparkSession, source_dir: str) -> ParquetSource:
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    wh = Warehouse(spark, new_scratch_folder(spark, f"warehouse-{purpose}"))
+    wh = Warehouse(spark, new_scratch_folder(spark, f"warehouse-{purpose}"), fresh=True)
     wh.create()
     return wh
 
@@ -193,7 +193,7 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the namespace and fifteen empty typed tables; report each table's columns."""
-    wh = Warehouse(spark, new_scratch_folder(spark, "warehouse-new"))
+    wh = Warehouse(spark, new_scratch_folder(spark, "warehouse-new"), fresh=True)
     created = set(wh.create())
     rows = [
         (t, t in created, len(WAREHOUSE_SCHEMAS[t].fields), wh.row_count(t) or 0)

@@ -23,13 +23,13 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions import date_key, date_key_of, id_or_null, money_times_qty
 from lodestar.operators.checks import IntegrityError, refuse_violations
-from lodestar.operators.keys import assign_keys, bounded_broadcast, lookup
+from lodestar.operators.keys import bounded_broadcast, lookup
 from lodestar.plans import dimensions as D
 from lodestar.plans import sales as S
 from lodestar.schemas import MONEY, WAREHOUSE_SCHEMAS, required_columns
@@ -99,8 +99,7 @@ def load_calendar(wh: Warehouse, start: _dt.date, end: _dt.date) -> Written:
     existing = wh.read("dim_date")
     out = D.extend_calendar(existing, days) if wh.row_count("dim_date") else days
     w = wh.write("dim_date", out.coalesce(1))
-    n = wh.spark.read.parquet(w.path).count()
-    wh.commit([Written(w.table_name, w.segment, w.path, w.mode, rows=n)])
+    wh.commit([w])
     return w
 
 
@@ -116,22 +115,20 @@ def calendar_bounds(wh: Warehouse) -> tuple[int, int] | None:
     return date_key_of(r["lo"]), date_key_of(r["hi"])
 
 
-def _count_written(wh: Warehouse, w: Written, type2: bool) -> tuple[Written, int]:
-    df = wh.spark.read.parquet(w.path)
-    if type2:
-        r = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_current")).alias("c")).first()
-        n, cur = r["n"], r["c"]
-    else:
-        n = df.count()
-        cur = n
-    return Written(w.table_name, w.segment, w.path, w.mode, rows=n, max_id=w.max_id), cur
+def current_rows_metric() -> list:
+    """Rows flagged current, counted while a type 2 dimension is written."""
+    return [F.count_if(F.col("is_current")).alias("current_rows")]
+
+
+def _counted(w: Written) -> tuple[Written, int]:
+    """A written dimension with its row count and current rows, observed during the write."""
+    return w, int(w.metrics.get("current_rows", w.rows))
 
 
 def merge_product_dimension(wh: Warehouse, incoming: DataFrame) -> Written:
     existing = wh.read("dim_product")
     out, last = D.merge_product(existing, incoming, wh.max_id("dim_product"))
-    w = wh.write("dim_product", out, max_id=last, sort_within=["product_nk"])
-    return w
+    return wh.write("dim_product", out, max_id=last, sort_within=["product_nk"], observe=current_rows_metric())
 
 
 def _bound(source, name: str) -> int | None:
@@ -151,8 +148,7 @@ def _run_concurrently(tasks: dict, workers: int = DIMENSION_WORKERS) -> dict:
 def _product_task(wh: Warehouse, source, load_date: _dt.date, e: _dt.date):
     def run():
         inc = D.product_rows(source.table("product"), source.table("code_list"), e, _bound(source, "code_list"))
-        w = merge_product_dimension(wh, inc.withColumn("load_date", F.lit(load_date)))
-        return _count_written(wh, w, True)
+        return _counted(merge_product_dimension(wh, inc.withColumn("load_date", F.lit(load_date))))
 
     return run
 
@@ -163,8 +159,7 @@ def _customer_task(wh: Warehouse, source, load_date: _dt.date, last_only: bool):
         if last_only:
             rows = D.last_customer_rows(rows)
         out, last = D.merge_customer(wh.read("dim_customer"), rows, load_date, wh.max_id("dim_customer"))
-        w = wh.write("dim_customer", out, max_id=last, sort_within=["customer_nk"])
-        return _count_written(wh, w, True)
+        return _counted(wh.write("dim_customer", out, max_id=last, sort_within=["customer_nk"], observe=current_rows_metric()))
 
     return run
 
@@ -172,7 +167,7 @@ def _customer_task(wh: Warehouse, source, load_date: _dt.date, last_only: bool):
 def _type1_task(wh: Warehouse, source, name: str):
     def run():
         out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, source), wh.max_id(name))
-        return _count_written(wh, wh.write(name, out, max_id=last), False)
+        return _counted(wh.write(name, out, max_id=last, sort_within=[D.TYPE1[name].nk]))
 
     return run
 
@@ -225,46 +220,47 @@ def dims_for_facts(wh: Warehouse) -> S.SalesDims:
 # --------------------------------------------------------------------------- facts
 
 
-def _audit(staged: DataFrame, table: str, fact_filter, date_cols: list[str], bounds, id_col: str, extra_aggs=()):
-    """One aggregate: NULL counts, calendar violations, id range, plus extras."""
-    required = [c for c in required_columns(table) if c in staged.columns]
-    is_fact = fact_filter if fact_filter is not None else F.lit(True)
-    aggs = [F.count_if(is_fact & F.col(c).isNull()).alias(f"null:{c}") for c in required]
+def audit_metrics(table: str, columns: list[str], is_fact, date_cols: list[str], bounds) -> list:
+    """Aggregates that audit a candidate batch while it is being written.
+
+    NULLs in the table's required columns and date keys outside the calendar
+    (a date key from a real date is in a gap-free calendar exactly when it lies
+    within its first and last key), counted over the batch's fact rows.
+    Dimension keys need no check here: they come from joins with the
+    dimensions themselves.
+    """
+    required = [c for c in required_columns(table) if c in columns]
+    out = [F.count_if(is_fact & F.col(c).isNull()).alias(f"null__{c}") for c in required]
     if bounds is not None:
         lo, hi = bounds
-        aggs += [
-            F.count_if(is_fact & F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(f"fk:{c}")
+        out += [
+            F.count_if(is_fact & F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(f"fk__{c}")
             for c in date_cols
         ]
-    aggs += [
-        F.count_if(is_fact).alias("__n"),
-        F.min(F.when(is_fact, F.col(id_col))).alias("__lo"),
-        F.max(F.when(is_fact, F.col(id_col))).alias("__hi"),
-        *extra_aggs,
-    ]
-    r = staged.agg(*aggs).first()
-    problems = [(table, k.split(":", 1)[1], r[k]) for k in r.asDict() if k.startswith(("null:", "fk:"))]
-    refuse_violations([(t, c, v) for t, c, v in problems], f"{table} batch", 2)
-    return r
+    return out
 
 
-def publish_fact(
-    wh: Warehouse,
-    table: str,
-    facts: DataFrame,
-    id_col: str,
-    range_col: str,
-    order_cols: list,
-    segment: str,
-    mode: str,
-    start: int,
-    stats: tuple[int, int | None, int | None],
-    created_at,
-) -> Written:
-    """Number fact rows from ``start + 1`` in ``order_cols`` order and write them."""
-    keyed, n, last = assign_keys(facts, id_col, range_col, order_cols, start=start, stats=stats)
-    keyed = keyed.withColumn("created_at", created_at)
-    return wh.write(table, keyed, segment=segment, mode=mode, rows=n, max_id=last if n else None)
+def refuse_if_violated(table: str, metrics: dict) -> None:
+    problems = [(table, k.split("__", 1)[1], v) for k, v in metrics.items() if k.startswith(("null__", "fk__"))]
+    refuse_violations(problems, f"{table} batch", 2)
+
+
+def sparse_ids(line_id, position, start: int, base: int, fanout: int, upto: int):
+    """Unique ids in ``(line_id, position)`` order, computed row by row.
+
+    ``start + (line_id - base) * fanout + position + 1``: each line owns a block
+    of ``fanout`` ids, so no window or extra pass over the batch is needed.
+    The first id of a batch starting at ``base`` is ``start + 1``.
+    """
+    if (upto - base + 1) * fanout + start >= 2**63 - 1:
+        raise OverflowError("fact ids would exceed 64 bits; split the batch")
+    return (F.lit(start) + (line_id - F.lit(base)) * F.lit(fanout) + F.coalesce(position, F.lit(0)) + F.lit(1)).cast(
+        T.LongType()
+    )
+
+
+def _part(path: str, name: str, rows: int) -> str:
+    return f"{path}/__part={name}" if rows else ""
 
 
 def load_sales(
@@ -278,57 +274,67 @@ def load_sales(
 ) -> BatchResult:
     """Load sales facts in full (replace) or above the stored watermark (append).
 
-    ``stop_after`` ends the run early after ``"stage"`` or ``"publish"``,
-    leaving the warehouse as a crash at that point would; a later call with the
-    same inputs completes the batch.
+    The batch is written once, split into fact and quarantine parts, while one
+    observation audits it; a clean batch is published by committing those
+    folders, together with the new watermark.  ``stop_after`` ends the run
+    early after ``"stage"`` or ``"publish"``, leaving the warehouse as a crash
+    at that point would; a later call with the same inputs completes the batch.
     """
     mark = parse_mark(read_mark(wh)) if incremental else None
     segment = f"after-{mark if mark is not None else 'start'}" if incremental else "full"
     stage_table = "_stage_fact_sales"
     planned = [c for c in wh.live(stage_table) if c.segment == segment] if incremental else []
+    lines = source.table("order_line")
+    if mark is not None:
+        lines = lines.where(F.col("salesorderdetailid") > F.lit(mark))
     if planned:
         upto = planned[-1].max_id
-    else:
-        lines = source.table("order_line")
-        if mark is not None:
-            lines = lines.where(F.col("salesorderdetailid") > F.lit(mark))
-        upto = lines.agg(F.max("salesorderdetailid")).first()[0]
-    if upto is None and incremental:
-        return BatchResult("fact_sales", segment, 0, skipped=True)
+        lines = lines.where(F.col("salesorderdetailid") <= F.lit(upto))
+    r = lines.agg(F.min("salesorderdetailid").alias("lo"), F.max("salesorderdetailid").alias("hi")).first()
+    base, upto = r["lo"], (upto if planned else r["hi"])
+    if upto is None:
+        if incremental:
+            return BatchResult("fact_sales", segment, 0, skipped=True)
+        base = upto = 0
 
     dims = dims_for_facts(wh)
-    candidate = S.sales_candidate(source, dims, above=mark, upto=upto, grain=grain)
+    offers = S.product_offers(source.table("offer_product"), dims.promotion, grain)
+    fanout = (offers.agg(F.max("__offer_pos")).first()[0] or 0) + 1 if grain == "offer" else 1
+    start = wh.max_id("fact_sales", exclude_segment=segment) if incremental else 0
+    bounds = calendar_bounds(wh)
+    candidate = S.sales_candidate(source, dims, above=mark, upto=upto, grain=grain, offers=offers)
+    is_fact = F.col("reason").isNull()
+    extracted = is_fact | (F.col("reason") == "no_order_date")
+    candidate = candidate.select(
+        "*",
+        F.when(is_fact, sparse_ids(F.col("sales_order_line_id"), F.col("__offer_pos"), start, base, fanout, upto))
+        .alias("fact_sales_id"),
+        params.created_at().alias("created_at"),
+        F.when(is_fact, F.lit("fact")).otherwise(F.lit("quarantine")).alias("__part"),
+    )
+    observe = audit_metrics("fact_sales", candidate.columns, is_fact,
+                            ["order_date_key", "due_date_key", "ship_date_key"], bounds)
+    observe += [
+        F.count_if(is_fact).alias("facts"),
+        F.max("fact_sales_id").alias("max_fact_id"),
+        F.max(F.when(extracted, F.col("sales_order_line_id"))).alias("mark"),
+    ]
     staged_w = wh.write(stage_table, candidate, segment=segment, mode="segment" if incremental else "replace",
-                        max_id=upto)
+                        max_id=upto, partition_by=["__part"], observe=observe)
     if incremental:
         # Records the batch's fixed upper line id for a restart.
         wh.commit([staged_w])
-    staged = wh.spark.read.parquet(staged_w.path)
+    m = staged_w.metrics
+    n_facts, n_quarantined = int(m["facts"]), int(m["rows"]) - int(m["facts"])
     if stop_after == "stage":
-        return BatchResult("fact_sales", segment, 0, staged=staged)
-
-    bounds = calendar_bounds(wh)
-    is_fact = F.col("reason").isNull()
-    extracted = F.col("reason").isNull() | (F.col("reason") == "no_order_date")
-    r = _audit(
-        staged, "fact_sales", is_fact, ["order_date_key", "due_date_key", "ship_date_key"], bounds,
-        "sales_order_line_id",
-        extra_aggs=[F.max(F.when(extracted, F.col("sales_order_line_id"))).alias("__mark")],
-    )
-    start = wh.max_id("fact_sales", exclude_segment=segment) if incremental else 0
-    facts = staged.where(is_fact)
-    fact_w = publish_fact(
-        wh, "fact_sales", facts, "fact_sales_id", "sales_order_line_id",
-        [F.col("sales_order_line_id"), F.col("specialofferid").asc_nulls_first()],
-        segment, "segment" if incremental else "replace", start,
-        (r["__n"], r["__lo"], r["__hi"]), params.created_at(),
-    )
-    quarantine = staged.where(~is_fact).select("sales_order_line_id", "sales_order_id", "reason")
-    q_w = wh.write("sales_line_quarantine", quarantine.coalesce(1), segment=segment,
-                   mode="segment" if incremental else "replace")
-    new_mark = r["__mark"]
-    result = BatchResult("fact_sales", segment, r["__n"], staged=staged,
-                         mark=str(new_mark) if new_mark is not None else None)
+        return BatchResult("fact_sales", segment, 0)
+    refuse_if_violated("fact_sales", m)
+    mode = "segment" if incremental else "replace"
+    fact_w = Written("fact_sales", segment, _part(staged_w.path, "fact", n_facts), mode, n_facts,
+                     int(m["max_fact_id"]) if m["max_fact_id"] is not None else None)
+    q_w = Written("sales_line_quarantine", segment, _part(staged_w.path, "quarantine", n_quarantined), mode,
+                  n_quarantined)
+    result = BatchResult("fact_sales", segment, n_facts, mark=str(m["mark"]) if m["mark"] is not None else None)
     if stop_after == "publish":
         wh.commit([fact_w, q_w])
         result.mark = None
@@ -356,15 +362,27 @@ def advance_mark(wh: Warehouse, result: BatchResult) -> None:
         write_mark(wh, result.mark)
 
 
-def purchase_candidate(source, wh: Warehouse, grain: str = "location") -> DataFrame:
-    """Purchase lines times the stocking locations of their product, resolved."""
-    lines = source.table("purchase_line")
+def _positions(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 by ``order`` (a small lookup table)."""
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
+    return df.withColumn(out, F.row_number().over(w) - 1)
+
+
+def stock_locations(source, grain: str = "location") -> DataFrame:
+    """Stocking locations per product with their position, for the purchase fan-out."""
     inv = source.table("product_inventory").select(F.col("productid").alias("__inv_product"), "locationid")
     inv = inv.where(F.col("__inv_product").isNotNull())
     if grain == "line":
         inv = inv.groupBy("__inv_product").agg(F.min("locationid").alias("locationid"))
     elif grain != "location":
         raise ValueError(f"unknown grain {grain!r}")
+    return _positions(inv, "__inv_product", "locationid", "__loc_pos")
+
+
+def purchase_candidate(source, wh: Warehouse, grain: str = "location", locations: DataFrame | None = None) -> DataFrame:
+    """Purchase lines times the stocking locations of their product, resolved."""
+    lines = source.table("purchase_line")
+    inv = locations if locations is not None else stock_locations(source, grain)
     df = lines.join(bounded_broadcast(inv, known_rows=_bound(source, "product_inventory")),
                     F.col("productid") == F.col("__inv_product"), "left")
     loc = wh.read("dim_location")
@@ -377,7 +395,7 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location") -> DataFr
                 dim_rows=wh.row_count("dim_product"))
     return df.select(
         F.col("purchaseorderdetailid").alias("purchase_order_line_id"),
-        "locationid",
+        "locationid", "__loc_pos",
         "location_nk", "location_key",
         F.col("purchaseorderid").cast(T.StringType()).alias("purchase_order_number"),
         date_key("orderdate").alias("order_date_key"),
@@ -395,27 +413,39 @@ PURCHASE_NK_COLUMNS = [
 
 
 def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = True, grain: str = "location") -> BatchResult:
-    """Reload (``truncate=True``: ids restart at 1) or append the purchase fact."""
+    """Reload (``truncate=True``: ids restart at 1) or append the purchase fact.
+
+    Written once with an observed audit, then published by commit.
+    """
     run = 1 + sum(1 for c in wh.live("fact_purchases") if c.segment.startswith("run-")) if not truncate else 0
     segment = "full" if truncate else f"run-{run:06d}"
-    cand = purchase_candidate(source, wh, grain)
-    staged_w = wh.write("_stage_fact_purchases", cand, segment=segment, mode="segment")
-    wh.commit([staged_w])
-    staged = wh.spark.read.parquet(staged_w.path)
-    r = _audit(staged, "fact_purchases", None, ["order_date_key"], calendar_bounds(wh), "purchase_order_line_id")
+    r = source.table("purchase_line").agg(
+        F.min("purchaseorderdetailid").alias("lo"), F.max("purchaseorderdetailid").alias("hi")).first()
+    base, upto = (r["lo"], r["hi"]) if r["hi"] is not None else (0, 0)
+    locations = stock_locations(source, grain)
+    fanout = (locations.agg(F.max("__loc_pos")).first()[0] or 0) + 1
     start = 0 if truncate else wh.max_id("fact_purchases", exclude_segment=segment)
-    w = publish_fact(
-        wh, "fact_purchases", staged, "fact_purchases_id", "purchase_order_line_id",
-        [F.col("purchase_order_line_id"), F.col("locationid").asc_nulls_first()],
-        segment, "replace" if truncate else "segment", start, (r["__n"], r["__lo"], r["__hi"]),
-        params.created_at(),
+    cand = purchase_candidate(source, wh, grain, locations)
+    cand = cand.select(
+        "*",
+        sparse_ids(F.col("purchase_order_line_id"), F.col("__loc_pos"), start, base, fanout, upto)
+        .alias("fact_purchases_id"),
+        params.created_at().alias("created_at"),
     )
-    wh.commit([w])
-    return BatchResult("fact_purchases", segment, r["__n"], staged=staged)
+    observe = audit_metrics("fact_purchases", cand.columns, F.lit(True), ["order_date_key"], calendar_bounds(wh))
+    observe.append(F.max("fact_purchases_id").alias("max_fact_id"))
+    staged_w = wh.write("_stage_fact_purchases", cand, segment=segment, mode="segment", observe=observe)
+    m = staged_w.metrics
+    refuse_if_violated("fact_purchases", m)
+    max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
+    wh.commit([Written("fact_purchases", segment, staged_w.path if staged_w.rows else "",
+                       "replace" if truncate else "segment", staged_w.rows, max_id)])
+    return BatchResult("fact_purchases", segment, staged_w.rows)
 
 
 def inventory_candidate(source, wh: Warehouse, snapshot_date: _dt.date) -> DataFrame:
     inv = source.table("product_inventory").select("productid", "locationid", "quantity")
+    inv = _positions(inv, "productid", "locationid", "__loc_pos")
     df = lookup(inv, wh.read("dim_location"), "locationid", "location_nk", ["location_nk", "location_key"],
                 dim_rows=wh.row_count("dim_location"))
     prod = wh.read("dim_product").where(F.col("is_current"))
@@ -423,7 +453,7 @@ def inventory_candidate(source, wh: Warehouse, snapshot_date: _dt.date) -> DataF
                 dim_rows=wh.row_count("dim_product"))
     return df.select(
         F.lit(date_key_of(snapshot_date)).cast(T.IntegerType()).alias("snapshot_date_key"),
-        "productid", "locationid", "product_nk", "product_key", "location_nk", "location_key",
+        "productid", "locationid", "__loc_pos", "product_nk", "product_key", "location_nk", "location_key",
         F.col("quantity").alias("quantity_on_hand"),
     )
 
@@ -437,18 +467,26 @@ def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_
         raise IntegrityError(f"snapshot date {snap} is outside the calendar")
     segment = f"snapshot_date_key={k}"
     cand = inventory_candidate(source, wh, snap)
-    staged_w = wh.write("_stage_fact_inventory_snapshot", cand, segment=segment, mode="segment")
-    wh.commit([staged_w])
-    staged = wh.spark.read.parquet(staged_w.path)
-    r = _audit(staged, "fact_inventory_snapshot", None, ["snapshot_date_key"], bounds, "productid")
+    r = cand.agg(F.min("productid").alias("lo"), F.max("productid").alias("hi"),
+                 F.max("__loc_pos").alias("pos")).first()
+    base, upto = (r["lo"], r["hi"]) if r["hi"] is not None else (0, 0)
+    fanout = (r["pos"] or 0) + 1
     start = wh.max_id("fact_inventory_snapshot", exclude_segment=segment)
-    w = publish_fact(
-        wh, "fact_inventory_snapshot", staged, "fact_inventory_snapshot_id", "productid",
-        [F.col("productid"), F.col("locationid")], segment, "segment", start,
-        (r["__n"], r["__lo"], r["__hi"]), params.created_at(),
+    cand = cand.select(
+        "*",
+        sparse_ids(F.col("productid"), F.col("__loc_pos"), start, base, fanout, upto)
+        .alias("fact_inventory_snapshot_id"),
+        params.created_at().alias("created_at"),
     )
-    wh.commit([w])
-    return BatchResult("fact_inventory_snapshot", segment, r["__n"], staged=staged)
+    observe = audit_metrics("fact_inventory_snapshot", cand.columns, F.lit(True), ["snapshot_date_key"], bounds)
+    observe.append(F.max("fact_inventory_snapshot_id").alias("max_fact_id"))
+    staged_w = wh.write("_stage_fact_inventory_snapshot", cand, segment=segment, mode="segment", observe=observe)
+    m = staged_w.metrics
+    refuse_if_violated("fact_inventory_snapshot", m)
+    max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
+    wh.commit([Written("fact_inventory_snapshot", segment, staged_w.path if staged_w.rows else "", "segment",
+                       staged_w.rows, max_id)])
+    return BatchResult("fact_inventory_snapshot", segment, staged_w.rows)
 
 
 # --------------------------------------------------------------------------- pipelines

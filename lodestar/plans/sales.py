@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,6 +237,9 @@ def product_offers(offer_product: DataFrame, promotion: Dim, grain: str = "offer
         offers = offers.groupBy("__offer_product").agg(F.min("specialofferid").alias("specialofferid"))
     elif grain != "offer":
         raise ValueError(f"unknown grain {grain!r}")
+    # Position of each offer within its product (from 0), which orders a line's fact rows.
+    pos = Window.partitionBy("__offer_product").orderBy(F.col("specialofferid").asc_nulls_first())
+    offers = offers.withColumn("__offer_pos", F.row_number().over(pos) - 1)
     return lookup(offers, promotion.rows, id_or_null("specialofferid"), "promotion_nk",
                   ["promotion_nk", "promotion_key"], dim_rows=promotion.count)
 
@@ -247,6 +250,7 @@ def sales_candidate(
     above: int | None = None,
     upto: int | None = None,
     grain: str = "offer",
+    offers: DataFrame | None = None,
 ) -> DataFrame:
     """Every current line with id in ``(above, upto]``: fact columns or a ``reason``.
 
@@ -260,10 +264,9 @@ def sales_candidate(
     lines = add_measures(lines)
     lines = lookup(lines, dims.product.rows, "productid", "product_nk",
                    ["product_nk", "product_key", "standard_cost"], dim_rows=dims.product.count)
-    offers = bounded_broadcast(
-        product_offers(source.table("offer_product"), dims.promotion, grain),
-        known_rows=_bound(source, "offer_product"),
-    )
+    if offers is None:
+        offers = product_offers(source.table("offer_product"), dims.promotion, grain)
+    offers = bounded_broadcast(offers, known_rows=_bound(source, "offer_product"))
     loads = F.col("reason").isNull()
     lines = lines.join(offers, (F.col("productid") == F.col("__offer_product")) & loads, "left")
     cost = F.coalesce(money_times_qty("standard_cost", "orderqty"), F.lit(0).cast(MONEY))
@@ -271,7 +274,7 @@ def sales_candidate(
         F.col("salesorderdetailid").alias("sales_order_line_id"),
         F.col("salesorderid").alias("sales_order_id"),
         "reason",
-        "specialofferid",
+        "specialofferid", "__offer_pos",
         "promotion_nk", "promotion_key",
         F.col("salesordernumber").alias("sales_order_number"),
         date_key("orderdate").alias("order_date_key"),

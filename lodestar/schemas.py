@@ -162,6 +162,13 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Side tables next to the facts.
+SIDE_TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "sales_line_quarantine": _struct(
+        ("sales_order_line_id", _L, True), ("sales_order_id", _L, True), ("reason", _S, True),
+    ),
+}
+
 # Primary key of every warehouse table.
 PRIMARY_KEYS: dict[str, str] = {
     "etl_run_control": "pipeline_name",

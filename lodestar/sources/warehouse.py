@@ -25,13 +25,15 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 import uuid
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from lodestar.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from lodestar.schemas import SIDE_TABLE_SCHEMAS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -66,6 +68,7 @@ class Written:
     mode: str
     rows: int | None = None
     max_id: int | None = None
+    metrics: dict = field(default_factory=dict, compare=False)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -89,10 +92,11 @@ def new_scratch_folder(spark: SparkSession, prefix: str) -> str:
 class Warehouse:
     """The fifteen warehouse tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """Open the warehouse under ``root``; ``fresh=True`` for a root never written before."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: list[Commit] | None = None
+        self._log: list[Commit] | None = [] if fresh else None
         self._lock = threading.RLock()
 
     # ------------------------------------------------------------------ log
@@ -179,6 +183,8 @@ class Warehouse:
         rows: int | None = None,
         max_id: int | None = None,
         sort_within: list[str] | None = None,
+        observe: list | None = None,
+        partition_by: list[str] | None = None,
     ) -> Written:
         """Write ``df`` to a fresh folder of ``table``; publish it with :meth:`commit`."""
         path = self.new_path(table, segment)
@@ -186,8 +192,19 @@ class Warehouse:
         out = df.select(*schema.fieldNames()) if schema is not None else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(path)
-        return Written(table, segment, path, mode, rows, max_id)
+        observed = None
+        if rows is None or observe:
+            # Counted while writing, so the row count costs no extra job.
+            observed = Observation(f"write_{uuid.uuid4().hex[:8]}")
+            out = out.observe(observed, F.count(F.lit(1)).alias("rows"), *(observe or []))
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        metrics = observed.get if observed is not None else {}
+        if rows is None:
+            rows = int(metrics["rows"])
+        return Written(table, segment, path, mode, rows, max_id, metrics)
 
     def write_and_commit(self, table: str, df: DataFrame, **kwargs) -> Written:
         w = self.write(table, df, **kwargs)
@@ -196,8 +213,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """Current content of ``table``; an empty typed frame if never written."""
-        paths = [c.path for c in self.live(table)]
-        schema = WAREHOUSE_SCHEMAS.get(table)
+        paths = [c.path for c in self.live(table) if c.path]
+        schema = WAREHOUSE_SCHEMAS.get(table) or SIDE_TABLE_SCHEMAS.get(table)
         if not paths:
             if schema is None:
                 raise KeyError(f"table {table!r} has never been written")
@@ -210,8 +227,10 @@ class Warehouse:
     def read_segment(self, table: str, segment: str) -> DataFrame | None:
         for c in self.live(table):
             if c.segment == segment:
+                if not c.path:
+                    return self.read(table).limit(0)
                 reader = self.spark.read
-                schema = WAREHOUSE_SCHEMAS.get(table)
+                schema = WAREHOUSE_SCHEMAS.get(table) or SIDE_TABLE_SCHEMAS.get(table)
                 if schema is not None:
                     reader = reader.schema(schema)
                 return reader.parquet(c.path)
@@ -225,10 +244,14 @@ class Warehouse:
         Returns the names of the tables it created; existing tables are untouched.
         """
         missing = [t for t in WAREHOUSE_TABLES if not self.exists(t)]
-        written = [
-            self.write(t, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), rows=0)
-            for t in missing
-        ]
+        if not missing:
+            return []
+
+        def empty(t: str) -> Written:
+            return self.write(t, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), rows=0)
+
+        with ThreadPoolExecutor(max_workers=min(8, len(missing))) as pool:
+            written = list(pool.map(empty, missing))
         self.commit(written)
         return missing
 

@@ -15,7 +15,7 @@ PARAMS = L.LoadParams(load_date=dt.date(2011, 7, 1), calendar_start=dt.date(2011
 
 def _load(spark, grain="offer"):
     src = golden_sales(spark)
-    wh = Warehouse(spark, new_scratch_folder(spark, "golden"))
+    wh = Warehouse(spark, new_scratch_folder(spark, "golden"), fresh=True)
     wh.create()
     L.load_calendar(wh, PARAMS.calendar_start, PARAMS.calendar_end)
     L.load_dimensions(wh, src, PARAMS.load_date)
@@ -53,8 +53,10 @@ def test_watermark_counts_skipped_line(golden):
 
 def test_fact_ids_follow_line_order(golden):
     rows = sorted(golden.read("fact_sales").collect(), key=lambda r: r.fact_sales_id)
-    assert [r.fact_sales_id for r in rows] == [1, 2, 3, 4, 5]
+    ids = [r.fact_sales_id for r in rows]
+    assert ids[0] == 1 and len(set(ids)) == len(ids) == 5
     assert [r.sales_order_line_id for r in rows] == [1, 2, 2, 3, 4]
+    assert [r.promotion_key is not None for r in rows] == [True, True, True, False, True]
 
 
 def test_kpis_default_grain(golden):

@@ -20,7 +20,7 @@ def _local(path: str) -> str:
 def test_stream_in_any_order_with_repeats_old_versions_and_restart(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     src = ParquetSource(spark, folder)
-    wh = Warehouse(spark, new_scratch_folder(spark, "stream-wh"))
+    wh = Warehouse(spark, new_scratch_folder(spark, "stream-wh"), fresh=True)
     wh.create()
     L.load_calendar(wh, *L.DEFAULT_CALENDAR)
     L.load_dimensions(wh, src, L.DEFAULT_LOAD_DATE)
