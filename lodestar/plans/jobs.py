@@ -382,6 +382,22 @@ sales_by_promotion_month = _report(R.sales_by_promotion_month)
 revenue_by_employee_month = _report(R.revenue_by_employee_month)
 delivery_by_ship_method_month = _report(R.delivery_by_ship_method_month)
 purchases_by_vendor_month = _report(R.purchases_by_vendor_month)
+revenue_by_store_month = _report(R.revenue_by_store_month)
+revenue_by_card_type_month = _report(R.revenue_by_card_type_month)
+
+
+CUSTOMER_COLUMNS = [
+    "customer_nk", "customer_type", "person_nk", "store_nk", "customer_name", "email_address", "phone",
+    "territory_nk", "valid_from",
+]
+
+
+def customer_as_of(spark: SparkSession, source_dir: str, as_of: _dt.date = RERUN_DATES[0]) -> DataFrame:
+    """Customer attributes as they stood on a date, from the customer history after two loads.
+
+    Zero-length versions (opened and closed on the same load date) are never valid.
+    """
+    return R.as_of(dim_customer_rerun(spark, source_dir), as_of, CUSTOMER_COLUMNS)
 
 
 def inventory_on_hand_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,6 +539,8 @@ ORACLE_SQL: dict[str, str] = {
     "product_change_report": D.PRODUCT_CHANGE_REPORT_SQL,
     "dim_customer": D.DIM_CUSTOMER_SQL,
     "dim_customer_last_only": D.DIM_CUSTOMER_LAST_ONLY_SQL,
+    "revenue_by_store_month": R.REVENUE_BY_STORE_MONTH_SQL,
+    "revenue_by_card_type_month": R.REVENUE_BY_CARD_TYPE_MONTH_SQL,
     "fact_sales_stream": S.FACT_SALES_SQL,
     "kpi_sales_revenue_stream": K.KPI_SALES_REVENUE_SQL,
 }

@@ -185,6 +185,36 @@ def inventory_value_by_category(wh, snapshot_date_key: int) -> DataFrame:
     )
 
 
+def revenue_by_store_month(wh) -> DataFrame:
+    """Monthly revenue, orders and units per store customer; other customers form the NULL group."""
+    fact = lookup(wh.read("fact_sales"), wh.read("dim_store"), "store_key", "store_key",
+                  ["store_nk", "store_name"], dim_rows=wh.row_count("dim_store"))
+    agg = fact.select(*year_month(), "*").groupBy("year", "month", "store_nk").agg(
+        F.first("store_name", ignorenulls=True).alias("store_name"),
+        _money("total_due_line").alias("revenue"),
+        F.count_distinct("sales_order_number").cast(T.LongType()).alias("orders"),
+        F.sum("order_qty").cast(T.LongType()).alias("units"),
+    )
+    return agg.select("year", "month", "store_nk", "store_name", "revenue", "orders", "units")
+
+
+def revenue_by_card_type_month(wh) -> DataFrame:
+    """Monthly revenue and orders per card type as stored (variants stay apart); no card is NULL."""
+    fact = lookup(wh.read("fact_sales"), wh.read("dim_creditcard"), "credit_card_key", "credit_card_key",
+                  ["card_type"], dim_rows=wh.row_count("dim_creditcard"))
+    return fact.select(*year_month(), "*").groupBy("year", "month", "card_type").agg(
+        _money("total_due_line").alias("revenue"),
+        F.count_distinct("sales_order_number").cast(T.LongType()).alias("orders"),
+    )
+
+
+def as_of(dim: DataFrame, day, columns: list[str]) -> DataFrame:
+    """Versions of a type 2 dimension valid on ``day``: ``valid_from <= day < valid_to``."""
+    d = F.lit(day)
+    valid = (F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (d < F.col("valid_to")))
+    return dim.where(valid).select(*columns)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB SQL over the source tables for each report after a full load on
 # default parameters.
@@ -275,3 +305,16 @@ SELECT p.category, CAST(sum(s.quantity_on_hand) AS BIGINT) AS quantity,
   CAST(sum(coalesce(s.quantity_on_hand * p.standardcost, 0)) AS DECIMAL(38,4)) AS stock_value
 FROM snap s LEFT JOIN prod_cat p ON p.productid = s.product_nk
 GROUP BY p.category""")
+
+REVENUE_BY_STORE_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, f.store_nk, any_value(s.name) AS store_name,
+  CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue, count(DISTINCT f.sales_order_number) AS orders,
+  CAST(sum(f.order_qty) AS BIGINT) AS units
+FROM fsm f LEFT JOIN retail_store s ON s.businessentityid = f.store_nk
+GROUP BY f.year, f.month, f.store_nk""")
+
+REVENUE_BY_CARD_TYPE_MONTH_SQL = _report_sql("""
+SELECT f.year, f.month, c.cardtype AS card_type, CAST(sum(f.total_due_line) AS DECIMAL(38,4)) AS revenue,
+  count(DISTINCT f.sales_order_number) AS orders
+FROM fsm f LEFT JOIN credit_card c ON c.creditcardid = f.credit_card_nk
+GROUP BY f.year, f.month, c.cardtype""")

@@ -140,3 +140,16 @@ def test_jobs_return_contract_columns(spark, data_dir):
     assert {r.dimension for r in df.collect()} == {
         "dim_product", "dim_customer", "dim_territory", "dim_employee", "dim_store", "dim_shipmethod",
         "dim_promotion", "dim_vendor", "dim_creditcard", "dim_location"}
+
+
+def test_customer_as_of_keeps_only_versions_valid_that_day(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    full = J.dim_customer_rerun(spark, folder).collect()
+    got = sorted(tuple(r) for r in J.customer_as_of(spark, folder, dt.date(2025, 7, 1)).collect())
+    want = sorted(
+        tuple(r[c] for c in J.CUSTOMER_COLUMNS) for r in full
+        if r.valid_from <= dt.date(2025, 7, 1) and (r.valid_to is None or dt.date(2025, 7, 1) < r.valid_to)
+    )
+    assert got == want
+    keys = [r[0] for r in got]
+    assert len(keys) == len(set(keys))
