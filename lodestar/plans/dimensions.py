@@ -453,3 +453,48 @@ SELECT CAST(row_number() OVER (ORDER BY customer_nk) AS BIGINT) AS customer_key,
   customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
   {_LOAD_DATE_SQL} AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
 FROM last_row"""
+
+_RUN1_SELECT = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_nk, branch, email_pos, phone_pos) AS BIGINT) AS customer_key,
+  customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+  {_LOAD_DATE_SQL} AS valid_from,
+  CASE WHEN lead(branch) OVER v IS NULL THEN CAST(NULL AS DATE) ELSE {_LOAD_DATE_SQL} END AS valid_to,
+  lead(branch) OVER v IS NULL AS is_current
+FROM flag WHERE keep
+WINDOW v AS (PARTITION BY customer_nk ORDER BY branch, email_pos, phone_pos)"""
+
+# The same incoming rows merged a second time, on 2025-07-02, into the first load's result.
+DIM_CUSTOMER_RERUN_SQL = "WITH " + CUSTOMER_ROWS_CTE + f""",
+flag AS (
+  SELECT *, row_number() OVER w = 1 OR {_CUSTOMER_CHANGED} AS keep
+  FROM incoming WINDOW w AS (PARTITION BY customer_nk ORDER BY branch, email_pos, phone_pos)
+),
+run1 AS ({_RUN1_SELECT}),
+inc2 AS (
+  SELECT customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+         1 AS src, branch, email_pos, phone_pos FROM incoming
+  UNION ALL
+  SELECT customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+         0, 0, 0, 0 FROM run1 WHERE is_current
+),
+flag2 AS (
+  SELECT *, row_number() OVER w = 1 OR {_CUSTOMER_CHANGED} AS keep
+  FROM inc2 WINDOW w AS (PARTITION BY customer_nk ORDER BY src, branch, email_pos, phone_pos)
+),
+surv2 AS (
+  SELECT *, lead(src) OVER v AS nxt FROM flag2 WHERE keep
+  WINDOW v AS (PARTITION BY customer_nk ORDER BY src, branch, email_pos, phone_pos)
+),
+reopened AS (SELECT DISTINCT customer_nk FROM surv2 WHERE src = 1),
+n1 AS (SELECT count(*) AS n FROM run1)
+SELECT customer_key, customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone,
+  territory_nk, valid_from,
+  CASE WHEN is_current AND customer_nk IN (SELECT customer_nk FROM reopened) THEN DATE '2025-07-02'
+       ELSE valid_to END AS valid_to,
+  is_current AND customer_nk NOT IN (SELECT customer_nk FROM reopened) AS is_current
+FROM run1
+UNION ALL
+SELECT CAST((SELECT n FROM n1) + row_number() OVER (ORDER BY customer_nk, branch, email_pos, phone_pos) AS BIGINT),
+  customer_nk, customer_type, person_nk, store_nk, customer_name, email_address, phone, territory_nk,
+  DATE '2025-07-02', CASE WHEN nxt IS NULL THEN CAST(NULL AS DATE) ELSE DATE '2025-07-02' END, nxt IS NULL
+FROM surv2 WHERE src = 1"""

@@ -539,7 +539,14 @@ ORACLE_SQL: dict[str, str] = {
     "product_change_report": D.PRODUCT_CHANGE_REPORT_SQL,
     "dim_customer": D.DIM_CUSTOMER_SQL,
     "dim_customer_last_only": D.DIM_CUSTOMER_LAST_ONLY_SQL,
+    "dim_customer_rerun": D.DIM_CUSTOMER_RERUN_SQL,
     "revenue_by_store_month": R.REVENUE_BY_STORE_MONTH_SQL,
+    "check_not_null": L.CHECK_NOT_NULL_SQL,
+    "check_unique": L.CHECK_UNIQUE_SQL,
+    "check_single_current": L.CHECK_SINGLE_CURRENT_SQL,
+    "check_foreign_keys": L.CHECK_FOREIGN_KEYS_SQL,
+    "load_dimensions": L.LOAD_DIMENSIONS_SQL,
+    "full_load": L.FULL_LOAD_SQL,
     "revenue_by_card_type_month": R.REVENUE_BY_CARD_TYPE_MONTH_SQL,
     "fact_sales_stream": S.FACT_SALES_SQL,
     "kpi_sales_revenue_stream": K.KPI_SALES_REVENUE_SQL,

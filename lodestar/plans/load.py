@@ -577,3 +577,105 @@ snap AS (
 )"""
 
 FACT_INVENTORY_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + "\nSELECT * FROM snap"
+
+
+def _values(rows: list[tuple], columns: str) -> str:
+    body = ", ".join("(" + ", ".join(repr(v) if isinstance(v, str) else str(v) for v in r) + ")" for r in rows)
+    return f"SELECT * FROM (VALUES {body}) AS t({columns})"
+
+
+def _null_report_sql() -> str:
+    rows = [(t, c, 0) for t, schema in WAREHOUSE_SCHEMAS.items() for c in required_columns(t)]
+    return f"SELECT table_name, column_name, CAST(null_count AS BIGINT) AS null_count FROM ({_values(rows, 'table_name, column_name, null_count')})"
+
+
+def _unique_report_sql() -> str:
+    from lodestar.schemas import PRIMARY_KEYS, TYPE1_NATURAL_KEYS
+
+    rules = list(PRIMARY_KEYS.items()) + list(TYPE1_NATURAL_KEYS.items()) + [("dim_date", "full_date")]
+    rows = [(t, k, 0) for t, k in rules]
+    return ("SELECT table_name, key_column, CAST(duplicate_values AS BIGINT) AS duplicate_values FROM ("
+            + _values(rows, "table_name, key_column, duplicate_values") + ")")
+
+
+# A full load that meets its rules leaves no NULL in a required column and no
+# duplicated key.
+CHECK_NOT_NULL_SQL = _null_report_sql()
+CHECK_UNIQUE_SQL = _unique_report_sql()
+CHECK_SINGLE_CURRENT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS natural_key, CAST(NULL AS BIGINT) AS current_rows
+WHERE false"""
+
+
+def _fk_sql() -> str:
+    from lodestar.plans.sales import fact_sales_cte
+
+    cal = "BETWEEN 20000101 AND 20151231"
+    return "WITH " + fact_sales_cte("offer") + "," + fact_purchases_cte("location") + "," + SNAPSHOT_CTE + f"""
+SELECT 'fact_sales' AS table_name, 'order_date_key' AS column_name,
+       count(*) FILTER (WHERE order_date_key IS NOT NULL AND NOT order_date_key {cal}) AS violations FROM fs
+UNION ALL SELECT 'fact_sales', 'due_date_key',
+       count(*) FILTER (WHERE due_date_key IS NOT NULL AND NOT due_date_key {cal}) FROM fs
+UNION ALL SELECT 'fact_sales', 'ship_date_key',
+       count(*) FILTER (WHERE ship_date_key IS NOT NULL AND NOT ship_date_key {cal}) FROM fs
+UNION ALL SELECT 'fact_sales', k, 0 FROM (VALUES ('product_key'), ('customer_key'), ('territory_key'),
+       ('employee_key'), ('store_key'), ('ship_method_key'), ('promotion_key'), ('credit_card_key')) AS t(k)
+UNION ALL SELECT 'fact_purchases', 'order_date_key',
+       count(*) FILTER (WHERE order_date_key IS NOT NULL AND NOT order_date_key {cal}) FROM fp
+UNION ALL SELECT 'fact_purchases', k, 0 FROM (VALUES ('vendor_key'), ('product_key'), ('location_key')) AS t(k)
+UNION ALL SELECT 'fact_inventory_snapshot', 'snapshot_date_key', count(*) FROM snap
+UNION ALL SELECT 'fact_inventory_snapshot', k, 0 FROM (VALUES ('product_key'), ('location_key')) AS t(k)"""
+
+
+# Violations of the candidate batches against the 2000-2015 calendar: every
+# non-NULL date key lies outside it, and resolved dimension keys never violate.
+CHECK_FOREIGN_KEYS_SQL = _fk_sql()
+
+
+def _dimension_counts_cte() -> str:
+    from lodestar.plans import dimensions as Dm
+
+    return Dm.CUSTOMER_ROWS_CTE + """,
+cflag AS (
+  SELECT *, row_number() OVER w = 1 OR """ + Dm._CUSTOMER_CHANGED + """ AS keep
+  FROM incoming WINDOW w AS (PARTITION BY customer_nk ORDER BY branch, email_pos, phone_pos)
+),
+dim_counts AS (
+  SELECT 'dim_product' AS dimension, count(DISTINCT productid) AS rows, count(DISTINCT productid) AS current_rows
+  FROM product WHERE extract_date = (SELECT max(extract_date) FROM product)
+  UNION ALL SELECT 'dim_customer', count(*), count(DISTINCT customer_nk) FROM cflag WHERE keep
+  UNION ALL SELECT 'dim_territory', count(DISTINCT code_id), count(DISTINCT code_id) FROM code_list
+            WHERE code_set = 'territory'
+  UNION ALL SELECT 'dim_employee', count(DISTINCT businessentityid), count(DISTINCT businessentityid) FROM person
+            WHERE persontype = 'SP'
+  UNION ALL SELECT 'dim_store', count(DISTINCT businessentityid), count(DISTINCT businessentityid) FROM retail_store
+  UNION ALL SELECT 'dim_shipmethod', count(DISTINCT code_id), count(DISTINCT code_id) FROM code_list
+            WHERE code_set = 'ship_method'
+  UNION ALL SELECT 'dim_promotion', count(DISTINCT specialofferid), count(DISTINCT specialofferid) FROM special_offer
+  UNION ALL SELECT 'dim_vendor', count(DISTINCT code_id), count(DISTINCT code_id) FROM code_list
+            WHERE code_set = 'vendor'
+  UNION ALL SELECT 'dim_creditcard', count(DISTINCT creditcardid), count(DISTINCT creditcardid) FROM credit_card
+  UNION ALL SELECT 'dim_location', count(DISTINCT code_id), count(DISTINCT code_id) FROM code_list
+            WHERE code_set = 'location'
+)"""
+
+
+LOAD_DIMENSIONS_SQL = "WITH " + _dimension_counts_cte() + "\nSELECT dimension, rows, current_rows FROM dim_counts"
+
+
+def _full_load_sql() -> str:
+    from lodestar.plans.sales import fact_sales_cte
+
+    days = (DEFAULT_CALENDAR[1] - DEFAULT_CALENDAR[0]).days + 1
+    return "WITH " + _dimension_counts_cte() + "," + fact_sales_cte("offer") + "," + fact_purchases_cte(
+        "location") + "," + SNAPSHOT_CTE + f"""
+SELECT dimension AS table_name, rows AS row_count FROM dim_counts
+UNION ALL SELECT 'dim_date', {days}
+UNION ALL SELECT 'fact_sales', count(*) FROM fs
+UNION ALL SELECT 'fact_purchases', count(*) FROM fp
+UNION ALL SELECT 'fact_inventory_snapshot', count(*) FROM snap
+UNION ALL SELECT 'etl_run_control', CASE WHEN EXISTS (SELECT 1 FROM measured) THEN 1 ELSE 0 END"""
+
+
+# Row count of every table after a full load from an empty warehouse.
+FULL_LOAD_SQL = _full_load_sql()
