@@ -194,7 +194,7 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the namespace and fifteen empty typed tables; report each table's columns."""
     wh = Warehouse(spark, new_scratch_folder(spark, "warehouse-new"), fresh=True)
-    created = set(wh.create())
+    created = set(wh.create(materialize=True))
     rows = [
         (t, t in created, len(WAREHOUSE_SCHEMAS[t].fields), wh.row_count(t) or 0)
         for t in WAREHOUSE_TABLES

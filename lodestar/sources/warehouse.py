@@ -238,14 +238,20 @@ class Warehouse:
 
     # ------------------------------------------------------------------ setup
 
-    def create(self) -> list[str]:
+    def create(self, materialize: bool = False) -> list[str]:
         """Create the namespace and every missing table, empty and typed.
 
+        Each missing table gets an empty commit, so readers see it with its
+        declared schema at once.  ``materialize=True`` also writes an empty
+        Parquet folder per table, for tools that read the folders directly.
         Returns the names of the tables it created; existing tables are untouched.
         """
         missing = [t for t in WAREHOUSE_TABLES if not self.exists(t)]
         if not missing:
             return []
+        if not materialize:
+            self.commit([Written(t, "all", "", "replace", 0, None) for t in missing])
+            return missing
 
         def empty(t: str) -> Written:
             return self.write(t, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), rows=0)
