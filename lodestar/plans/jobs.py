@@ -103,8 +103,7 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_history(spark: SparkSession, src) -> Warehouse:
     """Dimension after replaying every product extract in date order, each on its own date."""
     wh = fresh_warehouse(spark, "product-history")
-    inc = D.product_rows(src.table("product"), src.table("code_list"))
-    wh.commit([L.merge_product_dimension(wh, inc)])
+    L.replay_product_history(wh, src)
     return wh
 
 

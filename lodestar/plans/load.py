@@ -195,6 +195,34 @@ def load_dimensions(
     return {name: (done[name][0].rows, done[name][1]) for name in tasks}
 
 
+PRODUCT_HISTORY_PIPELINE = "dim_product_history"
+
+
+def replay_product_history(wh: Warehouse, source, through: _dt.date | None = None) -> list[_dt.date]:
+    """Merge every product extract after the last one merged, each on its own date.
+
+    All pending extracts go through one set-based type 2 merge (rows ordered by
+    extract date per product), and the new dimension version is published in
+    the same commit as the control row naming the last merged extract date, so
+    a failed run changes nothing and a rerun continues after the last date that
+    was published.  ``through`` stops at that extract date.  Returns the dates
+    merged.
+    """
+    done = read_mark(wh, PRODUCT_HISTORY_PIPELINE)
+    product = source.table("product")
+    if done:
+        product = product.where(F.col("extract_date") > F.lit(_dt.date.fromisoformat(done)))
+    if through is not None:
+        product = product.where(F.col("extract_date") <= F.lit(through))
+    dates = D.extract_dates(product)
+    if not dates:
+        return []
+    inc = D.product_rows(product, source.table("code_list"), code_rows=_bound(source, "code_list"))
+    w = merge_product_dimension(wh, inc)
+    wh.commit([w, _mark_version(wh, dates[-1].isoformat(), PRODUCT_HISTORY_PIPELINE)])
+    return dates
+
+
 def dims_for_facts(wh: Warehouse) -> S.SalesDims:
     """Current dimension rows that facts resolve against, with known sizes."""
 

@@ -153,3 +153,18 @@ def test_customer_as_of_keeps_only_versions_valid_that_day(spark, data_dir):
     assert got == want
     keys = [r[0] for r in got]
     assert len(keys) == len(set(keys))
+
+
+def test_product_history_replay_resumes_after_last_published_date(spark, src):
+    dates = sorted(r[0] for r in src.table("product").select("extract_date").distinct().collect())
+    whole = Warehouse(spark, new_scratch_folder(spark, "history"), fresh=True)
+    whole.create()
+    assert L.replay_product_history(whole, src) == dates
+    parts = Warehouse(spark, new_scratch_folder(spark, "history"), fresh=True)
+    parts.create()
+    assert L.replay_product_history(parts, src, through=dates[1]) == dates[:2]
+    assert L.replay_product_history(parts, src) == dates[2:]
+    assert L.replay_product_history(parts, src) == []
+    cols = ["product_key", "product_nk", "product_name", "standard_cost", "valid_from", "valid_to", "is_current"]
+    rows = lambda wh: sorted(tuple(r) for r in wh.read("dim_product").select(*cols).collect())
+    assert rows(parts) == rows(whole)
