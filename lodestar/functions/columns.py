@@ -104,11 +104,6 @@ def to_long_units(c: Column | str) -> Column:
     return (_c(c) * F.lit(10000)).cast(T.LongType())
 
 
-def long_units_to_money(units: Column) -> Column:
-    """A long count of 0.0001 units -> ``decimal(18,4)``."""
-    return (units.cast(T.DecimalType(18, 0)) * F.lit(Decimal("0.0001"))).cast(MONEY)
-
-
 # Products of units below this bound fit a long with room for the rounding terms.
 _LONG_SAFE = 4.0e18
 

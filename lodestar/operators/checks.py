@@ -1,20 +1,19 @@
 """Integrity rules as queries that return their violations.
 
 Parquet enforces no constraint, so each rule the warehouse schema declares is
-a DataFrame that counts violating rows.  Loads run them on the candidate batch
-before publishing it and refuse the batch when any count is above 0
-(:func:`refuse_violations`).
-
-Each rule is a single aggregate over the table, computed with partial
-(map-side) aggregation; foreign keys are checked with one left join per
-dimension and one aggregate for all key columns of a fact.
+a DataFrame that counts violating rows.  Each report is a single aggregate
+over the table, computed with partial (map-side) aggregation; foreign keys are
+checked with one left join per dimension and one aggregate for all key columns
+of a fact.  Loads count the same violations while writing a candidate batch
+(see :func:`lodestar.plans.load.audit_metrics`) and refuse it with
+:func:`refuse_violations` before it is published.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,19 +28,6 @@ class IntegrityError(RuntimeError):
     """A candidate batch broke a warehouse rule and was not written."""
 
 
-def _stack(spark: SparkSession, table: str, counts: Mapping[str, object], schema: str) -> DataFrame:
-    rows = [(table, c, int(v or 0)) for c, v in counts.items()]
-    return spark.createDataFrame(rows, schema)
-
-
-def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Rows holding NULL in each of ``columns``, from one aggregate."""
-    if not columns:
-        return {}
-    r = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    return {c: int(r[c] or 0) for c in columns}
-
-
 def null_report(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """``(table_name, column_name, null_count)`` for ``columns`` of ``df``, lazily."""
     if not columns:
@@ -113,7 +99,7 @@ def foreign_key_report(
     ).select("table_name", "column_name", F.col("violations").cast(T.LongType()))
 
 
-def refuse_violations(report_rows: Sequence, what: str, count_field: str) -> None:
+def refuse_violations(report_rows: Sequence, what: str, count_field: int | str) -> None:
     """Raise :class:`IntegrityError` listing every rule with a count above 0."""
     bad = [r for r in report_rows if (r[count_field] or 0) > 0]
     if bad:

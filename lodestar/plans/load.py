@@ -434,12 +434,6 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location", locations
     )
 
 
-PURCHASE_NK_COLUMNS = [
-    "purchase_order_line_id", "location_nk", "purchase_order_number", "order_date_key",
-    "vendor_nk", "product_nk", "order_qty", "unit_price", "line_total",
-]
-
-
 def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = True, grain: str = "location") -> BatchResult:
     """Reload (``truncate=True``: ids restart at 1) or append the purchase fact.
 

@@ -31,12 +31,6 @@ from lodestar.schemas import MONEY
 
 LINE_COLUMNS = ["salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount", "modifieddate"]
 
-MEASURE_COLUMNS = [
-    "sales_order_line_id", "sales_order_id", "sales_order_number", "order_qty", "unit_price",
-    "unit_price_discount", "line_subtotal", "tax_amount_alloc", "freight_amount_alloc",
-    "total_due_line", "shipping_days", "on_time_delivery",
-]
-
 FACT_NK_COLUMNS = [
     "sales_order_line_id", "promotion_nk", "sales_order_number", "order_date_key", "due_date_key",
     "ship_date_key", "product_nk", "customer_nk", "territory_nk", "employee_nk", "store_nk",
@@ -45,12 +39,6 @@ FACT_NK_COLUMNS = [
     "standard_cost_amount", "gross_margin_amount", "shipping_days", "on_time_delivery",
 ]
 
-FACT_KEY_COLUMNS = [
-    "customer_key", "product_key", "territory_key", "employee_key", "store_key",
-    "ship_method_key", "promotion_key", "credit_card_key",
-]
-
-
 @dataclass
 class Dim:
     """A dimension's rows that facts resolve against (current rows for type 2)."""
