@@ -77,7 +77,8 @@ def assign_keys(
     start: int = 0,
     stats: tuple[int, int | None, int | None] | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
-) -> tuple[DataFrame, int, int]:
+    rows_hint: int | None = None,
+) -> tuple[DataFrame, int | None, int | None]:
     """Add ``key_col`` numbering the rows ``start + 1 ...`` by ``order_cols``.
 
     ``range_col`` is a numeric column that ``order_cols`` sort by first.
@@ -85,7 +86,16 @@ def assign_keys(
     known.  Returns ``(frame, row_count, last_key)``.  ``df`` should be cheap
     to read more than once (a written table), as it is scanned two or three
     times.
+
+    ``rows_hint`` is a proven upper bound on the row count (for example the
+    size of the source the rows come from).  When it fits one range, the rows
+    are numbered in one pass with no statistics job; the count and last key
+    are then unknown (None) and the writer observes the largest key instead.
     """
+    if stats is None and rows_hint is not None and rows_hint <= rows_per_range:
+        w = Window.partitionBy(F.lit(0)).orderBy(*order_cols)
+        keyed = df.withColumn(key_col, (F.lit(start) + F.row_number().over(w)).cast(T.LongType()))
+        return keyed, None, None
     if stats is None:
         r = df.agg(F.count(F.lit(1)).alias("n"), F.min(range_col).alias("lo"), F.max(range_col).alias("hi")).first()
         stats = (r["n"], r["lo"], r["hi"])

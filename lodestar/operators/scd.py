@@ -68,8 +68,13 @@ def scd1_upsert(
     attrs: Sequence[str],
     max_key: int,
     order_col: str | None = None,
-) -> tuple[DataFrame, int]:
-    """Type 1 merge of ``incoming`` into ``existing``; returns ``(dimension, max_key)``."""
+    rows_hint: int | None = None,
+) -> tuple[DataFrame, int | None]:
+    """Type 1 merge of ``incoming`` into ``existing``; returns ``(dimension, max_key)``.
+
+    ``rows_hint`` bounds the incoming rows (see :func:`assign_keys`); the
+    returned max key is then None and must be observed when writing.
+    """
     inc = dedupe_last(incoming.select(nk, *attrs, *([order_col] if order_col else [])), nk, order_col)
     inc = inc.select(nk, *[F.col(a).alias(f"__in_{a}") for a in attrs], F.lit(True).alias("__present"))
     ex = existing.select(key, nk, *attrs)
@@ -81,7 +86,7 @@ def scd1_upsert(
     )
     new_rows = merged.where(F.col(key).isNull())
     old_rows = merged.where(F.col(key).isNotNull())
-    keyed, _, last = assign_keys(new_rows.drop(key), key, nk, [F.col(nk)], start=max_key)
+    keyed, _, last = assign_keys(new_rows.drop(key), key, nk, [F.col(nk)], start=max_key, rows_hint=rows_hint)
     out = old_rows.unionByName(keyed.select(*old_rows.columns))
     return out, last
 
@@ -114,8 +119,9 @@ def scd2_merge(
     load_date_col: str,
     order_cols: Sequence[Column | str],
     max_key: int,
-) -> tuple[DataFrame, int]:
-    """Type 2 merge; returns ``(dimension, max_key)``.
+    rows_hint: int | None = None,
+) -> tuple[DataFrame, int | None]:
+    """Type 2 merge; returns ``(dimension, max_key)`` (None when ``rows_hint`` was used).
 
     ``existing`` holds every version (``valid_from``, ``valid_to``,
     ``is_current``).  ``incoming`` holds ``nk``, ``attrs``, the load date of
@@ -167,6 +173,7 @@ def scd2_merge(
         range_expr,
         [F.col(range_expr), F.col(nk), *[F.col(o) for o in order_names]],
         start=max_key,
+        rows_hint=rows_hint,
     )
     out = closed.unionByName(kept_current).unionByName(keyed.select(*hist_cols))
     return out, last

@@ -265,16 +265,26 @@ def type1_rows(name: str, source) -> DataFrame:
 # --------------------------------------------------------------------------- merges
 
 
-def merge_type1(name: str, existing: DataFrame, incoming: DataFrame, max_key: int) -> tuple[DataFrame, int]:
+# Source table that bounds the incoming rows of each type 1 dimension.
+TYPE1_SOURCE = {
+    "dim_territory": "code_list", "dim_employee": "person", "dim_store": "retail_store",
+    "dim_shipmethod": "code_list", "dim_promotion": "special_offer", "dim_vendor": "code_list",
+    "dim_creditcard": "credit_card", "dim_location": "code_list",
+}
+
+
+def merge_type1(name: str, existing: DataFrame, incoming: DataFrame, max_key: int,
+                rows_hint: int | None = None) -> tuple[DataFrame, int | None]:
     spec = TYPE1[name]
-    return scd1_upsert(existing, incoming, spec.nk, spec.key, list(spec.attrs), max_key)
+    return scd1_upsert(existing, incoming, spec.nk, spec.key, list(spec.attrs), max_key, rows_hint=rows_hint)
 
 
-def merge_product(existing: DataFrame, incoming: DataFrame, max_key: int) -> tuple[DataFrame, int]:
+def merge_product(existing: DataFrame, incoming: DataFrame, max_key: int,
+                  rows_hint: int | None = None) -> tuple[DataFrame, int | None]:
     """Type 2 product merge; ``incoming`` from :func:`product_rows`."""
     return scd2_merge(
         existing, incoming, "product_nk", "product_key", PRODUCT_ATTRS,
-        load_date_col="load_date", order_cols=[], max_key=max_key,
+        load_date_col="load_date", order_cols=[], max_key=max_key, rows_hint=rows_hint,
     )
 
 

@@ -96,7 +96,7 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "dim-product")
     inc = D.product_rows(src.table("product"), src.table("code_list"), D.latest_extract_date(src.table("product")))
     inc = inc.withColumn("load_date", F.lit(L.DEFAULT_LOAD_DATE))
-    wh.commit([L.merge_product_dimension(wh, inc)])
+    wh.commit([L.merge_product_dimension(wh, inc, rows_hint=src.bound("product"))])
     return wh.read("dim_product")
 
 
@@ -144,7 +144,7 @@ def _customer_dim(spark: SparkSession, source_dir: str, dates, last_only: bool)
         rows = D.last_customer_rows(rows)
     for d in dates:
         out, last = D.merge_customer(wh.read("dim_customer"), rows, d, wh.max_id("dim_customer"))
-        wh.write_and_commit("dim_customer", out, max_id=last)
+        wh.write_and_commit("dim_customer", out, max_id=last, max_id_col="customer_key")
     return wh.read("dim_customer")
 
 
@@ -164,8 +164,9 @@ def _type1(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         src = source(spark, source_dir)
         wh = fresh_warehouse(spark, name.replace("_", "-"))
-        out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, src), wh.max_id(name))
-        wh.write_and_commit(name, out, max_id=last)
+        out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, src), wh.max_id(name),
+                                  rows_hint=src.bound(D.TYPE1_SOURCE[name]))
+        wh.write_and_commit(name, out, max_id=last, max_id_col=D.TYPE1[name].key)
         return wh.read(name)
 
     job.__name__ = name

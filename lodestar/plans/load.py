@@ -125,10 +125,11 @@ def _counted(w: Written) -> tuple[Written, int]:
     return w, int(w.metrics.get("current_rows", w.rows))
 
 
-def merge_product_dimension(wh: Warehouse, incoming: DataFrame) -> Written:
+def merge_product_dimension(wh: Warehouse, incoming: DataFrame, rows_hint: int | None = None) -> Written:
     existing = wh.read("dim_product")
-    out, last = D.merge_product(existing, incoming, wh.max_id("dim_product"))
-    return wh.write("dim_product", out, max_id=last, sort_within=["product_nk"], observe=current_rows_metric())
+    out, last = D.merge_product(existing, incoming, wh.max_id("dim_product"), rows_hint=rows_hint)
+    return wh.write("dim_product", out, max_id=last, max_id_col="product_key", sort_within=["product_nk"],
+                    observe=current_rows_metric())
 
 
 def _bound(source, name: str) -> int | None:
@@ -148,7 +149,8 @@ def _run_concurrently(tasks: dict, workers: int = DIMENSION_WORKERS) -> dict:
 def _product_task(wh: Warehouse, source, load_date: _dt.date, e: _dt.date):
     def run():
         inc = D.product_rows(source.table("product"), source.table("code_list"), e, _bound(source, "code_list"))
-        return _counted(merge_product_dimension(wh, inc.withColumn("load_date", F.lit(load_date))))
+        inc = inc.withColumn("load_date", F.lit(load_date))
+        return _counted(merge_product_dimension(wh, inc, rows_hint=_bound(source, "product")))
 
     return run
 
@@ -159,15 +161,18 @@ def _customer_task(wh: Warehouse, source, load_date: _dt.date, last_only: bool):
         if last_only:
             rows = D.last_customer_rows(rows)
         out, last = D.merge_customer(wh.read("dim_customer"), rows, load_date, wh.max_id("dim_customer"))
-        return _counted(wh.write("dim_customer", out, max_id=last, sort_within=["customer_nk"], observe=current_rows_metric()))
+        return _counted(wh.write("dim_customer", out, max_id=last, max_id_col="customer_key",
+                                 sort_within=["customer_nk"], observe=current_rows_metric()))
 
     return run
 
 
 def _type1_task(wh: Warehouse, source, name: str):
     def run():
-        out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, source), wh.max_id(name))
-        return _counted(wh.write(name, out, max_id=last, sort_within=[D.TYPE1[name].nk]))
+        out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, source), wh.max_id(name),
+                                  rows_hint=_bound(source, D.TYPE1_SOURCE[name]))
+        spec = D.TYPE1[name]
+        return _counted(wh.write(name, out, max_id=last, max_id_col=spec.key, sort_within=[spec.nk]))
 
     return run
 
@@ -218,7 +223,7 @@ def replay_product_history(wh: Warehouse, source, through: _dt.date | None = Non
     if not dates:
         return []
     inc = D.product_rows(product, source.table("code_list"), code_rows=_bound(source, "code_list"))
-    w = merge_product_dimension(wh, inc)
+    w = merge_product_dimension(wh, inc, rows_hint=_bound(source, "product"))
     wh.commit([w, _mark_version(wh, dates[-1].isoformat(), PRODUCT_HISTORY_PIPELINE)])
     return dates
 

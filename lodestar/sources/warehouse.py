@@ -185,6 +185,7 @@ class Warehouse:
         sort_within: list[str] | None = None,
         observe: list | None = None,
         partition_by: list[str] | None = None,
+        max_id_col: str | None = None,
     ) -> Written:
         """Write ``df`` to a fresh folder of ``table``; publish it with :meth:`commit`."""
         path = self.new_path(table, segment)
@@ -192,6 +193,9 @@ class Warehouse:
         out = df.select(*schema.fieldNames()) if schema is not None else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
+        observe = list(observe or [])
+        if max_id_col is not None and max_id is None:
+            observe.append(F.max(max_id_col).alias("__max_id"))
         observed = None
         if rows is None or observe:
             # Counted while writing, so the row count costs no extra job.
@@ -204,6 +208,8 @@ class Warehouse:
         metrics = observed.get if observed is not None else {}
         if rows is None:
             rows = int(metrics["rows"])
+        if max_id is None and metrics.get("__max_id") is not None:
+            max_id = int(metrics["__max_id"])
         return Written(table, segment, path, mode, rows, max_id, metrics)
 
     def write_and_commit(self, table: str, df: DataFrame, **kwargs) -> Written:

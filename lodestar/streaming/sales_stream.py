@@ -74,7 +74,8 @@ class SalesStream:
         spark = batch.sparkSession
         src = FrameSource({"order_line": batch}, base=self.source)
         rows = S.sales_candidate(src, self.dims).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment")
+        w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment",
+                          sort_within=["order_date_key"])
         written = spark.read.parquet(w.path)
         months = [
             r[0] for r in written.where(F.col("order_date_key").isNotNull())

@@ -36,3 +36,10 @@ def test_bounded_broadcast_keeps_rows(spark):
     df = spark.range(10)
     assert bounded_broadcast(df, 20).count() == 10
     assert bounded_broadcast(df, 5).count() == 10
+
+
+def test_assign_keys_with_row_hint_numbers_in_one_pass(spark):
+    df = spark.createDataFrame([(i,) for i in (5, 1, 9, 3)], "id long")
+    keyed, n, last = assign_keys(df, "k", "id", ["id"], start=100, rows_hint=10)
+    assert (n, last) == (None, None)
+    assert sorted((r.id, r.k) for r in keyed.collect()) == [(1, 101), (3, 102), (5, 103), (9, 104)]
