@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,8 +23,14 @@ def round4(fr: Fraction) -> Decimal:
     return Decimal(sign * ((x.numerator * 2 + x.denominator) // (2 * x.denominator))) / 10000
 
 
+def _fits_money(row) -> bool:
+    """The exact ratio of a row is representable as decimal(18,4)."""
+    l, t, s = row
+    return abs(Fraction(l) * Fraction(t) / Fraction(s)) < 10**13
+
+
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(MONEY, MONEY, NONZERO), min_size=1, max_size=40))
+@given(st.lists(st.tuples(MONEY, MONEY, NONZERO).filter(_fits_money), min_size=1, max_size=40))
 def test_ratio_round4_is_exact(spark, rows):
     schema = "l decimal(18,4), t decimal(18,4), s decimal(18,4)"
     got = spark.createDataFrame(rows, schema).select(
@@ -33,6 +40,13 @@ def test_ratio_round4_is_exact(spark, rows):
         assert r.r == round4(Fraction(r.l) * Fraction(r.t) / Fraction(r.s))
 
 
+def test_ratio_out_of_money_range_raises(spark):
+    df = spark.createDataFrame([(Decimal("99999999.0000"), Decimal("99999999.0000"), Decimal("0.0001"))],
+                               "l decimal(18,4), t decimal(18,4), s decimal(18,4)")
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
+        df.select(ratio_round4(F.col("l"), F.col("t"), F.col("s"))).collect()
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 10**8).map(lambda u: Decimal(u) / 10000),
                           st.integers(0, 10**6).map(lambda u: Decimal(u) / 10**6)), min_size=1, max_size=40))
