@@ -2,14 +2,15 @@
 
 Every fact load follows write-audit-publish:
 
-1. the candidate batch is computed once and written to a staging table;
-2. one aggregate over the staged rows counts NULLs in required columns and
+1. the candidate batch, with its fact ids, is computed once and written to a
+   fresh folder of the fact table, which no reader sees yet;
+2. while it is written, an observation counts NULLs in required columns and
    date keys outside the calendar (the only foreign keys that can fail, as
    dimension keys come from joins with the dimensions themselves), and also
-   yields the id range and the batch's watermark;
-3. a violating batch is refused before anything is published;
-4. fact ids are assigned in line order and the fact segment is written and
-   committed; only then is the watermark advanced.
+   yields the row count, the largest id and the batch's watermark;
+3. a violating batch is refused: its folder is never published;
+4. a clean batch is published by committing the folder, together with the
+   new watermark for sales, so the mark never runs ahead of the rows.
 
 A batch is named after the mark it starts from, so rerunning an interrupted
 increment rewrites the same segment and the newest commit of it wins: no row
@@ -315,7 +316,7 @@ def load_sales(
     """
     mark = parse_mark(read_mark(wh)) if incremental else None
     segment = f"after-{mark if mark is not None else 'start'}" if incremental else "full"
-    stage_table = "_stage_fact_sales"
+    stage_table = "_sales_batches"
     planned = [c for c in wh.live(stage_table) if c.segment == segment] if incremental else []
     lines = source.table("order_line")
     if mark is not None:
@@ -352,10 +353,12 @@ def load_sales(
         F.max("fact_sales_id").alias("max_fact_id"),
         F.max(F.when(extracted, F.col("sales_order_line_id"))).alias("mark"),
     ]
-    staged_w = wh.write(stage_table, candidate, segment=segment, mode="segment" if incremental else "replace",
-                        max_id=upto, partition_by=["__part"], observe=observe)
+    written = wh.write("fact_sales", candidate, segment=segment, mode="segment" if incremental else "replace",
+                       max_id=upto, partition_by=["__part"], observe=observe, conform=False)
+    staged_w = Written(stage_table, segment, written.path, "segment" if incremental else "replace",
+                       written.rows, upto, written.metrics)
     if incremental:
-        # Records the batch's fixed upper line id for a restart.
+        # Records the batch's folder and fixed upper line id for a restart.
         wh.commit([staged_w])
     m = staged_w.metrics
     n_facts, n_quarantined = int(m["facts"]), int(m["rows"]) - int(m["facts"])
@@ -461,7 +464,7 @@ def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = T
     )
     observe = audit_metrics("fact_purchases", cand.columns, F.lit(True), ["order_date_key"], calendar_bounds(wh))
     observe.append(F.max("fact_purchases_id").alias("max_fact_id"))
-    staged_w = wh.write("_stage_fact_purchases", cand, segment=segment, mode="segment", observe=observe)
+    staged_w = wh.write("fact_purchases", cand, segment=segment, mode="segment", observe=observe)
     m = staged_w.metrics
     refuse_if_violated("fact_purchases", m)
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
@@ -507,7 +510,7 @@ def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_
     )
     observe = audit_metrics("fact_inventory_snapshot", cand.columns, F.lit(True), ["snapshot_date_key"], bounds)
     observe.append(F.max("fact_inventory_snapshot_id").alias("max_fact_id"))
-    staged_w = wh.write("_stage_fact_inventory_snapshot", cand, segment=segment, mode="segment", observe=observe)
+    staged_w = wh.write("fact_inventory_snapshot", cand, segment=segment, mode="segment", observe=observe)
     m = staged_w.metrics
     refuse_if_violated("fact_inventory_snapshot", m)
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None

@@ -186,10 +186,16 @@ class Warehouse:
         observe: list | None = None,
         partition_by: list[str] | None = None,
         max_id_col: str | None = None,
+        conform: bool = True,
     ) -> Written:
-        """Write ``df`` to a fresh folder of ``table``; publish it with :meth:`commit`."""
+        """Write ``df`` to a fresh folder of ``table``; publish it with :meth:`commit`.
+
+        ``conform`` keeps only the table's declared columns; with ``False`` every
+        column is written (readers still select the declared ones).
+        ``observe`` adds aggregates computed while writing (in ``metrics``).
+        """
         path = self.new_path(table, segment)
-        schema = WAREHOUSE_SCHEMAS.get(table)
+        schema = WAREHOUSE_SCHEMAS.get(table) if conform else None
         out = df.select(*schema.fieldNames()) if schema is not None else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
