@@ -168,3 +168,16 @@ def test_product_history_replay_resumes_after_last_published_date(spark, src):
     cols = ["product_key", "product_nk", "product_name", "standard_cost", "valid_from", "valid_to", "is_current"]
     rows = lambda wh: sorted(tuple(r) for r in wh.read("dim_product").select(*cols).collect())
     assert rows(parts) == rows(whole)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_order_value_within_three_percent(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    exact = {(r.year, r.month): r.avg_order_value for r in J.kpi_aov(spark, path).collect()}
+    approx = {(r.year, r.month): r.avg_order_value for r in J.kpi_aov_approx(spark, path).collect()}
+    assert set(exact) == set(approx)
+    for month, value in exact.items():
+        if value is None:
+            assert approx[month] is None
+        else:
+            assert abs(approx[month] - value) <= 0.03 * abs(value)
