@@ -181,3 +181,33 @@ def test_approximate_order_value_within_three_percent(spark, data_dir, folder):
             assert approx[month] is None
         else:
             assert abs(approx[month] - value) <= 0.03 * abs(value)
+
+
+def test_calendar_extension_inserts_only_missing_days(spark):
+    wh = Warehouse(spark, new_scratch_folder(spark, "calendar"), fresh=True)
+    wh.create()
+    L.load_calendar(wh, dt.date(2021, 1, 1), dt.date(2021, 12, 31))
+    L.load_calendar(wh, dt.date(2021, 7, 1), dt.date(2022, 6, 30))
+    rows = wh.read("dim_date").collect()
+    keys = [r.date_key for r in rows]
+    assert len(keys) == len(set(keys)) == (dt.date(2022, 6, 30) - dt.date(2021, 1, 1)).days + 1
+    assert L.calendar_bounds(wh) == (20210101, 20220630)
+
+
+def test_type1_rename_keeps_key_and_absent_keys_stay(spark, src):
+    wh = _dims(spark, src)
+    before = {r.territory_nk: r for r in wh.read("dim_territory").collect()}
+    codes = src.table("code_list")
+    first = min(before)
+    # A made-up rename of one territory, and another territory dropped from the extract.
+    dropped = max(before)
+    renamed = codes.withColumn(
+        "name", F.when((F.col("code_set") == "territory") & (F.col("code_id") == first), F.lit("Renamed"))
+        .otherwise(F.col("name"))
+    ).where(~((F.col("code_set") == "territory") & (F.col("code_id") == dropped)))
+    L.load_dimensions(wh, FrameSource({"code_list": renamed}, base=src), dt.date(2025, 7, 2))
+    after = {r.territory_nk: r for r in wh.read("dim_territory").collect()}
+    assert set(after) == set(before)
+    assert after[first].name == "Renamed" and after[first].territory_key == before[first].territory_key
+    assert after[dropped] == before[dropped]
+    assert all(after[k].territory_key == before[k].territory_key for k in before)
