@@ -61,10 +61,12 @@ def resolve(rows: DataFrame) -> DataFrame:
 class SalesStream:
     """The sales stream's sink, KPI table and micro-batch function over one warehouse."""
 
-    def __init__(self, wh: Warehouse, source, params: L.LoadParams | None = None):
+    def __init__(self, wh: Warehouse, source, params: L.LoadParams | None = None, on_update=None):
+        """``on_update(epoch_id, months)`` receives each micro-batch's recomputed months."""
         self.wh = wh
         self.source = source
         self.params = params or L.LoadParams()
+        self.on_update = on_update
         self.dims = L.dims_for_facts(wh)
         self.days = wh.row_count("dim_date")
 
@@ -83,9 +85,11 @@ class SalesStream:
         ]
         self.wh.commit([w])
         if months:
-            self._refresh_months(months)
+            fresh = self._refresh_months(months)
+            if self.on_update is not None:
+                self.on_update(epoch_id, fresh)
 
-    def _refresh_months(self, months: list[int]) -> None:
+    def _refresh_months(self, months: list[int]) -> DataFrame:
         """Recompute the revenue figures of ``months`` (``yyyymm``) and publish the KPI table."""
         in_months = F.call_function("div", F.col("order_date_key"), F.lit(100)).isin(months)
         rows = resolve(self.wh.read(FACT_TABLE).where(in_months))
@@ -95,7 +99,9 @@ class SalesStream:
         if keep is not None:
             stale = (F.col("year") * 100 + F.col("month")).isin(months)
             out = keep.where(~stale).unionByName(fresh)
-        self.wh.write_and_commit(KPI_TABLE, out.select(*KPI_COLUMNS).coalesce(1))
+        w = self.wh.write_and_commit(KPI_TABLE, out.select(*KPI_COLUMNS).coalesce(1))
+        stale = (F.col("year") * 100 + F.col("month")).isin(months)
+        return self.wh.spark.read.parquet(w.path).where(stale)
 
     # -------------------------------------------------------------- reading
 

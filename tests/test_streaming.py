@@ -51,11 +51,14 @@ def test_stream_in_any_order_with_repeats_old_versions_and_restart(spark, data_d
     first = stream.fact_rows().count()
     for i, t in enumerate(arrivals[3:], start=3):
         pq.write_table(t, f"{inbox}/order_line_{i:02d}.parquet")
-    restarted = SalesStream(Warehouse(spark, wh.root), src)
+    updates = []
+    restarted = SalesStream(Warehouse(spark, wh.root), src,
+                            on_update=lambda epoch, months: updates.append((epoch, months.count())))
     restarted.start(order_line_stream(spark, inbox, max_files_per_trigger=1), checkpoint).awaitTermination()
 
     con = duck_for(folder)
     assert 0 < first
+    assert updates and all(n > 0 for _, n in updates)
     assert compare_with_sql(restarted.fact_rows(), con, S.FACT_SALES_SQL) == []
     assert compare_with_sql(restarted.kpi_rows(), con, K.KPI_SALES_REVENUE_SQL) == []
     restarted.compact()
