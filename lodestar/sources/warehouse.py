@@ -190,13 +190,16 @@ class Warehouse:
     ) -> Written:
         """Write ``df`` to a fresh folder of ``table``; publish it with :meth:`commit`.
 
-        ``conform`` keeps only the table's declared columns; with ``False`` every
-        column is written (readers still select the declared ones).
+        ``conform`` keeps only the table's declared columns, cast to their declared
+        types; with ``False`` every column is written as is (readers still
+        select the declared ones).
         ``observe`` adds aggregates computed while writing (in ``metrics``).
         """
         path = self.new_path(table, segment)
         schema = WAREHOUSE_SCHEMAS.get(table) if conform else None
-        out = df.select(*schema.fieldNames()) if schema is not None else df
+        out = df
+        if schema is not None:
+            out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         observe = list(observe or [])
