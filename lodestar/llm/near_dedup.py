@@ -23,6 +23,8 @@ COMMON_SHINGLES = 1_000_000
 _SLOT_BITS = 22
 #: Size of the sketch that bounds the difference of two sets.
 PARITY_WORDS = 8
+#: Up to this many ids, 8 bytes each, are broadcast to pick documents; more are joined.
+BROADCAST_IDS = 1_000_000
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -39,8 +41,17 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(_signed(mix(shingles, 99).sum(keepdims=True))[0])
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Deal the shingles to ``64 * PARITY_WORDS`` bits; each bit says whether its share is odd.
+
+    Where two sets differ in d shingles, their bits differ in d places at most.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(size: int) -> Callable:
-    """Per document: number of shingles and key of the set. Per chunk: shingles that turned out common."""
+    """Per document: number, key and parities of its shingles. Per chunk: shingles that turned out common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, total = np.zeros(1 << _SLOT_BITS, np.int32), 0
@@ -59,9 +70,10 @@ def _summaries(size: int) -> Callable:
                     chunk["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array(map(_parities, sets), pa.list_(pa.int64())),
                     pa.array(lists, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_key", "common"],
+                ["doc_id", "n_shingles", "set_key", "parities", "common"],
             )
 
     return run
@@ -100,36 +112,34 @@ def _candidate_tokens(size: int, percent: int, common) -> Callable:
     return run
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Deal the shingles to ``64 * PARITY_WORDS`` bits; each bit says whether its share is odd.
-
-    Where two sets differ in d shingles, their bits differ in d places at most.
-    """
-    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def _comparable_sets(size: int, percent: int, common) -> Callable:
-    """Per document: its shingles, prefixes in the other orders, parities and number of rare shingles."""
+    """Per document: its shingles, and its prefixes in the other orders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
         for chunk in row_chunks(batches, "text"):
             sets = _shingle_sets(chunk, size)
             others = [[_signed(_prefix(s, common.value, o, percent)) for s in sets] for o in ORDERS[1:]]
-            rare = [len(s) - int(np.isin(s, common.value, assume_unique=True).sum()) for s in sets]
-            lists = (map(_signed, sets), *others, map(_parities, sets))
+            lists = (map(_signed, sets), *others)
             yield pa.RecordBatch.from_arrays(
-                [chunk["id"], *(pa.array(x, longs) for x in lists), pa.array(rare, pa.int64())],
-                ["id", "shingles", "second", "third", "parities", "rare"],
+                [chunk["doc_id"], *(pa.array(x, longs) for x in lists)], ["id", "shingles", "second", "third"]
             )
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that agree in every order and are similar indeed."""
-    left, right = (sets.select(F.col("id").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in ("shingles", "second", "third"))) for k in "ab")
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, common) -> DataFrame:
+    """The pairs ``(a, b)`` that agree in every order and are similar indeed.
+
+    Only documents in a pair are read again; their ids are broadcast while they are few.
+    """
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    lists = "shingles array<long>, second array<long>, third array<long>"
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_comparable_sets(size, percent, common), f"id long, {lists}")
+    sets = store(sets, "full-sets")
+    left, right = (sets.select(F.col("id").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in sets.columns[1:])) for k in "ab")
     both = pairs.join(left, "a").join(right, "b")
     both = both.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
@@ -155,7 +165,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    summary = "doc_id long, n_shingles long, set_key long, common array<long>"
+    summary = "doc_id long, n_shingles long, set_key long, parities array<long>, common array<long>"
     rows = store(texts.mapInArrow(_summaries(size), summary), "shingle-sets")
     common = rows.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     common = common.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()["shingle"]
@@ -170,11 +180,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = tokens.join(heads.select("token"), "token").join(sets, "set_key").select("token", "id", F.col("n_shingles").alias("n"))
     met = store(met.distinct(), "met")
 
-    lists = "shingles array<long>, second array<long>, third array<long>, parities array<long>"
-    wanted = met.select(F.col("id").alias("doc_id")).distinct()
-    full = texts.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text")
-    full = store(full.mapInArrow(_comparable_sets(size, percent, common), f"id long, {lists}, rare long"), "full-sets")
-    met = store(met.join(full.select("id", "parities", "rare"), "id"), "met")
+    shared = met.groupBy("id").agg(F.count("*").alias("shared"))
+    sketches = rows.select(F.col("doc_id").alias("id"), "parities").join(shared, "id")
+    met = store(met.join(sketches, "id"), "met")
 
     # Pairs whose parities alone show too many differences are never formed.
     differ = " + ".join(f"bit_count(parities[{i}] ^ its_parities[{i}])" for i in range(PARITY_WORDS))
@@ -184,18 +192,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ends = [F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")]
     other = [F.col("id").alias("b"), F.col("n").alias("m"), F.col("parities").alias("its_parities")]
 
-    # First against the document with the fewest rare shingles, which is close to most others.
-    centre = met.groupBy("token").agg(F.min_by("id", "rare").alias("id"))
+    # First against the document that shares the most, which is close to most others.
+    centre = met.groupBy("token").agg(F.max_by("id", "shared").alias("id"))
     centre = store(centre.join(met, ["token", "id"]).select("token", *other), "centres")
     stars = store(met.join(centre, "token").where(near).where("id <> b").select(*ends).distinct(), "pairs")
-    links = store(_linked(stars, full, percent), "links")
+    links = store(_linked(stars, texts, size, percent, common), "links")
     groups = connected_components(links)
     placed = met.join(groups, met["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
     placed = store(placed.drop("node", "component"), "placed")
     rest = placed.join(placed.select("token", *other, F.col("group").alias("its_group")), "token")
     rest = rest.where(near).where("group > its_group").select(*ends).distinct()
     rest = store(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
-    groups = connected_components(links.unionByName(_linked(rest, full, percent)))
+    groups = connected_components(links.unionByName(_linked(rest, texts, size, percent, common)))
 
     component = sets.join(groups, sets["id"] == groups["node"], "left").select(
         "set_key", F.col("n_shingles").alias("_n"), F.coalesce("component", "id").alias("component_id")
