@@ -113,16 +113,21 @@ def _candidate_tokens(size: int, percent: int, common) -> Callable:
 
 
 def _comparable_sets(size: int, percent: int, common) -> Callable:
-    """Per document: its shingles, and its prefixes in the other orders."""
+    """Per document: its shingles, its prefixes in the other orders and where the second one ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longs = pa.list_(pa.int64())
+        longs, half = pa.list_(pa.int64()), np.uint64(1 << 63)  # keeps the order in signed numbers
         for chunk in row_chunks(batches, "text"):
             sets = _shingle_sets(chunk, size)
-            others = [[_signed(_prefix(s, common.value, o, percent)) for s in sets] for o in ORDERS[1:]]
-            lists = (map(_signed, sets), *others)
+            second, third = ([_signed(_prefix(s, common.value, o, percent) ^ half) for s in sets] for o in ORDERS[1:])
             yield pa.RecordBatch.from_arrays(
-                [chunk["doc_id"], *(pa.array(x, longs) for x in lists)], ["id", "shingles", "second", "third"]
+                [
+                    chunk["doc_id"],
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([x.max() if len(x) else None for x in second], pa.int64()),
+                    *(pa.array(x, longs) for x in (second, third, map(_signed, sets))),
+                ],
+                ["id", "n", "last", "second", "third", "shingles"],
             )
 
     return run
@@ -132,19 +137,32 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, common)
     """The pairs ``(a, b)`` that agree in every order and are similar indeed.
 
     Only documents in a pair are read again; their ids are broadcast while they are few.
+    Prefixes, a fraction of each set, rule out most pairs before whole sets travel: they
+    have to overlap in every order, and as far as both second prefixes reach, they must
+    not already differ in more shingles than such similar sets may.
     """
     wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    lists = "shingles array<long>, second array<long>, third array<long>"
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_comparable_sets(size, percent, common), f"id long, {lists}")
+    schema = "id long, n long, last long, second array<long>, third array<long>, shingles array<long>"
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_comparable_sets(size, percent, common), schema)
     sets = store(sets, "full-sets")
-    left, right = (sets.select(F.col("id").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in sets.columns[1:])) for k in "ab")
-    both = pairs.join(left, "a").join(right, "b")
-    both = both.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in columns)), end)
+        return pairs
+
+    def only(one: str, other: str):
+        return F.size(F.array_except(F.filter(one, lambda x: x <= F.least("a_last", "b_last")), other))
+
+    agree = with_both(pairs, "n", "last", "second").where(F.arrays_overlap("a_second", "b_second"))
+    differ = only("a_second", "b_second") + only("b_second", "a_second")
+    agree = agree.where((100 + percent) * differ <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+    agree = with_both(store(agree.distinct(), "agree"), "third", "shingles").where(F.arrays_overlap("a_third", "b_third"))
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    return agree.where(100 * shared >= percent * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
