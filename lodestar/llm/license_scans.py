@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 #: Bands of one minimum each. A shingle of a notice is the least of its window with a
 #: chance of one half and lies in two windows, so all bands miss it once in 2 ** 12 times.
 BANDS = 6
+#: Bits that each order flips: multiples of the golden ratio's, as signed 64-bit numbers.
+FLIPS = [((i + 1) * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS)]
 
 
 def _let(value: Column, use) -> Column:
@@ -35,9 +37,8 @@ def _after(values: Column, n: int) -> Column:
 
 
 def _joined(a: Column, b: Column) -> Column:
-    """Hash neighbours together, as far as both go."""
-    pairs = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() & y.isNotNull(), F.xxhash64(x, y)))
-    return F.filter(pairs, lambda x: x.isNotNull())
+    """Hash neighbours together, as far as ``b`` goes."""
+    return F.zip_with(F.slice(a, 1, F.size(b)), b, lambda x, y: F.xxhash64(x, y))
 
 
 def shingles(text: Column) -> Column:
@@ -51,13 +52,12 @@ def shingles(text: Column) -> Column:
 
 
 def bands(runs: Column) -> Column:
-    """The least hash of each window, under ``BANDS`` hash functions."""
+    """The least shingle of each window in ``BANDS`` orders, which flip other bits of the hashes."""
 
-    def minima(seed: int) -> Column:
-        hashed = F.transform(runs, lambda x: F.xxhash64(x, F.lit(seed)))
-        return _let(hashed, lambda h: F.zip_with(h, _after(h, 1), lambda x, y: F.least(x, y)))
+    def minima(flip: int) -> Column:
+        return F.zip_with(runs, _after(runs, 1), lambda x, y: F.least(x.bitwiseXOR(F.lit(flip)), y.bitwiseXOR(F.lit(flip))))
 
-    return F.flatten(F.array(*map(minima, range(BANDS))))
+    return F.flatten(F.array(*map(minima, FLIPS)))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str], at_least: float = 0.8) -> DataFrame:
@@ -71,14 +71,18 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str], at_least: float = 0.
     spark = docs.sparkSession
     table = spark.createDataFrame(pa.table({"license": pa.array(notices, pa.string()), "notice": pa.array(notices.values(), pa.string())}))
     table = table.select("license", shingles(F.col("notice")).alias("wanted")).where("size(wanted) > 0")
-    seeds = F.array(*map(F.lit, range(BANDS)))
-    keys = F.flatten(F.transform("wanted", lambda x: F.transform(seeds, lambda seed: F.xxhash64(x, seed))))
+    flips = F.array(*map(F.lit, FLIPS))
+    keys = F.flatten(F.transform("wanted", lambda x: F.transform(flips, lambda flip: x.bitwiseXOR(flip))))
     keys = table.select("license", "wanted", F.explode(keys).alias("band"))
     known = [row["band"] for row in keys.select("band").distinct().collect()]
 
-    runs = docs.select("doc_id", shingles(F.col("text")).alias("runs"))
-    hits = runs.withColumn("hits", F.array_distinct(F.filter(bands(F.col("runs")), lambda band: band.isin(known))))
-    found = hits.where("size(hits) > 0").withColumn("band", F.explode("hits")).join(keys, "band")
+    def retrieved(runs: Column) -> Column:
+        hits = F.array_distinct(F.filter(bands(runs), lambda band: band.isin(known)))
+        return F.transform(hits, lambda band: F.struct(band.alias("band"), runs.alias("runs")))
+
+    # One expression, as Spark would evaluate columns again for each condition on them.
+    found = docs.select("doc_id", F.explode(_let(shingles(F.col("text")), retrieved)).alias("hit"))
+    found = found.select("doc_id", "hit.*").join(keys, "band")
     share = F.size(F.array_intersect("wanted", "runs")) / F.size(F.array_distinct("wanted"))
     found = found.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= at_least)
     return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
