@@ -304,20 +304,23 @@ def load_sales(
     incremental: bool,
     grain: str = "offer",
     stop_after: str | None = None,
-    defer_mark: bool = False,
+    hold: list[Written] | None = None,
 ) -> BatchResult:
     """Load sales facts in full (replace) or above the stored watermark (append).
 
     The batch is written once, split into fact and quarantine parts, while one
     observation audits it; a clean batch is published by committing those
-    folders, together with the new watermark.  ``stop_after`` ends the run
+    folders, together with the new watermark, or handed over in ``hold`` for the
+    caller to publish with others.  An increment fixes its upper line id before it
+    writes and closes that record when it is published, so only an interrupted
+    batch is taken up again.  ``stop_after`` ends the run
     early after ``"stage"`` or ``"publish"``, leaving the warehouse as a crash
     at that point would; a later call with the same inputs completes the batch.
     """
     mark = parse_mark(read_mark(wh)) if incremental else None
     segment = f"after-{mark if mark is not None else 'start'}" if incremental else "full"
     stage_table = "_sales_batches"
-    planned = [c for c in wh.live(stage_table) if c.segment == segment] if incremental else []
+    planned = [c for c in wh.live(stage_table) if c.segment == segment and c.max_id is not None] if incremental else []
     lines = source.table("order_line")
     if mark is not None:
         lines = lines.where(F.col("salesorderdetailid") > F.lit(mark))
@@ -330,6 +333,8 @@ def load_sales(
         if incremental:
             return BatchResult("fact_sales", segment, 0, skipped=True)
         base = upto = 0
+    if incremental and not planned:
+        wh.commit([Written(stage_table, segment, "", "segment", 0, upto)])
 
     dims = dims_for_facts(wh)
     offers = S.product_offers(source.table("offer_product"), dims.promotion, grain)
@@ -355,35 +360,39 @@ def load_sales(
     ]
     written = wh.write("fact_sales", candidate, segment=segment, mode="segment" if incremental else "replace",
                        max_id=upto, partition_by=["__part"], observe=observe, conform=False)
-    staged_w = Written(stage_table, segment, written.path, "segment" if incremental else "replace",
-                       written.rows, upto, written.metrics)
-    if incremental:
-        # Records the batch's folder and fixed upper line id for a restart.
-        wh.commit([staged_w])
-    m = staged_w.metrics
+    m = written.metrics
     n_facts, n_quarantined = int(m["facts"]), int(m["rows"]) - int(m["facts"])
     if stop_after == "stage":
         return BatchResult("fact_sales", segment, 0)
     refuse_if_violated("fact_sales", m)
     mode = "segment" if incremental else "replace"
-    fact_w = Written("fact_sales", segment, _part(staged_w.path, "fact", n_facts), mode, n_facts,
+    fact_w = Written("fact_sales", segment, _part(written.path, "fact", n_facts), mode, n_facts,
                      int(m["max_fact_id"]) if m["max_fact_id"] is not None else None)
-    q_w = Written("sales_line_quarantine", segment, _part(staged_w.path, "quarantine", n_quarantined), mode,
+    q_w = Written("sales_line_quarantine", segment, _part(written.path, "quarantine", n_quarantined), mode,
                   n_quarantined)
     result = BatchResult("fact_sales", segment, n_facts, mark=str(m["mark"]) if m["mark"] is not None else None)
     if stop_after == "publish":
         wh.commit([fact_w, q_w])
         result.mark = None
         return result
-    if defer_mark or result.mark is None:
-        wh.commit([fact_w, q_w])
-    else:
-        # The watermark's new control-table version is published in the same
-        # log append as the rows it covers: both become visible together.
-        wh.commit([fact_w, q_w, _mark_version(wh, result.mark)])
+    # The new watermark and the end of the batch are published in the same log
+    # append as the rows they cover: all become visible together.
+    published = [fact_w, q_w]
+    if incremental:
+        published.append(Written(stage_table, segment, "", "segment", 0, None))
+    if result.mark is not None:
+        published.append(_mark_version(wh, result.mark))
+    _publish(wh, published, hold)
     return result
 
 
+def _publish(wh: Warehouse, written: list[Written], hold: list[Written] | None) -> None:
+    if hold is None:
+        wh.commit(written)
+    else:
+        hold.extend(written)
+
+
 def _mark_version(wh: Warehouse, value: str, pipeline: str = SALES_PIPELINE) -> Written:
     spark = wh.spark
     old = wh.read("etl_run_control").where(F.col("pipeline_name") != pipeline)
@@ -392,12 +401,6 @@ def _mark_version(wh: Warehouse, value: str, pipeline: str = SALES_PIPELINE) ->
     return wh.write("etl_run_control", old.unionByName(new).coalesce(1))
 
 
-def advance_mark(wh: Warehouse, result: BatchResult) -> None:
-    """Store a published sales batch's watermark; an empty batch changes nothing."""
-    if result.mark is not None:
-        write_mark(wh, result.mark)
-
-
 def _positions(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
     """Number the rows of each ``key`` from 0 by ``order`` (a small lookup table)."""
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
@@ -442,7 +445,8 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location", locations
     )
 
 
-def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = True, grain: str = "location") -> BatchResult:
+def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = True, grain: str = "location",
+                   hold: list[Written] | None = None) -> BatchResult:
     """Reload (``truncate=True``: ids restart at 1) or append the purchase fact.
 
     Written once with an observed audit, then published by commit.
@@ -468,8 +472,8 @@ def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = T
     m = staged_w.metrics
     refuse_if_violated("fact_purchases", m)
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
-    wh.commit([Written("fact_purchases", segment, staged_w.path if staged_w.rows else "",
-                       "replace" if truncate else "segment", staged_w.rows, max_id)])
+    _publish(wh, [Written("fact_purchases", segment, staged_w.path if staged_w.rows else "",
+                          "replace" if truncate else "segment", staged_w.rows, max_id)], hold)
     return BatchResult("fact_purchases", segment, staged_w.rows)
 
 
@@ -488,7 +492,8 @@ def inventory_candidate(source, wh: Warehouse, snapshot_date: _dt.date) -> DataF
     )
 
 
-def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_date: _dt.date | None = None) -> BatchResult:
+def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_date: _dt.date | None = None,
+                            hold: list[Written] | None = None) -> BatchResult:
     """Stamp present stock with ``snapshot_date``; a rerun replaces that date only."""
     snap = snapshot_date or params.load_date
     k = date_key_of(snap)
@@ -514,8 +519,8 @@ def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_
     m = staged_w.metrics
     refuse_if_violated("fact_inventory_snapshot", m)
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
-    wh.commit([Written("fact_inventory_snapshot", segment, staged_w.path if staged_w.rows else "", "segment",
-                       staged_w.rows, max_id)])
+    _publish(wh, [Written("fact_inventory_snapshot", segment, staged_w.path if staged_w.rows else "", "segment",
+                          staged_w.rows, max_id)], hold)
     return BatchResult("fact_inventory_snapshot", segment, staged_w.rows)
 
 
@@ -525,18 +530,20 @@ def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_
 def full_load(wh: Warehouse, source, params: LoadParams | None = None) -> dict[str, int]:
     """Calendar, ten dimensions, all sales (replace), purchases (truncate), today's stock.
 
-    Returns the row count of every warehouse table afterwards.
+    The three facts and the watermark are published in one commit, so if one of them
+    fails, none has changed. Returns the row count of every warehouse table afterwards.
     """
     params = params or LoadParams()
     wh.create()
     load_calendar(wh, params.calendar_start, params.calendar_end)
     load_dimensions(wh, source, params.load_date, params.extract_date)
-    done = _run_concurrently({
-        "sales": lambda: load_sales(wh, source, params, incremental=False, defer_mark=True),
-        "purchases": lambda: load_purchases(wh, source, params, truncate=True),
-        "inventory": lambda: load_inventory_snapshot(wh, source, params),
+    facts: list[Written] = []
+    _run_concurrently({
+        "sales": lambda: load_sales(wh, source, params, incremental=False, hold=facts),
+        "purchases": lambda: load_purchases(wh, source, params, truncate=True, hold=facts),
+        "inventory": lambda: load_inventory_snapshot(wh, source, params, hold=facts),
     })
-    advance_mark(wh, done["sales"])
+    wh.commit(facts)
     return table_counts(wh)
 
 

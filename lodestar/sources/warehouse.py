@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -98,6 +99,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._log: list[Commit] | None = [] if fresh else None
         self._lock = threading.RLock()
+        self._followers: list[Callable[[], None]] = []
 
     # ------------------------------------------------------------------ log
 
@@ -124,6 +126,16 @@ class Warehouse:
     def refresh(self) -> None:
         """Forget the cached log, e.g. after another process committed."""
         self._log = None
+        self._tell_followers()
+
+    def follow(self, publish: Callable[[], None]) -> None:
+        """Call ``publish`` now and after every change of the tables, e.g. to renew views."""
+        publish()
+        self._followers.append(publish)
+
+    def _tell_followers(self) -> None:
+        for publish in self._followers:
+            publish()
 
     def live(self, table: str) -> list[Commit]:
         """Commits whose folders make up ``table`` now, one per segment."""
@@ -155,6 +167,7 @@ class Warehouse:
             return
         with self._lock:
             self._commit(written)
+            self._tell_followers()
 
     def _commit(self, written: list[Written]) -> None:
         start = max((c.seq for c in self._load_log()), default=0)

@@ -18,9 +18,8 @@ nothing and exact repeats add nothing.  :func:`compact` folds the segments
 into one.  Progress is checkpointed by Spark; together with the idempotent
 segments, a stop and restart neither loses nor repeats lines.
 
-The order date of a line comes from its (static) order header, so every
-version of a line falls in the same month; that is what lets a micro-batch
-recompute only the months it touched, late lines for old months included.
+A micro-batch recomputes only the months of its lines and of their earlier
+versions, which may belong to other orders; late lines for old months included.
 """
 
 from __future__ import annotations
@@ -41,13 +40,16 @@ KPI_TABLE = "kpi_sales_revenue_stream"
 KPI_COLUMNS = ["year", "month", "total_revenue", "net_sales", "gross_margin", "gross_margin_pct"]
 
 
-def order_line_stream(spark: SparkSession, folder: str, pattern: str = "order_line*.parquet",
+def order_line_stream(spark: SparkSession, folder: str, pattern: str = "order_line.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales line files arriving in ``folder``, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["order_line"]).option("pathGlobFilter", pattern)
+    """Sales lines arriving in ``folder``, read as a stream with the declared schema.
+
+    ``pattern`` names what holds them: files, or folders of part files.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["order_line"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def resolve(rows: DataFrame) -> DataFrame:
@@ -72,15 +74,26 @@ class SalesStream:
 
     # -------------------------------------------------------------- micro-batch
 
+    def _compacted(self) -> int:
+        """The last micro-batch that :meth:`compact` has folded in, -1 if none."""
+        return max((c.max_id for c in self.wh.live(FACT_TABLE) if c.segment == "compacted"), default=-1)
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id <= self._compacted():
+            return  # a replay of what the sink already holds
         spark = batch.sparkSession
         src = FrameSource({"order_line": batch}, base=self.source)
         rows = S.sales_candidate(src, self.dims).withColumn("epoch", F.lit(epoch_id).cast("long"))
         w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment",
                           sort_within=["order_date_key"])
         written = spark.read.parquet(w.path)
+        touched = written.select("sales_order_line_id", "order_date_key")
+        if self.wh.exists(FACT_TABLE):
+            # A new version may belong to another order; the old one's month changes too.
+            earlier = self.wh.read(FACT_TABLE).select("sales_order_line_id", "order_date_key")
+            touched = touched.unionByName(earlier.join(touched, "sales_order_line_id", "left_semi"))
         months = [
-            r[0] for r in written.where(F.col("order_date_key").isNotNull())
+            r[0] for r in touched.where(F.col("order_date_key").isNotNull())
             .select(F.call_function("div", F.col("order_date_key"), F.lit(100)).alias("m")).distinct().collect()
         ]
         self.wh.commit([w])
@@ -92,7 +105,9 @@ class SalesStream:
     def _refresh_months(self, months: list[int]) -> DataFrame:
         """Recompute the revenue figures of ``months`` (``yyyymm``) and publish the KPI table."""
         in_months = F.call_function("div", F.col("order_date_key"), F.lit(100)).isin(months)
-        rows = resolve(self.wh.read(FACT_TABLE).where(in_months))
+        sink = self.wh.read(FACT_TABLE)
+        lines = sink.where(in_months).select("sales_order_line_id").distinct()
+        rows = resolve(sink.join(lines, "sales_order_line_id", "left_semi")).where(in_months)
         fresh = K.kpi_sales_revenue(rows, self.wh.read("dim_date"), days=self.days)
         keep = self.wh.read(KPI_TABLE) if self.wh.exists(KPI_TABLE) else None
         out = fresh
@@ -128,7 +143,9 @@ class SalesStream:
         latest = rows.withColumn("__m", F.max("line_modifieddate").over(w)).where(
             F.col("line_modifieddate") == F.col("__m"))
         first = latest.withColumn("__e", F.min("epoch").over(w)).where(F.col("epoch") == F.col("__e"))
-        self.wh.write_and_commit(FACT_TABLE, first.drop("__m", "__e"), segment="compacted", mode="replace")
+        done = [int(c.segment.removeprefix("epoch-")) for c in self.wh.live(FACT_TABLE) if c.segment.startswith("epoch-")]
+        self.wh.write_and_commit(FACT_TABLE, first.drop("__m", "__e"), segment="compacted", mode="replace",
+                                 max_id=max([self._compacted(), *done]))
 
     # -------------------------------------------------------------- running
 

@@ -3,8 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fixtures import golden_sales
 from lodestar.operators.checks import IntegrityError
 from lodestar.plans import jobs as J
+from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import reports as R
 from lodestar.sources import FrameSource, ParquetSource, Warehouse, new_scratch_folder
@@ -211,3 +213,48 @@ def test_type1_rename_keeps_key_and_absent_keys_stay(spark, src):
     assert after[first].name == "Renamed" and after[first].territory_key == before[first].territory_key
     assert after[dropped] == before[dropped]
     assert all(after[k].territory_key == before[k].territory_key for k in before)
+
+
+def _golden(spark, calendar_end=dt.date(2012, 12, 31)):
+    wh, src = Warehouse(spark, new_scratch_folder(spark, "golden"), fresh=True), golden_sales(spark)
+    return wh, src, L.LoadParams(load_date=dt.date(2012, 1, 1), calendar_start=dt.date(2011, 1, 1), calendar_end=calendar_end)
+
+
+def _with_lines(src, *changed):
+    """The source with some lines only; each of ``changed`` is a line id and the order it is given."""
+    lines = src.table("order_line")
+    rows = [lines.where(F.col("salesorderdetailid") == 1).withColumns(
+        {"salesorderdetailid": F.lit(i).cast("long"), "salesorderid": F.lit(o).cast("long")}) for i, o in changed]
+    for more in rows:
+        lines = lines.unionByName(more)
+    return FrameSource({"order_line": lines}, base=src)
+
+
+def test_lines_after_an_increment_of_orphans_are_loaded(spark):
+    wh, src, params = _golden(spark)
+    L.full_load(wh, src, params)
+    before = wh.read("fact_sales").count()
+    orphan = _with_lines(src, (100, 999))
+    assert L.load_sales(wh, orphan, params, incremental=True).mark is None
+    L.load_sales(wh, _with_lines(src, (100, 999), (101, 1)), params, incremental=True)
+    assert wh.read("fact_sales").count() == before + 1 and L.read_mark(wh) == "101"
+
+
+def test_full_load_that_fails_at_the_snapshot_publishes_no_fact(spark):
+    wh, src, params = _golden(spark, calendar_end=dt.date(2011, 12, 31))
+    with pytest.raises(IntegrityError):
+        L.full_load(wh, src, params)
+    assert wh.read("fact_sales").count() == 0 and L.read_mark(wh) is None
+    L.daily_incremental(wh, src, params)
+    rows = wh.read("fact_sales")
+    assert rows.count() == rows.select("fact_sales_id").distinct().count() > 0
+
+
+def test_views_follow_later_loads(spark):
+    wh, src, params = _golden(spark)
+    L.full_load(wh, src, params)
+    K.register_views(spark, wh)
+    units = "SELECT sum(units_sold) FROM v_kpi_units_sold"
+    before = spark.sql(units).first()[0]
+    L.load_sales(wh, _with_lines(src, (101, 1)), params, incremental=True)
+    assert spark.sql(units).first()[0] == before + 1

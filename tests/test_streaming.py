@@ -5,7 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from compare import compare_with_sql, duck_for
+from fixtures import golden_sales
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import sales as S
@@ -47,14 +50,14 @@ def test_stream_in_any_order_with_repeats_old_versions_and_restart(spark, data_d
     stream = SalesStream(wh, src)
     for i, t in enumerate(arrivals[:3]):
         pq.write_table(t, f"{inbox}/order_line_{i:02d}.parquet")
-    stream.start(order_line_stream(spark, inbox, max_files_per_trigger=1), checkpoint).awaitTermination()
+    stream.start(order_line_stream(spark, inbox, "order_line_*.parquet", max_files_per_trigger=1), checkpoint).awaitTermination()
     first = stream.fact_rows().count()
     for i, t in enumerate(arrivals[3:], start=3):
         pq.write_table(t, f"{inbox}/order_line_{i:02d}.parquet")
     updates = []
     restarted = SalesStream(Warehouse(spark, wh.root), src,
                             on_update=lambda epoch, months: updates.append((epoch, months.count())))
-    restarted.start(order_line_stream(spark, inbox, max_files_per_trigger=1), checkpoint).awaitTermination()
+    restarted.start(order_line_stream(spark, inbox, "order_line_*.parquet", max_files_per_trigger=1), checkpoint).awaitTermination()
 
     con = duck_for(folder)
     assert 0 < first
@@ -63,3 +66,27 @@ def test_stream_in_any_order_with_repeats_old_versions_and_restart(spark, data_d
     assert compare_with_sql(restarted.kpi_rows(), con, K.KPI_SALES_REVENUE_SQL) == []
     restarted.compact()
     assert compare_with_sql(restarted.fact_rows(), con, S.FACT_SALES_SQL) == []
+    # A micro-batch that is replayed after the sink was compacted adds nothing.
+    restarted.process(src.table("order_line").limit(500), 2)
+    assert compare_with_sql(restarted.fact_rows(), con, S.FACT_SALES_SQL) == []
+
+
+def test_stream_reads_a_file_and_a_folder_and_moves_a_line_to_another_order(spark):
+    src = golden_sales(spark)
+    root = new_scratch_folder(spark, "stream-folder")
+    lines = src.table("order_line")
+    lines.repartition(3).write.parquet(f"{root}/order_line.parquet")
+    # Made up for the test: a later version of line 1 that belongs to the order of June.
+    moved = lines.where("salesorderdetailid = 1").withColumns(
+        {"salesorderid": F.lit(3).cast("long"), "modifieddate": F.lit(dt.datetime(2012, 1, 1)).cast("timestamp_ntz")})
+    moved.coalesce(1).write.parquet(f"{root}/order_line_other.parquet")
+    wh = Warehouse(spark, new_scratch_folder(spark, "stream-wh"), fresh=True)
+    wh.create()
+    L.load_calendar(wh, dt.date(2011, 1, 1), dt.date(2012, 12, 31))
+    L.load_dimensions(wh, src, dt.date(2012, 1, 1))
+    stream, checkpoint = SalesStream(wh, src), new_scratch_folder(spark, "stream-checkpoint")
+    stream.start(order_line_stream(spark, root), checkpoint).awaitTermination()
+    before = {r["month"]: r["net_sales"] for r in stream.kpi_rows().collect()}
+    stream.process(moved, 1)
+    after = {r["month"]: r["net_sales"] for r in stream.kpi_rows().collect()}
+    assert len(before) == 2 and before[5] - after[5] == 100 and after[6] - before[6] == 100
