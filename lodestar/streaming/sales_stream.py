@@ -40,11 +40,12 @@ KPI_TABLE = "kpi_sales_revenue_stream"
 KPI_COLUMNS = ["year", "month", "total_revenue", "net_sales", "gross_margin", "gross_margin_pct"]
 
 
-def order_line_stream(spark: SparkSession, folder: str, pattern: str = "order_line.parquet",
+def order_line_stream(spark: SparkSession, folder: str, pattern: str = "order_line.parque[t]",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Sales lines arriving in ``folder``, read as a stream with the declared schema.
 
-    ``pattern`` names what holds them: files, or folders of part files.
+    ``pattern`` names what holds them: files, or folders of part files. It has to be a
+    glob, since a stream takes a plain path for a folder.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS["order_line"])
     if max_files_per_trigger:
