@@ -106,67 +106,65 @@ def revenue_by_customer_type_month(wh) -> DataFrame:
     )
 
 
+def _labelled(wh, totals: DataFrame, key: str, table: str, columns: list[str], rename: dict | None = None) -> DataFrame:
+    """Name the groups of a small result; text inside the aggregate would make Spark sort the whole fact."""
+    return lookup(totals, wh.read(table), key, key, columns, rename=rename, dim_rows=wh.row_count(table))
+
+
 def sales_by_promotion_month(wh) -> DataFrame:
     """Revenue, units and fact rows per promotion; lines without an offer form the NULL group."""
-    fact = lookup(wh.read("fact_sales"), wh.read("dim_promotion"), "promotion_key", "promotion_key",
-                  ["promotion_nk", "description"], dim_rows=wh.row_count("dim_promotion"))
-    agg = fact.select(*year_month(), "*").groupBy("year", "month", "promotion_nk").agg(
-        F.first("description", ignorenulls=True).alias("description"),
+    agg = wh.read("fact_sales").select(*year_month(), "*").groupBy("year", "month", "promotion_key").agg(
         _money("total_due_line").alias("revenue"),
         F.sum("order_qty").cast(T.LongType()).alias("units"),
         F.count(F.lit(1)).cast(T.LongType()).alias("fact_rows"),
     )
+    agg = _labelled(wh, agg, "promotion_key", "dim_promotion", ["promotion_nk", "description"])
     return agg.select("year", "month", "promotion_nk", "description", "revenue", "units", "fact_rows")
 
 
 def revenue_by_employee_month(wh) -> DataFrame:
-    fact = lookup(wh.read("fact_sales"), wh.read("dim_employee"), "employee_key", "employee_key",
-                  ["employee_nk", "employee_name"], dim_rows=wh.row_count("dim_employee"))
-    agg = fact.select(*year_month(), "*").groupBy("year", "month", "employee_nk").agg(
-        F.first("employee_name", ignorenulls=True).alias("employee_name"),
+    """Revenue and distinct orders per salesperson; orders without one form the NULL group."""
+    agg = wh.read("fact_sales").select(*year_month(), "*").groupBy("year", "month", "employee_key").agg(
         _money("total_due_line").alias("revenue"),
         F.count_distinct("sales_order_number").cast(T.LongType()).alias("orders"),
     )
+    agg = _labelled(wh, agg, "employee_key", "dim_employee", ["employee_nk", "employee_name"])
     return agg.select("year", "month", "employee_nk", "employee_name", "revenue", "orders")
 
 
 def delivery_by_ship_method_month(wh) -> DataFrame:
-    fact = lookup(wh.read("fact_sales"), wh.read("dim_shipmethod"), "ship_method_key", "ship_method_key",
-                  ["ship_method_nk", "name"], rename={"name": "ship_method_name"},
-                  dim_rows=wh.row_count("dim_shipmethod"))
-    agg = fact.select(*year_month(), "*").groupBy("year", "month", "ship_method_nk").agg(
-        F.first("ship_method_name", ignorenulls=True).alias("ship_method_name"),
+    """Average shipping days and share delivered on time per ship method."""
+    agg = wh.read("fact_sales").select(*year_month(), "*").groupBy("year", "month", "ship_method_key").agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("fact_rows"),
         F.avg("shipping_days").cast(T.DoubleType()).alias("avg_shipping_days"),
         (F.count_if(F.col("on_time_delivery")) / F.count(F.lit(1))).cast(T.DoubleType()).alias("on_time_rate"),
     )
+    agg = _labelled(wh, agg, "ship_method_key", "dim_shipmethod", ["ship_method_nk", "name"], {"name": "ship_method_name"})
     return agg.select("year", "month", "ship_method_nk", "ship_method_name", "fact_rows",
                       "avg_shipping_days", "on_time_rate")
 
 
 def purchases_by_vendor_month(wh) -> DataFrame:
-    fact = lookup(wh.read("fact_purchases"), wh.read("dim_vendor"), "vendor_key", "vendor_key",
-                  ["vendor_nk", "vendor_name"], dim_rows=wh.row_count("dim_vendor"))
-    agg = fact.select(*year_month(), "*").groupBy("year", "month", "vendor_nk").agg(
-        F.first("vendor_name", ignorenulls=True).alias("vendor_name"),
+    """Amount and units purchased per vendor."""
+    agg = wh.read("fact_purchases").select(*year_month(), "*").groupBy("year", "month", "vendor_key").agg(
         _money("line_total").alias("total_purchases"),
         F.sum("order_qty").cast(T.LongType()).alias("units"),
     )
+    agg = _labelled(wh, agg, "vendor_key", "dim_vendor", ["vendor_nk", "vendor_name"])
     return agg.select("year", "month", "vendor_nk", "vendor_name", "total_purchases", "units")
 
 
 def inventory_on_hand_by_location(wh, snapshot_date_key: int) -> DataFrame:
+    """Stock, distinct products and stock rows per location on one snapshot date."""
     rows = wh.read("fact_inventory_snapshot").where(F.col("snapshot_date_key") == snapshot_date_key)
-    rows = lookup(rows, wh.read("dim_location"), "location_key", "location_key",
-                  ["location_nk", "location_name"], dim_rows=wh.row_count("dim_location"))
     rows = lookup(rows, wh.read("dim_product"), "product_key", "product_key", ["product_nk"],
                   dim_rows=wh.row_count("dim_product"))
-    agg = rows.groupBy("location_nk").agg(
-        F.first("location_name", ignorenulls=True).alias("location_name"),
+    agg = rows.groupBy("location_key").agg(
         F.sum("quantity_on_hand").cast(T.LongType()).alias("quantity"),
         F.count_distinct("product_nk").cast(T.LongType()).alias("products"),
         F.count(F.lit(1)).cast(T.LongType()).alias("stock_rows"),
     )
+    agg = _labelled(wh, agg, "location_key", "dim_location", ["location_nk", "location_name"])
     return agg.select("location_nk", "location_name", "quantity", "products", "stock_rows")
 
 
@@ -187,14 +185,12 @@ def inventory_value_by_category(wh, snapshot_date_key: int) -> DataFrame:
 
 def revenue_by_store_month(wh) -> DataFrame:
     """Monthly revenue, orders and units per store customer; other customers form the NULL group."""
-    fact = lookup(wh.read("fact_sales"), wh.read("dim_store"), "store_key", "store_key",
-                  ["store_nk", "store_name"], dim_rows=wh.row_count("dim_store"))
-    agg = fact.select(*year_month(), "*").groupBy("year", "month", "store_nk").agg(
-        F.first("store_name", ignorenulls=True).alias("store_name"),
+    agg = wh.read("fact_sales").select(*year_month(), "*").groupBy("year", "month", "store_key").agg(
         _money("total_due_line").alias("revenue"),
         F.count_distinct("sales_order_number").cast(T.LongType()).alias("orders"),
         F.sum("order_qty").cast(T.LongType()).alias("units"),
     )
+    agg = _labelled(wh, agg, "store_key", "dim_store", ["store_nk", "store_name"])
     return agg.select("year", "month", "store_nk", "store_name", "revenue", "orders", "units")
 
 

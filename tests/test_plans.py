@@ -5,6 +5,7 @@ import pytest
 from lodestar.plans import jobs as J
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
+from lodestar.plans import reports as R
 from lodestar.plans import sales as S
 from lodestar.sources import ParquetSource
 
@@ -47,3 +48,12 @@ def test_fact_scans_prune_columns(loaded):
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
             if "FileScan parquet" in line and "order_qty" in line][0]
     assert "line_subtotal" not in scan and "customer_key" not in scan
+
+
+def test_reports_aggregate_without_sorting_the_fact(loaded):
+    plans = [_plan(report(loaded)) for report in (
+        R.sales_by_promotion_month, R.revenue_by_employee_month, R.delivery_by_ship_method_month,
+        R.purchases_by_vendor_month, R.revenue_by_store_month)]
+    plans.append(_plan(R.inventory_on_hand_by_location(loaded, 20250701)))
+    for plan in plans:
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
