@@ -25,7 +25,7 @@ from lodestar.plans import sales as S
 from lodestar.schemas import (
     PRIMARY_KEYS, TYPE1_NATURAL_KEYS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, required_columns,
 )
-from lodestar.sources import ParquetSource, Warehouse, new_scratch_folder
+from lodestar.sources import FrameSource, ParquetSource, Warehouse, new_scratch_folder
 
 AS_OF_DATE = _dt.date(2025, 4, 15)
 RERUN_DATES = (_dt.date(2025, 7, 1), _dt.date(2025, 7, 2))
@@ -34,6 +34,13 @@ REFERENCE_CALENDAR = (_dt.date(2000, 1, 1), _dt.date(2015, 12, 31))
 _loaded: dict[tuple, str] = {}
 
 
+def _session_key(spark: SparkSession, source_dir: str, *more) -> tuple:
+    """Names a session and the state of its source files, so that changed files are loaded anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    state = files.agg(F.expr("bit_xor(xxhash64(path, modificationTime, length))")).first()[0]
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), state, *more)
+
+
 def source(spark: SparkSession, source_dir: str) -> ParquetSource:
     return ParquetSource(spark, source_dir)
 
@@ -46,7 +53,7 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, grain: str = "default") -> Warehouse:
     """A warehouse after :func:`full_load` on default parameters (shared per session)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), grain)
+    key = _session_key(spark, source_dir, grain)
     if key not in _loaded:
         wh = fresh_warehouse(spark, "full" if grain == "default" else "line-grain")
         src = source(spark, source_dir)
@@ -244,9 +251,16 @@ def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First daily run after the initial dimension load: re-merge dimensions, append sales."""
+    """Daily run on a loaded warehouse: re-merge dimensions, append sales above the mark.
+
+    The day before loaded the lines of the first nine tenths of the id range.
+    """
     src = source(spark, source_dir)
     wh = _dims_only(spark, src, "daily", load_date=RERUN_DATES[0])
+    lines = src.table("order_line")
+    known = (lines.agg(F.max("salesorderdetailid")).first()[0] or 0) * 9 // 10
+    before = FrameSource({"order_line": lines.where(F.col("salesorderdetailid") <= known)}, base=src)
+    L.load_sales(wh, before, L.LoadParams(load_date=RERUN_DATES[0]), incremental=False)
     result = L.daily_incremental(wh, src, L.LoadParams(load_date=RERUN_DATES[1]))
     return R.fact_sales_rows(wh, segment=result.segment)
 
@@ -281,7 +295,7 @@ def sales_stream(spark: SparkSession, source_dir: str):
     """Run the sales stream over the line files in ``source_dir`` until caught up (shared per session)."""
     from lodestar.streaming.sales_stream import SalesStream, order_line_stream
 
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = _session_key(spark, source_dir)
     if key not in _streams:
         src = source(spark, source_dir)
         stream = SalesStream(_dims_only(spark, src, "stream"), src)
@@ -493,6 +507,10 @@ def _ordered(report: DataFrame, columns: list[str]) -> DataFrame:
 
 # DuckDB SQL stating the result of queries whose output SQL can express,
 # over the source tables registered as views under their own names.
+# Sales facts of the last tenth of the line ids.
+DAILY_INCREMENTAL_SQL = f"""WITH facts AS MATERIALIZED ({S.FACT_SALES_SQL})
+SELECT * FROM facts WHERE sales_order_line_id > (SELECT max(salesorderdetailid) * 9 // 10 FROM order_line)"""
+
 ORACLE_SQL: dict[str, str] = {
     "sales_line_measures": S.SALES_LINE_MEASURES_SQL,
     "sales_line_quarantine": S.SALES_LINE_QUARANTINE_SQL,
@@ -501,7 +519,7 @@ ORACLE_SQL: dict[str, str] = {
     "fact_sales_line_grain": S.FACT_SALES_LINE_GRAIN_SQL,
     "fact_sales_incremental": S.FACT_SALES_SQL,
     "fact_sales_restart": S.FACT_SALES_SQL,
-    "daily_incremental": S.FACT_SALES_SQL,
+    "daily_incremental": DAILY_INCREMENTAL_SQL,
     "fact_purchases": L.FACT_PURCHASES_SQL,
     "fact_purchases_line_grain": L.FACT_PURCHASES_LINE_GRAIN_SQL,
     "fact_purchases_append": L.FACT_PURCHASES_APPEND_SQL,

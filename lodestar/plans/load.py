@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions import date_key, date_key_of, id_or_null, money_times_qty
-from lodestar.operators.checks import IntegrityError, refuse_violations
+from lodestar.operators.checks import IntegrityError, duplicate_report, null_report, refuse_violations
 from lodestar.operators.keys import bounded_broadcast, lookup
 from lodestar.plans import dimensions as D
 from lodestar.plans import sales as S
-from lodestar.schemas import MONEY, WAREHOUSE_SCHEMAS, required_columns
+from lodestar.schemas import MONEY, PRIMARY_KEYS, TYPE1_NATURAL_KEYS, WAREHOUSE_SCHEMAS, required_columns
 from lodestar.sources.warehouse import Warehouse, Written
 
 DEFAULT_LOAD_DATE = _dt.date(2025, 7, 1)
@@ -94,12 +94,26 @@ def parse_mark(mark: str | None) -> int | None:
 # --------------------------------------------------------------------------- calendar & dims
 
 
+def checked(wh: Warehouse, w: Written) -> Written:
+    """Refuse a dimension that was written with NULLs in required columns or with repeated keys.
+
+    Nothing is published yet at that point, so readers keep the previous version.
+    """
+    table = w.table_name
+    rows = wh.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(w.path)
+    report = null_report(rows, table, required_columns(table))
+    for key in {PRIMARY_KEYS.get(table), TYPE1_NATURAL_KEYS.get(table)} - {None}:
+        report = report.union(duplicate_report(rows, table, key))
+    refuse_violations(report.collect(), f"{table} write", 2)
+    return w
+
+
 def load_calendar(wh: Warehouse, start: _dt.date, end: _dt.date) -> Written:
     """Insert the days of ``[start, end]`` that the calendar lacks."""
     days = D.calendar(wh.spark, start, end)
     existing = wh.read("dim_date")
     out = D.extend_calendar(existing, days) if wh.row_count("dim_date") else days
-    w = wh.write("dim_date", out.coalesce(1))
+    w = checked(wh, wh.write("dim_date", out.coalesce(1)))
     wh.commit([w])
     return w
 
@@ -129,8 +143,8 @@ def _counted(w: Written) -> tuple[Written, int]:
 def merge_product_dimension(wh: Warehouse, incoming: DataFrame, rows_hint: int | None = None) -> Written:
     existing = wh.read("dim_product")
     out, last = D.merge_product(existing, incoming, wh.max_id("dim_product"), rows_hint=rows_hint)
-    return wh.write("dim_product", out, max_id=last, max_id_col="product_key", sort_within=["product_nk"],
-                    observe=current_rows_metric())
+    return checked(wh, wh.write("dim_product", out, max_id=last, max_id_col="product_key", sort_within=["product_nk"],
+                                observe=current_rows_metric()))
 
 
 def _bound(source, name: str) -> int | None:
@@ -162,8 +176,8 @@ def _customer_task(wh: Warehouse, source, load_date: _dt.date, last_only: bool):
         if last_only:
             rows = D.last_customer_rows(rows)
         out, last = D.merge_customer(wh.read("dim_customer"), rows, load_date, wh.max_id("dim_customer"))
-        return _counted(wh.write("dim_customer", out, max_id=last, max_id_col="customer_key",
-                                 sort_within=["customer_nk"], observe=current_rows_metric()))
+        return _counted(checked(wh, wh.write("dim_customer", out, max_id=last, max_id_col="customer_key",
+                                             sort_within=["customer_nk"], observe=current_rows_metric())))
 
     return run
 
@@ -173,7 +187,7 @@ def _type1_task(wh: Warehouse, source, name: str):
         out, last = D.merge_type1(name, wh.read(name), D.type1_rows(name, source), wh.max_id(name),
                                   rows_hint=_bound(source, D.TYPE1_SOURCE[name]))
         spec = D.TYPE1[name]
-        return _counted(wh.write(name, out, max_id=last, max_id_col=spec.key, sort_within=[spec.nk]))
+        return _counted(checked(wh, wh.write(name, out, max_id=last, max_id_col=spec.key, sort_within=[spec.nk])))
 
     return run
 

@@ -239,13 +239,20 @@ def sales_candidate(
     upto: int | None = None,
     grain: str = "offer",
     offers: DataFrame | None = None,
+    few_lines: bool = False,
 ) -> DataFrame:
     """Every current line with id in ``(above, upto]``: fact columns or a ``reason``.
 
     Rows with a NULL ``reason`` are fact rows (with both natural and surrogate
     keys); other rows are quarantined lines, one per line, without offers.
+    For an increment (``above`` is given) or a batch of ``few_lines``, only the headers of
+    those lines' orders are resolved, so the cost follows the new lines, not all history.
     """
-    context = order_context(source.table("order_header"), source.table("sales_customer"),
+    headers = source.table("order_header")
+    if few_lines or above is not None:
+        new = source.table("order_line").where(F.col("salesorderdetailid") > F.lit(above)) if above is not None else source.table("order_line")
+        headers = headers.join(new.select("salesorderid"), "salesorderid", "left_semi")
+    context = order_context(headers, source.table("sales_customer"),
                             _bound(source, "sales_customer"))
     context = _resolve_context(context, dims)
     lines = with_reason(current_lines(source.table("order_line"), above, upto), context)

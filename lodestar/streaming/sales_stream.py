@@ -84,7 +84,7 @@ class SalesStream:
             return  # a replay of what the sink already holds
         spark = batch.sparkSession
         src = FrameSource({"order_line": batch}, base=self.source)
-        rows = S.sales_candidate(src, self.dims).withColumn("epoch", F.lit(epoch_id).cast("long"))
+        rows = S.sales_candidate(src, self.dims, few_lines=True).withColumn("epoch", F.lit(epoch_id).cast("long"))
         w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment",
                           sort_within=["order_date_key"])
         written = spark.read.parquet(w.path)

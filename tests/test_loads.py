@@ -250,6 +250,27 @@ def test_full_load_that_fails_at_the_snapshot_publishes_no_fact(spark):
     assert rows.count() == rows.select("fact_sales_id").distinct().count() > 0
 
 
+def test_dimension_with_a_repeated_key_or_a_missing_value_is_refused(spark):
+    wh = Warehouse(spark, new_scratch_folder(spark, "checked"), fresh=True)
+    wh.create()
+    L.load_calendar(wh, dt.date(2021, 1, 1), dt.date(2021, 1, 3))
+    days = wh.read("dim_date")
+    for bad in (days.unionByName(days.limit(1)), days.withColumn("full_date", F.lit(None).cast("date"))):
+        with pytest.raises(IntegrityError):
+            L.checked(wh, wh.write("dim_date", bad))
+    assert wh.read("dim_date").count() == 3
+
+
+def test_daily_run_keeps_the_keys_of_older_facts(spark):
+    wh, src, params = _golden(spark)
+    L.full_load(wh, src, params)
+    before = {r.fact_sales_id: r for r in wh.read("fact_sales").collect()}
+    L.daily_incremental(wh, _with_lines(src, (101, 1)), params)
+    after = {r.fact_sales_id: r for r in wh.read("fact_sales").collect()}
+    assert {i: after[i] for i in before} == before
+    assert {r.sales_order_line_id for i, r in after.items() if i not in before} == {101}
+
+
 def test_views_follow_later_loads(spark):
     wh, src, params = _golden(spark)
     L.full_load(wh, src, params)
