@@ -10,8 +10,11 @@ from lodestar.llm.storage import documents, store
 WEIGHTS = (5, 2, 1)
 #: No text is taken more often than this.
 MAX_REPEATS = 3
-#: The schedule has up to 2 ** SLOT_BITS slots, each a block of equally many words.
-SLOT_BITS = 18
+#: A block has at most this share of all words, and of the size and the target of its source.
+BLOCK_OF_ALL = 1 / (1 << 18)
+BLOCK_OF_SOURCE = 1 / (1 << 9)
+#: Binary digits of a slot's number.
+SLOT_BITS = 62
 #: Rows that one task puts in order.
 BUCKET_ROWS = 20_000
 
@@ -26,8 +29,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
     Sources in code point order, null last, get ``weights`` in turn and share all
     words by weight. None gets more than ``MAX_REPEATS`` times its size; what it
-    cannot use is shared out again. Adds ``source_no``, ``target`` and ``taken_before``,
-    the sum of earlier targets. One row per source is all that is sorted here.
+    cannot use is shared out again. One row per source is all that is sorted here.
+
+    Adds ``source_no``, ``target`` and how the source delivers it: words a ``block``,
+    number of ``blocks`` in the source, ``turns`` in which it delivers one, and
+    ``turns_before``, the sum over earlier sources. A block is small beside its own
+    source, so a source meets its target however large the others are.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), F.pmod(F.col("source_no"), F.lit(len(weights))) + 1)
@@ -42,25 +49,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     rows = rows.withColumn("level", left / F.sum("w").over(fill.rowsBetween(0, Window.unboundedFollowing)))
     level = F.first(F.when(F.col("cap") / F.col("w") > F.col("level"), F.col("level")), ignorenulls=True).over(everyone)
     rows = rows.withColumn("target", F.least("cap", F.coalesce(level * F.col("w"), F.col("cap"))))
+    share = F.least(F.sum("source_size").over(everyone) * BLOCK_OF_ALL, F.least("source_size", "target") * BLOCK_OF_SOURCE)
+    rows = rows.withColumn("block", F.greatest(F.ceil(share), F.lit(1)))
+    rows = rows.withColumn("blocks", F.ceil(F.col("source_size") / F.col("block")))
+    # The last block is shorter, so whole passes are counted apart from the rest.
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    rest = F.round((F.col("target") - passes * F.col("source_size")) / F.col("block")).cast("long")
+    rows = rows.withColumn("turns", passes * F.col("blocks") + rest)
     earlier = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("taken_before", F.coalesce(F.sum("target").over(earlier), F.lit(0.0)))
-    return rows.select("source", "source_no", "source_size", "target", "taken_before")
+    rows = rows.withColumn("turns_before", F.coalesce(F.sum("turns").over(earlier), F.lit(0)))
+    return rows.select("source", "source_no", "source_size", "target", "block", "blocks", "turns", "turns_before")
 
 
-def schedule(targets: DataFrame, block: int) -> DataFrame:
+def schedule(targets: DataFrame) -> DataFrame:
     """The order in which sources deliver their blocks: ``slot, source_no, block_no``.
 
-    The targets, laid end to end, are cut into cells of ``block`` words. Cell c is
-    served in slot reverse-bits(c), a van der Corput sequence, so every stretch of
-    the schedule is close to the target mix. A source serves its blocks in turn and
-    starts over when they are used up.
+    The turns of all sources are numbered in one row. Turn c is served in slot
+    reverse-bits(c), a van der Corput sequence, so every stretch of the schedule is
+    close to the target mix. A source serves its blocks in turn and starts over when
+    they are used up. Slots are in order but not dense.
     """
-    start, stop = (F.round(x / block).cast("long") for x in (F.col("taken_before"), F.col("taken_before") + F.col("target")))
-    cells = targets.withColumn("blocks", F.ceil(F.col("source_size") / block)).where(start < stop)
-    cells = cells.select("source_no", "blocks", F.explode(F.sequence(start, stop - 1)).alias("cell"))
-    slot = F.conv(F.reverse(F.lpad(F.bin("cell"), SLOT_BITS + 1, "0")), 2, 10).cast("long")
+    numbers = F.sequence(F.col("turns_before"), F.col("turns_before") + F.col("turns") - 1)
+    cells = targets.where("turns > 0").select("source_no", "blocks", F.explode(numbers).alias("cell"))
+    slot = F.conv(F.reverse(F.lpad(F.bin("cell"), SLOT_BITS, "0")), 2, 10).cast("long")
     turn = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    slots = cells.withColumn("slot", slot).withColumn("turn", turn).where(F.col("turn") < MAX_REPEATS * F.col("blocks"))
+    slots = cells.withColumn("slot", slot).withColumn("turn", turn)
     return slots.select("slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block_no"))
 
 
@@ -79,9 +92,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) ->
     sized = store(docs.select(*names, word_count(F.col("text")).alias("size"), key.alias("_key")), "sizes")
     totals = sized.groupBy("_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = store(source_targets(totals.select("source", "source_size"), weights).withColumn("_key", key), "targets")
-    rows, words = totals.agg(F.sum("rows"), F.sum("source_size")).first()
-    block = max(1, -(-(words or 0) // (1 << SLOT_BITS)))
-    buckets = max(1, (rows or 0) // BUCKET_ROWS)
+    buckets = max(1, (totals.agg(F.sum("rows")).first()[0] or 0) // BUCKET_ROWS)
 
     shuffled = sized.withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id"))
     shuffled = shuffled.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
@@ -94,11 +105,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) ->
     )
     placed = placed.join(offsets, ["_key", "_bucket"]).withColumn("_end", F.col("_end") + F.col("_offset"))
     placed = placed.withColumn("_start", F.col("_end") - F.col("size")).drop("_hash", "_offset")
-    placed = placed.join(targets.drop("source", "taken_before"), "_key")
-
-    taken = schedule(targets, block).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
-    first, last = F.floor(F.col("_start") / block), F.floor((F.col("_end") - 1) / block)
-    pieces = placed.where("size > 0").select("source_no", "_bucket", "_row", "_start", "_end", F.explode(F.sequence(first, last)).alias("block_no"))
+    placed = placed.join(targets.drop("source", "blocks", "turns_before"), "_key")
+
+    taken = schedule(targets).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
+    block = F.col("block")
+    # Blocks are served from the first on, so none after the number of turns is taken.
+    first, last = F.floor(F.col("_start") / block), F.least(F.floor((F.col("_end") - 1) / block), F.col("turns") - 1)
+    pieces = placed.where("size > 0").where(first < F.col("turns"))
+    pieces = pieces.select("source_no", "_bucket", "_row", "_start", "_end", "block", F.explode(F.sequence(first, last)).alias("block_no"))
     part = F.least("_end", (F.col("block_no") + 1) * block) - F.greatest("_start", F.col("block_no") * block)
     pieces = pieces.join(taken, ["source_no", "block_no"]).withColumn("part", part * F.col("times"))
     per_row = pieces.groupBy("source_no", "_bucket", "_row").agg(F.sum("part").alias("taken"))

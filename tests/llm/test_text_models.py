@@ -71,6 +71,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_beside_a_large_one(spark):
+    large = spark.range(270).select(F.col("id").alias("doc_id"), F.lit("large").alias("source"), F.repeat(F.lit("w "), F.lit(100_000)).alias("text"))
+    small = [(1000 + size * 10 + i, f"small{size}", "w " * size) for size in (5, 30, 200) for i in range(10)]
+    docs = large.unionByName(spark.createDataFrame(small, "doc_id long, source string, text string"))
+    mixed = mixing.mix(docs).groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(mixed) == 4
+    for row in mixed:
+        assert row["taken"] == pytest.approx(row["target"], rel=0.01)
+        assert row["source"] == "large" or row["target"] == 3 * row["source_size"]
+
+
 def test_fingerprints_and_similar_documents(spark):
     rng = random.Random(2)
     words = "the of and le der el house river stone light garden window mountain paper silver cloud".split()
