@@ -12,6 +12,14 @@ from lodestar.llm.components import connected_components
 from lodestar.llm.storage import store
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Comments and scripts, which are passed over, or a whole tag that can name an address.
+_TAGS = (
+    r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"""
+    r"""|(<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>)"""
+)
+_ATTRIBUTE = r"""(?s)([^\s"'<>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+#: Seconds, then an address with or without ``url=`` and quotes.
+_REFRESH = r"""(?is)^[\d.\s]*[;,\s]*(?:url\s*=\s*)?(?:(["'])(.*?)(?:\1.*|\z)|(.*))$"""
 
 
 @dataclass(frozen=True)
@@ -46,15 +54,56 @@ def _rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     )
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """Value of an attribute of an HTML tag without its quotes; null if the tag does not have it."""
+    names, values = (F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2))
+    place = F.array_position(F.transform(names, F.lower), F.lit(name)).cast("int")
+    value = F.regexp_replace(F.get(values, place - 1), r"""(?s)^(["'])(.*)\1$""", "$2")
+    return F.trim(F.replace(value, F.lit("&amp;"), F.lit("&")), F.lit(" \t\r\n\f"))
+
+
+def resolve(address: Column, base: Column) -> Column:
+    """The absolute URL that ``address`` means on a page at ``base``; null if it has no host, as ``mailto:``."""
+    scheme, host, path = (F.regexp_extract(base, r"(?s)^([^:/?#]+:)(//[^/?#]*)([^?#]*)", i) for i in (1, 2, 3))
+    own = F.regexp_extract(address, r"(?s)^[^?#]*", 0)
+    rest = F.substr(address, F.length(own) + 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1))
+    full = F.when(own == "", path).when(F.startswith(own, F.lit("/")), own).otherwise(F.concat(folder, own))
+    # "." stays in its folder and ".." leaves it; at the end of a path they name the folder itself.
+    parts = F.split(F.regexp_replace(full, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    clean = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(F.regexp_like(address, F.lit("(?i)^[a-z][a-z0-9+.-]*://")), address)
+        .when(F.regexp_like(address, F.lit("(?i)^[a-z][a-z0-9+.-]*:")) | (host == ""), None)
+        .when(F.startswith(address, F.lit("//")), F.concat(scheme, address))
+        .otherwise(F.concat(scheme, host, clean, rest))
+    )
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """Links ``(source, target)`` from pages to the address that their HTML names as theirs.
 
-    That is a canonical link or an immediate refresh with an absolute URL.
+    That is a canonical link or a refresh. Attributes may stand in any order, and
+    relative addresses start from the page's ``base`` or else its URL. Tags inside
+    comments and scripts do not count.
     """
-    canonical = F.regexp_extract("html", r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']([^"'>]*)""", 1)
-    refresh = F.regexp_extract("html", r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=([^"'>]*)""", 1)
-    links = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    return links.where("contains(target, '://')")
+    tags = F.regexp_extract_all("html", F.lit(_TAGS), F.lit(1))
+
+    def telling(tags: Column) -> Column:
+        base = F.get(F.filter(tags, lambda tag: F.regexp_like(tag, F.lit("(?i)^<base"))), F.lit(0))
+        named = F.filter(tags, lambda tag: F.regexp_like(tag, F.lit("(?is)^<(link.*canonical|meta.*refresh)")))
+        return F.transform(named, lambda tag: F.struct(tag.alias("tag"), base.alias("base")))
+
+    found = pages.select(F.col("url").alias("source"), F.explode(F.element_at(F.transform(F.array(tags), telling), 1)).alias("found"))
+    tag, base = F.col("found.tag"), F.col("found.base")
+    canonical = F.when(F.array_contains(F.split(F.lower(_attribute(tag, "rel")), r"\s+"), "canonical"), _attribute(tag, "href"))
+    content = F.when(F.lower(_attribute(tag, "http-equiv")) == "refresh", _attribute(tag, "content"))
+    refresh = F.concat(*(F.regexp_extract(content, _REFRESH, i) for i in (2, 3)))
+    address = F.when(F.regexp_like(tag, F.lit("(?i)^<link")), canonical).otherwise(refresh)
+    start = F.coalesce(resolve(_attribute(base, "href"), F.col("source")), F.col("source"))
+    return found.select("source", resolve(address, start).alias("target")).where("target IS NOT NULL AND target <> source")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame) -> DataFrame:

@@ -38,7 +38,24 @@ def test_links_in_html(spark):
         ("http://a/4", None),
     ]
     found = declared_links(spark.createDataFrame(pages, "url string, html string")).collect()
-    assert {tuple(r) for r in found} == {("http://a/1", "https://a/main"), ("http://a/2", "https://a/new")}
+    assert {tuple(r) for r in found} == {("http://a/1", "https://a/main"), ("http://a/2", "https://a/new"), ("http://a/3", "http://a/relative")}
+
+
+def test_links_in_any_form(spark):
+    forms = {
+        '<link href="https://b/x" rel="canonical">': "https://b/x",
+        "<link title='a > b' href=/y/ rel='nofollow CANONICAL'>": "http://a/y/",
+        '<link rel="canonical" href="../z?q=1&amp;r">': "http://a/d/z?q=1&r",
+        '<link rel="canonical" href="//c/x">': "http://c/x",
+        '<base href="/other/"><link href="z" rel=canonical />': "http://a/other/z",
+        """<meta content="0; URL='new.html'" http-equiv="Refresh">""": "http://a/d/e/new.html",
+        '<meta content="5" http-equiv="refresh">': None,
+        '<link rel="stylesheet" href="canonical.css"><link rel="canonical" href="mailto:x">': None,
+        '<!-- <link rel="canonical" href="/old"> --><script>"<link rel=canonical href=/js>"</script>': None,
+    }
+    pages = spark.createDataFrame([(f"http://a/d/e/{i}", html) for i, html in enumerate(forms)], "url string, html string")
+    found = {r["source"]: r["target"] for r in declared_links(pages).collect()}
+    assert found == {f"http://a/d/e/{i}": target for i, target in enumerate(forms.values()) if target}
 
 
 def test_tool_calls(spark):
