@@ -21,11 +21,11 @@ NOTICES = {
 }
 #: A window is two neighbouring shingles, each of five words. Neighbouring windows overlap.
 SHINGLE_WORDS = 5
-#: Bands of one minimum each. A shingle of a notice is the least of its window with a
-#: chance of one half and lies in two windows, so all bands miss it once in 2 ** 12 times.
-BANDS = 6
-#: Bits that each order flips: multiples of the golden ratio's, as signed 64-bit numbers.
-FLIPS = [((i + 1) * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS)]
+#: Bits that three orders flip: multiples of the golden ratio's, as signed 64-bit numbers.
+#: Each order also runs backwards, so of two different shingles each is the least in one of
+#: the pair, and no shingle is missed.
+_FORWARD = [((i + 1) * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(3)]
+FLIPS = [*_FORWARD, *(~flip for flip in _FORWARD)]
 
 
 def _let(value: Column, use) -> Column:
@@ -52,7 +52,7 @@ def shingles(text: Column) -> Column:
 
 
 def bands(runs: Column) -> Column:
-    """The least shingle of each window in ``BANDS`` orders, which flip other bits of the hashes."""
+    """The least shingle of each window in the orders of ``FLIPS``, which flip other bits of the hashes."""
 
     def minima(flip: int) -> Column:
         return F.zip_with(runs, _after(runs, 1), lambda x, y: F.least(x.bitwiseXOR(F.lit(flip)), y.bitwiseXOR(F.lit(flip))))

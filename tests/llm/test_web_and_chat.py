@@ -3,8 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from lodestar.llm.license_scans import NOTICES, scan_licenses
+from lodestar.llm.license_scans import FLIPS, NOTICES, bands, scan_licenses
 from lodestar.llm.tool_calls import link_tool_calls
 from lodestar.llm.url_filters import Rule, declared_links, judge_urls
 
@@ -92,3 +93,10 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["license"]) for r in rows} == set(enumerate(NOTICES))
     assert all(r["containment"] == pytest.approx(1) for r in rows)
     assert scan_licenses(docs.limit(0), NOTICES).count() == 0
+
+
+def test_every_shingle_is_least_in_some_order(spark):
+    pairs = [[7, 7 ^ (1 << bit)] for bit in range(63)]
+    rows = spark.createDataFrame([(pair,) for pair in pairs], "runs array<long>").select("runs", bands(F.col("runs")).alias("bands")).collect()
+    first = [{r["bands"][2 * i] ^ flip for i, flip in enumerate(FLIPS)} for r in rows]
+    assert first == [set(pair) for pair in pairs]
