@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.llm.license_scans import FLIPS, NOTICES, bands, scan_licenses
+from lodestar.llm.license_scans import FLIPS, NOTICES, bands, scan_licenses, stated_licenses
 from lodestar.llm.tool_calls import link_tool_calls
 from lodestar.llm.url_filters import Rule, declared_links, judge_urls
 
@@ -95,6 +95,28 @@ def test_licenses(spark):
     assert scan_licenses(docs.limit(0), NOTICES).count() == 0
 
 
+def test_license_texts(spark, tmp_path):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    texts = [
+        ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction', {"MIT"}),
+        (gnu.format("General Public License", 3), {"GPL-3.0"}),
+        (gnu.format("General Public License", 2), {"GPL-2.0"}),
+        (gnu.format("Lesser General Public License", 3), {"LGPL-3.0"}),
+        (gnu.format("Lesser General Public License", "2.1"), {"LGPL-2.1"}),
+        (gnu.format("Affero General Public License", 3), {"AGPL-3.0"}),
+        ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", {"LGPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        (bsd.format(""), {"BSD", "BSD-2-Clause"}),
+        (bsd.format(third), {"BSD", "BSD-3-Clause"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ]
+    spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r["doc_id"], r["license"]) for r in stated_licenses(spark, str(tmp_path)).collect()}
+    assert found == {(i, name) for i, (_, names) in enumerate(texts) for name in names}
+
+
 def test_every_shingle_is_least_in_some_order(spark):
     pairs = [[7, 7 ^ (1 << bit)] for bit in range(63)]
     rows = spark.createDataFrame([(pair,) for pair in pairs], "runs array<long>").select("runs", bands(F.col("runs")).alias("bands")).collect()
