@@ -18,6 +18,12 @@ BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 #: Labelled documents a model is fitted on at most; more do not change it noticeably.
 TRAINING_ROWS = 20_000
+#: Of these, so many are compared with the rest to learn how well a text usually fits its language.
+COMPARED_ROWS = 4_000
+#: A text fits if it is no further below its language's median than this many times the
+#: distance that nine in ten labelled texts keep; one of ``SHORT`` n-grams may be sqrt(2) times as far.
+SLACK = 5.0
+SHORT = 150
 #: The label of a text that is null or has no letter.
 UNDETERMINED = "und"
 
@@ -36,11 +42,39 @@ def ngram_buckets(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Log-probabilities, one row per counter and one column per language."""
+    """Log-probabilities, one row per counter and one column per language.
+
+    ``typical`` is the median of the mean log-probability per n-gram of a language's
+    texts, and ``slack`` how far below it a long text may be.
+    """
 
     languages: tuple[str, ...]
     log_probability: np.ndarray
     log_prior: np.ndarray
+    typical: np.ndarray
+    slack: np.ndarray
+
+
+def _own_fit(text: str, smooth: np.ndarray, total: float) -> tuple[int, float]:
+    """Number of n-grams, and their mean log-probability by the counts of all other texts."""
+    grams = ngram_buckets(text)
+    found, times = np.unique(grams, return_counts=True)
+    return len(grams), float(times @ np.log(smooth[found] - times)) / len(grams) - float(np.log(total - len(grams)))
+
+
+def _room(n: np.ndarray | int) -> np.ndarray | float:
+    """How much further than a long text one of ``n`` n-grams may be from its language."""
+    return np.sqrt(1 + SHORT / n)
+
+
+def _limits(fits: pd.DataFrame, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """``typical`` and ``slack`` of each language from ``lang, n, fit`` of its texts; no limit without any."""
+    typical, slack = np.zeros(len(languages)), np.full(len(languages), np.inf)
+    for lang, own in fits.groupby("lang"):
+        at = languages.index(lang)
+        typical[at] = own["fit"].median()
+        slack[at] = max(0.1, SLACK * ((own["fit"] - typical[at]).abs() / _room(own["n"])).quantile(0.9))
+    return typical, slack
 
 
 def _counts(batches):
@@ -60,52 +94,71 @@ def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     """Fit on ``text`` and ``lang`` of at most about ``max_rows`` rows, chosen by a hash of ``doc_id``.
 
     Rows without a text or a label are left out. Only the counters, whose number is
-    languages times ``BUCKETS``, reach the driver.
+    languages times ``BUCKETS``, and two numbers for each of ``COMPARED_ROWS`` reach the driver.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    total, place = max(1, usable.count()), F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    chosen = usable.where(place < min(1.0, max_rows / total) * 1_000_000)
     rows = chosen.select("lang", "text").mapInArrow(_counts, "lang string, bucket long, n long")
     counted = rows.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(counted["lang"].unique()))
     counts = np.zeros((BUCKETS + 1, len(languages)))
     counts[counted["bucket"], pd.Index(languages).get_indexer(counted["lang"])] = counted["n"]
     smooth = counts[:BUCKETS] + 0.5
-    return Model(languages, np.log(smooth / smooth.sum(axis=0)), np.log(np.maximum(counts[BUCKETS], 1)))
+    shared = labelled.sparkSession.sparkContext.broadcast((languages, smooth, smooth.sum(axis=0)))
 
+    def compare(batches):
+        names, table, totals = shared.value
+        for batch in batches:
+            langs = batch["lang"].to_pylist()
+            places = map(names.index, langs)
+            fits = [_own_fit(text, table[:, i], totals[i]) for i, text in zip(places, batch["text"].to_pylist())]
+            n, fit = zip(*fits) if fits else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(n, pa.int64()), pa.array(fit, pa.float64())], ["lang", "n", "fit"])
 
-def _predict(text: str | None, model: Model) -> tuple[str, float]:
+    compared = chosen.where(place < min(1.0, min(max_rows, COMPARED_ROWS) / total) * 1_000_000).select("lang", "text")
+    fits = compared.mapInArrow(compare, "lang string, n long, fit double").toPandas()
+    log_prior = np.log(np.maximum(counts[BUCKETS], 1))
+    return Model(languages, np.log(smooth / smooth.sum(axis=0)), log_prior, *_limits(fits, languages))
+
+
+def _predict(text: str | None, model: Model) -> tuple[str, float, bool]:
     if not model.languages or not text or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0
+        return UNDETERMINED, 0.0, False
     grams = ngram_buckets(text)
     if len(grams) < BUCKETS:
         total = model.log_probability[grams].sum(axis=0)
     else:  # a long text: its counts are shorter than the text itself
         total = np.bincount(grams, minlength=BUCKETS) @ model.log_probability
-    total = total + model.log_prior
-    odds = np.exp(total - total.max())
+    weighted = total + model.log_prior
+    odds = np.exp(weighted - weighted.max())
     best = int(odds.argmax())
-    return model.languages[best], float(odds[best] / odds.sum())
+    fits = total[best] / len(grams) >= model.typical[best] - model.slack[best] * _room(len(grams))
+    return model.languages[best], float(odds[best] / odds.sum()), bool(fits)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the posterior probability of that language.
+    """Add ``lang_pred``, ``score``, the posterior probability of that language, and ``fits``.
+
+    The score only compares the languages of the model, so a text in any other one can
+    reach 1. ``fits`` says whether the text looks like labelled texts of its language.
 
-    Only ``text`` is read. A text that is null or has no letter gets ``und`` and 0,
+    Only ``text`` is read. A text that is null or has no letter gets ``und``, 0 and false,
     as does every text if the model saw no labelled row. All other columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, fits: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
         found = []
         for chunk in row_chunks([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
             found += [_predict(text, shared.value) for text in chunk["text"].to_pylist()]
-        languages, scores = zip(*found) if found else ((), ())
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+        languages, scores, fits = zip(*found) if found else ((), (), ())
+        columns = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fits"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predict("text").alias("_language")).select(*kept, "_language.lang_pred", "_language.score")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "fits")]
+    return docs.select(*kept, predict("text").alias("_language")).select(*kept, "_language.*")
 
 
 def held_out_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,4 +166,4 @@ def held_out_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir).select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = fit(docs.where("NOT held_out"))
-    return identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return identify(docs.select("doc_id", "held_out", "text"), model).drop("text", "fits")

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodestar.llm import language_id, mixing, sentence_pieces, spot_signatures
 
 ODD = [None, "", " ", "  two  spaces ", "\ttab\r\n", "½ ① 日本語 😀", "...", "</s><0x0A>", "Ünïcödé", "x" * 3000, " " * 500]
@@ -30,6 +31,25 @@ def test_language_of_odd_texts(spark):
     assert language_id.identify(docs, nobody).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_texts_in_unknown_languages_are_dropped(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rng = random.Random(4)
+    strange = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)),
+        "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=400)),
+    ]
+    short = docs.where("length(text) > 200").limit(200).withColumn("text", F.substring("text", 1, 40)).withColumn("doc_id", F.col("doc_id") + 1_000_000)
+    added = spark.createDataFrame([(-1 - i, text, None, "odd", len(text)) for i, text in enumerate(strange)], docs.schema)
+    model = language_id.fit(docs)
+    kept = [language_id.identify(x, model).where("fits").count() for x in (added, short, docs)]
+    assert kept[0] == 0 and kept[1] >= 195 and kept[2] >= 0.97 * docs.count(), kept
+    stage = corpus_pipeline.identify_language(spark, docs.unionByName(added), "")
+    assert stage.where("doc_id < 0").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return sentence_pieces.default_vocabulary()
