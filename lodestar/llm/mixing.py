@@ -78,18 +78,20 @@ def schedule(targets: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """How many words of each document the mix takes.
+    """How many words of each document the mix takes, and when.
 
-    Adds ``size``, ``source_size``, ``target`` and ``taken`` to the columns of
-    ``docs`` other than ``text``. Within a source, documents are shuffled by a hash
+    Adds ``size``, ``source_size``, ``target``, ``taken`` and ``slots`` to the columns of
+    ``docs`` other than ``text``, whatever their names; columns of these names are replaced.
+    ``slots`` are the places of the schedule in which the document's first block is served,
+    in order; null if none of it is taken. Within a source, documents are shuffled by a hash
     of ``doc_id`` and ``seed``, laid end to end and cut into blocks of equally many
     words, which the slots of the schedule then take. The same rows and seed give
     the same mix. Empty texts have size 0 and are not taken.
     """
-    names = [c for c in docs.columns if c not in ("text", "size", "source_size", "target", "taken")]
+    names = [c for c in docs.columns if c not in ("text", "size", "source_size", "target", "taken", "slots")]
     # A null source is a group of its own, so joins compare a text that is never null.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
-    sized = store(docs.select(*names, word_count(F.col("text")).alias("size"), key.alias("_key")), "sizes")
+    sized = store(docs.select(F.struct(*names).alias("_own"), "doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("_key")), "sizes")
     totals = sized.groupBy("_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = store(source_targets(totals.select("source", "source_size"), weights).withColumn("_key", key), "targets")
     buckets = max(1, (totals.agg(F.sum("rows")).first()[0] or 0) // BUCKET_ROWS)
@@ -107,7 +109,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) ->
     placed = placed.withColumn("_start", F.col("_end") - F.col("size")).drop("_hash", "_offset")
     placed = placed.join(targets.drop("source", "blocks", "turns_before"), "_key")
 
-    taken = schedule(targets).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
+    # A block is served ``MAX_REPEATS`` times at most, so its slots are few.
+    taken = schedule(targets).groupBy("source_no", "block_no").agg(
+        F.count("*").alias("times"), F.array_sort(F.collect_list("slot")).alias("slots")
+    )
     block = F.col("block")
     # Blocks are served from the first on, so none after the number of turns is taken.
     first, last = F.floor(F.col("_start") / block), F.least(F.floor((F.col("_end") - 1) / block), F.col("turns") - 1)
@@ -115,18 +120,25 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) ->
     pieces = pieces.select("source_no", "_bucket", "_row", "_start", "_end", "block", F.explode(F.sequence(first, last)).alias("block_no"))
     part = F.least("_end", (F.col("block_no") + 1) * block) - F.greatest("_start", F.col("block_no") * block)
     pieces = pieces.join(taken, ["source_no", "block_no"]).withColumn("part", part * F.col("times"))
-    per_row = pieces.groupBy("source_no", "_bucket", "_row").agg(F.sum("part").alias("taken"))
+    per_row = pieces.groupBy("source_no", "_bucket", "_row").agg(F.sum("part").alias("taken"), F.min_by("slots", "block_no").alias("slots"))
     return placed.join(per_row, ["source_no", "_bucket", "_row"], "left").select(
-        *names, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "_own.*", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots"
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The documents of the mix, each as often as the schedule takes it, to the nearest whole copy."""
+    """The documents of the mix in the order of its schedule, so that every stretch has the target mix.
+
+    Each comes as often as the schedule takes it, to the nearest whole copy, and its copies
+    stand as far apart as the turns of its source. Partitions follow each other in that order.
+    """
     plan = mix(docs.select("doc_id", "source", "text"), weights).where("taken > 0")
-    copies = plan.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies.groupBy("doc_id").agg(F.max("_copies").alias("_copies")), "doc_id")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = plan.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"), "slots").where("_copies > 0")
+    copies = copies.groupBy("doc_id").agg(F.max(F.struct("_copies", "slots")).alias("_plan")).select(F.col("doc_id").alias("_id"), "_plan")
+    repeated = docs.join(copies, docs["doc_id"] == copies["_id"])
+    copy = F.explode(F.sequence(F.lit(1), F.col("_plan._copies")))
+    repeated = repeated.withColumn("_copy", copy).withColumn("_slot", F.element_at("_plan.slots", F.least("_copy", F.size("_plan.slots"))))
+    return repeated.repartitionByRange("_slot", "_id").sortWithinPartitions("_slot", "_id", "_copy").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,17 +91,17 @@ def similar_documents(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
     frequent = spots.groupBy("spot").agg(F.count("*").alias("df")).where("df > 1")
     rarest = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("df", F.lit(1)), "spot"))
     first = spots.join(frequent, "spot", "left").withColumn("place", rarest)
-    first = first.where(F.col("place") <= F.col("n") - F.ceil(F.lit(at_least) * F.col("n")) + 1).where("df IS NOT NULL")
+    first = first.where(F.col("place") <= F.col("n") - F.ceil(at_least * F.col("n") - 1e-6) + 1).where("df IS NOT NULL")
     band = F.floor(F.log("n") / -F.log(F.lit(at_least)) + 1e-9)
     first = store(first.withColumn("band", band).select("spot", "id", "n", "place", "band"), "rarest")
     near = first.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     near = near.select("spot", "band", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "place")))
     # From the first shared signature on, only what follows in both sets can be shared.
     most = 1 + F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
-    pairs = first.join(near, ["spot", "band"]).where("id <> id2").where(most * (1 + at_least) >= at_least * (F.col("n") + F.col("n2")))
+    pairs = first.join(near, ["spot", "band"]).where("id <> id2").where(most * (1 + at_least) >= at_least * (F.col("n") + F.col("n2")) - 1e-6)
     pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     left, right = (sets.select(F.col("id").alias(k), F.col("spots").alias(f"{k}_spots")) for k in "ab")
-    alike = pairs.join(left, "a").join(right, "b").withColumn("likeness", likeness(F.col("a_spots"), F.col("b_spots"), at_least))
+    alike = pairs.join(left, "a").join(right, "b").withColumn("likeness", likeness(F.col("a_spots"), F.col("b_spots"), at_least - 1e-6))
     return alike.where(F.col("likeness") >= at_least).select("a", "b", "likeness")
 
 

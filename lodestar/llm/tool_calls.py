@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ TYPES = {
     "array": "ARRAY.*",
     "null": "VOID",
 }
-_SCHEMA = "struct<properties: map<string, struct<type: string>>, required: array<string>>"
+_SCHEMA = "struct<properties: map<string, struct<type: variant, enum: array<variant>>>, required: array<string>, additionalProperties: variant>"
 
 
 def steps(calls: DataFrame) -> DataFrame:
@@ -45,9 +48,11 @@ def steps(calls: DataFrame) -> DataFrame:
 def argument_errors(arguments: Column, schema: Column) -> Column:
     """What is wrong with the JSON text ``arguments`` under a JSON Schema text, as an array of texts.
 
-    Required names have to be there, and values have to be of the types that the schema
-    gives; names that it does not mention may hold anything. Null or other text than a
-    JSON object is ``not an object``.
+    Required names have to be there, and values have to be of a type and among the values
+    (``enum``) that the schema gives; names that it does not mention may hold anything,
+    unless ``additionalProperties`` is false. What a schema says of the inside of objects
+    and arrays, of patterns and of ranges is not checked. Null, text that is not a JSON
+    object and an object with a repeated name are ``not an object``.
     """
     given, wanted = F.from_json(arguments, "map<string, variant>"), F.from_json(schema, _SCHEMA)
     missing = F.transform(
@@ -56,14 +61,30 @@ def argument_errors(arguments: Column, schema: Column) -> Column:
 
     def wrong(entry: Column) -> Column:
         kind = F.schema_of_variant(entry["value"])
-        expected = wanted["properties"][entry["key"]]["type"]
-        fits = F.coalesce(*(F.when(expected == name, F.regexp_like(kind, F.lit(f"^(?:{pattern})$"))) for name, pattern in TYPES.items()))
-        return ~F.coalesce(fits, F.lit(True))
+        named = wanted["properties"][entry["key"]]["type"]
+        expected = F.coalesce(F.try_variant_get(named, "$", "array<string>"), F.array(F.try_variant_get(named, "$", "string")))
+        fits = [F.array_contains(expected, name) & F.regexp_like(kind, F.lit(f"^(?:{pattern})$")) for name, pattern in TYPES.items()]
+        known = F.arrays_overlap(expected, F.array(*map(F.lit, TYPES)))
+        return F.coalesce(known, F.lit(False)) & ~reduce(or_, fits)
+
+    def unlisted(entry: Column) -> Column:
+        listed = wanted["properties"][entry["key"]]["enum"]
+        return ~F.coalesce(F.exists(listed, lambda value: F.to_json(value) == F.to_json(entry["value"])), F.lit(True))
+
+    def unexpected(entry: Column) -> Column:
+        closed = F.try_variant_get(wanted["additionalProperties"], "$", "boolean") == F.lit(False)
+        mentioned = F.coalesce(F.map_contains_key(wanted["properties"], entry["key"]), F.lit(False))
+        return F.coalesce(closed, F.lit(False)) & ~mentioned
+
+    def named(label: str, test) -> Column:
+        found = F.transform(F.filter(F.map_entries(given), test), lambda entry: F.concat(F.lit(label), entry["key"]))
+        return F.coalesce(found, none)
 
-    mistyped = F.transform(F.filter(F.map_entries(given), wrong), lambda entry: F.concat(F.lit("wrong type: "), entry["key"]))
     none = F.array().cast("array<string>")
-    found = F.array_sort(F.concat(F.coalesce(missing, none), F.coalesce(mistyped, none)))
-    return F.when(given.isNull(), F.array(F.lit("not an object"))).otherwise(found)
+    found = F.array_sort(F.concat(
+        F.coalesce(missing, none), named("wrong type: ", wrong), named("not a listed value: ", unlisted), named("unexpected: ", unexpected)
+    ))
+    return F.when(given.isNull() | F.try_parse_json(arguments).isNull(), F.array(F.lit("not an object"))).otherwise(found)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

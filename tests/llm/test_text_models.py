@@ -91,6 +91,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_has_the_target_mix(spark):
+    rows = [(i, "abc"[i % 3], "w " * 20, i, "x", i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, block long, turns string, source_no long")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    found = [r["source"] for r in mixed.collect()]  # 5 : 2 : 1
+    for start in range(0, len(found) - 600, 600):
+        stretch = found[start : start + 600]
+        assert [stretch.count(s) / 600 for s in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.04)
+    assert [r["block"] for r in mixing.mix(docs).where("doc_id = 7").collect()] == [7]
+
+
 def test_small_sources_beside_a_large_one(spark):
     large = spark.range(270).select(F.col("id").alias("doc_id"), F.lit("large").alias("source"), F.repeat(F.lit("w "), F.lit(100_000)).alias("text"))
     small = [(1000 + size * 10 + i, f"small{size}", "w " * size) for size in (5, 30, 200) for i in range(10)]

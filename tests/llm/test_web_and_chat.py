@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.llm.license_scans import FLIPS, NOTICES, bands, scan_licenses, stated_licenses
-from lodestar.llm.tool_calls import link_tool_calls
+from lodestar.llm.tool_calls import argument_errors, link_tool_calls
 from lodestar.llm.url_filters import Rule, declared_links, judge_urls
 
 RULES = [Rule("com", "/", True), Rule("bad.com", "/x/", False), Rule("www.bad.com", "/x/", True), Rule("spam.net", "/", False)]
@@ -122,3 +122,20 @@ def test_every_shingle_is_least_in_some_order(spark):
     rows = spark.createDataFrame([(pair,) for pair in pairs], "runs array<long>").select("runs", bands(F.col("runs")).alias("bands")).collect()
     first = [{r["bands"][2 * i] ^ flip for i, flip in enumerate(FLIPS)} for r in rows]
     assert first == [set(pair) for pair in pairs]
+
+
+@pytest.mark.parametrize("arguments, errors", [
+    ('{"q": "x", "unit": "C"}', []),
+    ('{"q": "x", "q": "y"}', ["not an object"]),  # a made-up call that says one thing twice
+    ('{"q": "x", "unit": "K"}', ["not a listed value: unit"]),
+    ('{"q": null, "n": "7"}', ["wrong type: n"]),
+    ('{"q": 3, "more": 1}', ["unexpected: more", "wrong type: q"]),
+    ('{"unit": null}', ["missing: q", "not a listed value: unit"]),
+    ("[1]", ["not an object"]),
+    (None, ["not an object"]),
+])
+def test_arguments_against_schema(spark, arguments, errors):
+    schema = """{"properties": {"q": {"type": ["string", "null"]}, "n": {"type": "integer"}, "unit": {"enum": ["C", "F"]}},
+                 "required": ["q"], "additionalProperties": false}"""
+    row = spark.createDataFrame([(arguments, schema)], "a string, s string")
+    assert row.select(argument_errors(F.col("a"), F.col("s"))).first()[0] == errors
