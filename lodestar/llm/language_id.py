@@ -158,7 +158,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fits"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "fits")]
-    return docs.select(*kept, predict("text").alias("_language")).select(*kept, "_language.*")
+    # Spark would otherwise predict once for a filter on the result and once more for the rows it keeps.
+    return docs.select(*kept, predict.asNondeterministic()("text").alias("_language")).select(*kept, "_language.*")
 
 
 def held_out_languages(spark: SparkSession, source_dir: str) -> DataFrame:

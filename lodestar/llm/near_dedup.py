@@ -21,7 +21,8 @@ COMMON_DOCUMENTS = 16
 #: would only sharpen the order in which shingles are compared.
 COMMON_SHINGLES = 1_000_000
 _SLOT_BITS = 22
-#: Size of the sketch that bounds the difference of two sets.
+#: Size of the sketch that bounds the difference of two sets. Before sets are compared,
+#: a second one is, which has a bit for every shingle.
 PARITY_WORDS = 8
 #: Up to this many ids, 8 bytes each, are broadcast to pick documents; more are joined.
 BROADCAST_IDS = 1_000_000
@@ -41,17 +42,34 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(_signed(mix(shingles, 99).sum(keepdims=True))[0])
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Deal the shingles to ``64 * PARITY_WORDS`` bits; each bit says whether its share is odd.
+def _parities(shingles: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """Deal the shingles to ``64 * words`` bits; each bit says whether its share is odd.
 
     Where two sets differ in d shingles, their bits differ in d places at most.
     """
-    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities in at least as many bits as there are shingles; the number of words is a power of two."""
+    return _parities(shingles, max(PARITY_WORDS, 1 << (len(shingles) // 64).bit_length()))
+
+
+def _sketches_differ(a: str, b: str):
+    """In how many bits two sketches differ. The larger one is folded to the size of the smaller."""
+
+    def folded(long: str, short: str):
+        half = F.size(short)
+        fold = F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(long) > half, fold).otherwise(F.col(long))
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _summaries(size: int) -> Callable:
-    """Per document: number, key and parities of its shingles. Per chunk: shingles that turned out common."""
+    """Per document: number, key, parities and sketch of its shingles. Per chunk: shingles that turned out common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, total = np.zeros(1 << _SLOT_BITS, np.int32), 0
@@ -71,9 +89,10 @@ def _summaries(size: int) -> Callable:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(map(_parities, sets), pa.list_(pa.int64())),
+                    pa.array(map(_sketch, sets), pa.list_(pa.int64())),
                     pa.array(lists, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_key", "parities", "common"],
+                ["doc_id", "n_shingles", "set_key", "parities", "sketch", "common"],
             )
 
     return run
@@ -133,14 +152,19 @@ def _comparable_sets(size: int, percent: int, common) -> Callable:
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, common) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, percent: int, common) -> DataFrame:
     """The pairs ``(a, b)`` that agree in every order and are similar indeed.
 
-    Only documents in a pair are read again; their ids are broadcast while they are few.
+    Sketches, a bit for each shingle, rule out pairs first. Only documents in one of the
+    other pairs are read again; their ids are broadcast while they are few.
     Prefixes, a fraction of each set, rule out most pairs before whole sets travel: they
     have to overlap in every order, and as far as both second prefixes reach, they must
     not already differ in more shingles than such similar sets may.
     """
+    for end in "ab":
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch")), end)
+    few = (100 + percent) * _sketches_differ("a_sketch", "b_sketch") <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+    pairs = store(pairs.where(few).select("a", "b").distinct(), "close-pairs")
     wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -183,7 +207,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    summary = "doc_id long, n_shingles long, set_key long, parities array<long>, common array<long>"
+    summary = "doc_id long, n_shingles long, set_key long, parities array<long>, sketch array<long>, common array<long>"
     rows = store(texts.mapInArrow(_summaries(size), summary), "shingle-sets")
     common = rows.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     common = common.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()["shingle"]
@@ -192,7 +216,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         rows.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "sets"
     )
 
-    tokens = texts.mapInArrow(_candidate_tokens(size, percent, common), "token long, set_key long")
+    tokens = store(texts.mapInArrow(_candidate_tokens(size, percent, common), "token long, set_key long"), "tokens")
     heads = tokens.groupBy("token").agg(F.min("set_key").alias("head"), F.max("set_key").alias("last"))
     heads = store(heads.where("head <> last").select("token", "head"), "heads")
     met = tokens.join(heads.select("token"), "token").join(sets, "set_key").select("token", "id", F.col("n_shingles").alias("n"))
@@ -214,14 +238,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     centre = met.groupBy("token").agg(F.max_by("id", "shared").alias("id"))
     centre = store(centre.join(met, ["token", "id"]).select("token", *other), "centres")
     stars = store(met.join(centre, "token").where(near).where("id <> b").select(*ends).distinct(), "pairs")
-    links = store(_linked(stars, texts, size, percent, common), "links")
+    links = store(_linked(stars, rows, texts, size, percent, common), "links")
     groups = connected_components(links)
     placed = met.join(groups, met["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
     placed = store(placed.drop("node", "component"), "placed")
     rest = placed.join(placed.select("token", *other, F.col("group").alias("its_group")), "token")
     rest = rest.where(near).where("group > its_group").select(*ends).distinct()
     rest = store(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
-    groups = connected_components(links.unionByName(_linked(rest, texts, size, percent, common)))
+    groups = connected_components(links.unionByName(_linked(rest, rows, texts, size, percent, common)))
 
     component = sets.join(groups, sets["id"] == groups["node"], "left").select(
         "set_key", F.col("n_shingles").alias("_n"), F.coalesce("component", "id").alias("component_id")
