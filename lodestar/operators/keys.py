@@ -8,8 +8,8 @@ range) gives each range its offset, and ``row_number`` runs inside each range.
 
 ``lookup`` resolves a natural key to a dimension's surrogate key with a left
 join.  The dimension side is broadcast only when its row count is known to be
-under a bound; otherwise Spark shuffles both sides and adaptive execution
-handles skewed keys.
+under a bound; otherwise Spark shuffles both sides.  A key that many facts share
+would then fill one task, so the facts can be spread over copies of the dimension.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.functions import id_or_null
+
 # Most rows a lookup side may have to be broadcast (narrow key projections).
 BROADCAST_MAX_ROWS = 2_000_000
 # Target rows per numbering range when assigning surrogate keys, and the most
 # ranges one assignment uses (their counts come back to the driver).
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 20_000
+# Copies of a dimension that the facts of one key are spread over.
+SPREAD = 16
 
 
 def row_bound(df: DataFrame, max_rows: int) -> int | None:
@@ -54,21 +58,36 @@ def lookup(
     take: Sequence[str],
     rename: dict[str, str] | None = None,
     dim_rows: int | None = None,
+    spread: str | None = None,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join ``facts`` to ``dim`` on ``fact_col = dim_nk``, adding columns ``take``.
 
     ``dim`` must be unique on ``dim_nk`` (a type 1 dimension or the current rows
     of a type 2 one), so the join never multiplies fact rows.  A NULL or unknown
-    natural key yields NULLs.
+    natural key yields NULLs.  When ``dim`` has more than ``max_rows`` rows, ``spread``
+    names a fact column by which the facts of one key are dealt to ``SPREAD`` tasks.
     """
     rename = rename or {}
     fact_col = F.col(fact_col) if isinstance(fact_col, str) else fact_col
     tmp = f"__nk_{dim_nk}"
     side = dim.select(F.col(dim_nk).alias(tmp), *[F.col(c).alias(rename.get(c, c)) for c in take])
-    side = bounded_broadcast(side, known_rows=dim_rows)
+    rows = dim_rows if dim_rows is not None else row_bound(side, max_rows)
+    if rows is not None and rows <= max_rows:
+        side = F.broadcast(side)
+    elif spread is not None:
+        side = side.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        share = F.pmod(F.xxhash64(spread), F.lit(SPREAD))
+        return facts.join(side, (fact_col == F.col(tmp)) & (share == F.col("__copy")), "left").drop(tmp, "__copy")
     return facts.join(side, fact_col == F.col(tmp), "left").drop(tmp)
 
 
+def unknown_ids(source_ids: dict[str, str], zero_is_missing: Sequence[str] = ()) -> list[Column]:
+    """``unknown_<nk>``: the source id of each natural key that its dimension did not know, else NULL."""
+    ids = {nk: id_or_null(c) if nk in zero_is_missing else F.col(c) for nk, c in source_ids.items()}
+    return [F.when(F.col(nk).isNull(), c).alias(f"unknown_{nk}") for nk, c in ids.items()]
+
+
 def assign_keys(
     df: DataFrame,
     key_col: str,

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from lodestar.functions import date_key_of
 from lodestar.operators import checks as C
 from lodestar.operators.scd import classify_changes
+from lodestar.plans import analyses as A
 from lodestar.plans import dimensions as D
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import reports as R
+from lodestar.plans import revisions as V
 from lodestar.plans import sales as S
 from lodestar.schemas import (
     PRIMARY_KEYS, TYPE1_NATURAL_KEYS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, required_columns,
@@ -29,6 +31,7 @@ from lodestar.sources import FrameSource, ParquetSource, Warehouse, new_scratch_
 
 AS_OF_DATE = _dt.date(2025, 4, 15)
 RERUN_DATES = (_dt.date(2025, 7, 1), _dt.date(2025, 7, 2))
+LATE_CUTOFF = _dt.datetime(2025, 6, 1)
 REFERENCE_CALENDAR = (_dt.date(2000, 1, 1), _dt.date(2015, 12, 31))
 
 _loaded: dict[tuple, str] = {}
@@ -65,6 +68,7 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, grain: str = "default
             L.load_dimensions(wh, src, params.load_date, params.extract_date)
             L.load_sales(wh, src, params, incremental=False, grain="line")
             L.load_purchases(wh, src, params, truncate=True, grain="line")
+            L.load_inventory_snapshot(wh, src, params)
         _loaded[key] = wh.root
     return Warehouse(spark, _loaded[key])
 
@@ -281,6 +285,97 @@ def fact_purchases_append(spark: SparkSession, source_dir: str, runs: int = 2) -
     return R.fact_purchases_rows(wh)
 
 
+def _half_of_ids(lines: DataFrame, column: str) -> int:
+    return (lines.agg(F.max(column)).first()[0] or 0) // 2
+
+
+def fact_purchases_incremental(spark: SparkSession, source_dir: str, mark: str | None = None) -> DataFrame:
+    """Append purchases above a stored mark (default: half the largest id); return the appended rows."""
+    src = source(spark, source_dir)
+    lines = src.table("purchase_line")
+    mark = str(_half_of_ids(lines, "purchaseorderdetailid")) if mark is None else mark
+    wh = _dims_only(spark, src, "purchase-increment")
+    known = lines.where(F.col("purchaseorderdetailid") <= (L.parse_mark(mark) or 0))
+    L.load_purchases(wh, FrameSource({"purchase_line": known}, base=src), L.LoadParams(), truncate=True)
+    L.write_mark(wh, mark, L.PURCHASE_PIPELINE)
+    result = L.load_purchases(wh, src, L.LoadParams(), incremental=True)
+    return R.fact_purchases_rows(wh, segment=result.segment)
+
+
+def revise_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after a full load and the header edits that arrived later."""
+    src = source(spark, source_dir)
+    wh = _dims_only(spark, src, "revised")
+    L.load_sales(wh, src, L.LoadParams(), incremental=False)
+    V.revise_sales(wh, src, src.table("order_header_edit"), L.LoadParams())
+    return R.fact_sales_rows(wh)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and purchases as the published views show them before and after a nightly run.
+
+    The day before, the warehouse was loaded with the lines of the first half of the ids.
+    """
+    src = source(spark, source_dir)
+    sales, purchases = src.table("order_line"), src.table("purchase_line")
+    before = FrameSource({
+        "order_line": sales.where(F.col("salesorderdetailid") <= _half_of_ids(sales, "salesorderdetailid")),
+        "purchase_line": purchases.where(F.col("purchaseorderdetailid") <= _half_of_ids(purchases, "purchaseorderdetailid")),
+    }, base=src)
+    wh = fresh_warehouse(spark, "nightly")
+    L.full_load(wh, before, L.LoadParams(load_date=RERUN_DATES[0]), mark_purchases=True)
+    K.register_views(spark, wh)
+
+    def shown(suffix: str) -> DataFrame:
+        """What the views show now: one row a month, kept as it is while they move on."""
+        revenue = spark.sql(f"SELECT year, month, total_revenue AS revenue_{suffix} FROM v_kpi_sales_revenue")
+        bought = spark.sql(f"SELECT year, month, total_purchases AS purchases_{suffix} FROM v_kpi_total_purchases")
+        months = revenue.join(bought, ["year", "month"], "full_outer")
+        return spark.createDataFrame(months.collect(), months.schema)
+
+    first = shown("before")
+    L.nightly_refresh(wh, src, L.LoadParams(load_date=RERUN_DATES[1]))
+    return first.join(shown("after"), ["year", "month"], "full_outer").select(
+        "year", "month", "revenue_before", "revenue_after", "purchases_before", "purchases_after")
+
+
+def snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock on hand per location on every date of the stock extracts."""
+    src = source(spark, source_dir)
+    wh = _dims_only(spark, src, "stock-history")
+    L.load_stock_history(wh, src.table("stock_extract"), L.LoadParams())
+    return A.stock_by_location_and_date(wh)
+
+
+def late_lines_report(spark: SparkSession, source_dir: str, cutoff: _dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Lines that came after a load (of all changes before ``cutoff``) with ids below its mark."""
+    src = source(spark, source_dir)
+    wh = _dims_only(spark, src, "late-lines")
+    early = src.table("order_line").where(F.col("modifieddate") < F.lit(cutoff))
+    L.load_sales(wh, FrameSource({"order_line": early}, base=src), L.LoadParams(), incremental=False)
+    return A.late_lines(wh, src)
+
+
+def sales_margin_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin of each line by the product version of its order date, and how it differs from the stored one."""
+    fact = loaded_warehouse(spark, source_dir, grain="line").read_stored("fact_sales")
+    products = source(spark, source_dir).bound("product")
+    return A.margin_as_of_order(fact, dim_product_history(spark, source_dir), products)
+
+
+def unresolved_dimension_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, source_dir, grain="line")
+    return A.unresolved_ids({t: wh.read_stored(t) for t in ("fact_sales", "fact_purchases", "fact_inventory_snapshot")})
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_retention(loaded_warehouse(spark, source_dir, grain="line").read_stored("fact_sales"))
+
+
+def product_stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.stock_cover(loaded_warehouse(spark, source_dir, grain="line"), L.DEFAULT_LOAD_DATE)
+
+
 def fact_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     return R.snapshot_rows(wh, date_key_of(L.DEFAULT_LOAD_DATE))
@@ -511,7 +606,31 @@ def _ordered(report: DataFrame, columns: list[str]) -> DataFrame:
 DAILY_INCREMENTAL_SQL = f"""WITH facts AS MATERIALIZED ({S.FACT_SALES_SQL})
 SELECT * FROM facts WHERE sales_order_line_id > (SELECT max(salesorderdetailid) * 9 // 10 FROM order_line)"""
 
+# Purchases above half the largest line id.
+FACT_PURCHASES_INCREMENTAL_SQL = f"""WITH facts AS MATERIALIZED ({L.FACT_PURCHASES_SQL})
+SELECT * FROM facts WHERE purchase_order_line_id > (SELECT max(purchaseorderdetailid) // 2 FROM purchase_line)"""
+
+# Monthly totals of the lines up to half the largest id, and of all.
+NIGHTLY_REFRESH_SQL = "WITH " + S.fact_sales_cte("offer") + "," + L.fact_purchases_cte("location") + """,
+s AS (SELECT order_date_key // 100 AS ym, CAST(sum(total_due_line) AS DECIMAL(38,4)) AS revenue_after,
+        CAST(sum(total_due_line) FILTER (sales_order_line_id <= (SELECT max(salesorderdetailid) // 2 FROM order_line)) AS DECIMAL(38,4)) AS revenue_before
+      FROM fs GROUP BY ym),
+p AS (SELECT order_date_key // 100 AS ym, CAST(sum(line_total) AS DECIMAL(38,4)) AS purchases_after,
+        CAST(sum(line_total) FILTER (purchase_order_line_id <= (SELECT max(purchaseorderdetailid) // 2 FROM purchase_line)) AS DECIMAL(38,4)) AS purchases_before
+      FROM fp GROUP BY ym)
+SELECT CAST(ym // 100 AS INTEGER) AS year, CAST(ym % 100 AS INTEGER) AS month, revenue_before, revenue_after, purchases_before, purchases_after
+FROM s FULL JOIN p USING (ym)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "fact_purchases_incremental": FACT_PURCHASES_INCREMENTAL_SQL,
+    "revise_fact_sales": V.REVISE_FACT_SALES_SQL,
+    "nightly_refresh": NIGHTLY_REFRESH_SQL,
+    "snapshot_history": A.SNAPSHOT_HISTORY_SQL,
+    "late_lines_report": A.LATE_LINES_SQL,
+    "sales_margin_as_of_order": A.SALES_MARGIN_AS_OF_ORDER_SQL,
+    "unresolved_dimension_ids": A.UNRESOLVED_DIMENSION_IDS_SQL,
+    "customer_retention": A.CUSTOMER_RETENTION_SQL,
+    "product_stock_cover": A.PRODUCT_STOCK_COVER_SQL,
     "sales_line_measures": S.SALES_LINE_MEASURES_SQL,
     "sales_line_quarantine": S.SALES_LINE_QUARANTINE_SQL,
     "allocation_residuals": S.ALLOCATION_RESIDUALS_SQL,

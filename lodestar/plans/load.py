@@ -30,15 +30,17 @@ from pyspark.sql import types as T
 
 from lodestar.functions import date_key, date_key_of, id_or_null, money_times_qty
 from lodestar.operators.checks import IntegrityError, duplicate_report, null_report, refuse_violations
-from lodestar.operators.keys import bounded_broadcast, lookup
+from lodestar.operators.keys import bounded_broadcast, lookup, unknown_ids
 from lodestar.plans import dimensions as D
 from lodestar.plans import sales as S
 from lodestar.schemas import MONEY, PRIMARY_KEYS, TYPE1_NATURAL_KEYS, WAREHOUSE_SCHEMAS, required_columns
+from lodestar.sources.tables import FrameSource
 from lodestar.sources.warehouse import Warehouse, Written
 
 DEFAULT_LOAD_DATE = _dt.date(2025, 7, 1)
 DEFAULT_CALENDAR = (_dt.date(2021, 1, 1), _dt.date(2025, 12, 31))
 SALES_PIPELINE = "fact_sales"
+PURCHASE_PIPELINE = "fact_purchases"
 # Independent dimension or fact jobs submitted to Spark at the same time.
 DIMENSION_WORKERS = 6
 
@@ -293,6 +295,13 @@ def refuse_if_violated(table: str, metrics: dict) -> None:
     refuse_violations(problems, f"{table} batch", 2)
 
 
+def refuse_repeated_keys(wh: Warehouse, table: str, path: str) -> None:
+    """Refuse a written batch in which a primary key occurs twice; reads only that column."""
+    key = PRIMARY_KEYS[table]
+    if path:
+        refuse_violations(duplicate_report(wh.spark.read.parquet(path), table, key).collect(), f"{table} batch", 2)
+
+
 def sparse_ids(line_id, position, start: int, base: int, fanout: int, upto: int):
     """Unique ids in ``(line_id, position)`` order, computed row by row.
 
@@ -325,7 +334,7 @@ def load_sales(
     The batch is written once, split into fact and quarantine parts, while one
     observation audits it; a clean batch is published by committing those
     folders, together with the new watermark, or handed over in ``hold`` for the
-    caller to publish with others.  An increment fixes its upper line id before it
+    caller to publish with others and with the mark in the result.  An increment fixes its upper line id before it
     writes and closes that record when it is published, so only an interrupted
     batch is taken up again.  ``stop_after`` ends the run
     early after ``"stage"`` or ``"publish"``, leaving the warehouse as a crash
@@ -382,6 +391,7 @@ def load_sales(
     mode = "segment" if incremental else "replace"
     fact_w = Written("fact_sales", segment, _part(written.path, "fact", n_facts), mode, n_facts,
                      int(m["max_fact_id"]) if m["max_fact_id"] is not None else None)
+    refuse_repeated_keys(wh, "fact_sales", fact_w.path)
     q_w = Written("sales_line_quarantine", segment, _part(written.path, "quarantine", n_quarantined), mode,
                   n_quarantined)
     result = BatchResult("fact_sales", segment, n_facts, mark=str(m["mark"]) if m["mark"] is not None else None)
@@ -394,7 +404,7 @@ def load_sales(
     published = [fact_w, q_w]
     if incremental:
         published.append(Written(stage_table, segment, "", "segment", 0, None))
-    if result.mark is not None:
+    if result.mark is not None and hold is None:
         published.append(_mark_version(wh, result.mark))
     _publish(wh, published, hold)
     return result
@@ -408,16 +418,21 @@ def _publish(wh: Warehouse, written: list[Written], hold: list[Written] | None)
 
 
 def _mark_version(wh: Warehouse, value: str, pipeline: str = SALES_PIPELINE) -> Written:
+    return _marks_version(wh, {pipeline: value})
+
+
+def _marks_version(wh: Warehouse, marks: dict[str, str]) -> Written:
+    """The control table with the marks of some pipelines replaced."""
     spark = wh.spark
-    old = wh.read("etl_run_control").where(F.col("pipeline_name") != pipeline)
-    new = spark.createDataFrame([(pipeline, value)], "pipeline_name string, last_watermark_value string")
+    old = wh.read("etl_run_control").where(~F.col("pipeline_name").isin(list(marks)))
+    new = spark.createDataFrame(list(marks.items()), "pipeline_name string, last_watermark_value string")
     new = new.withColumn("updated_at", F.current_timestamp())
     return wh.write("etl_run_control", old.unionByName(new).coalesce(1))
 
 
-def _positions(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
+def _positions(df: DataFrame, key: str | list[str], order: str, out: str) -> DataFrame:
     """Number the rows of each ``key`` from 0 by ``order`` (a small lookup table)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(F.col(order).asc_nulls_first())
     return df.withColumn(out, F.row_number().over(w) - 1)
 
 
@@ -448,7 +463,7 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location", locations
                 dim_rows=wh.row_count("dim_product"))
     return df.select(
         F.col("purchaseorderdetailid").alias("purchase_order_line_id"),
-        "locationid", "__loc_pos",
+        "__loc_pos",
         "location_nk", "location_key",
         F.col("purchaseorderid").cast(T.StringType()).alias("purchase_order_number"),
         date_key("orderdate").alias("order_date_key"),
@@ -456,19 +471,31 @@ def purchase_candidate(source, wh: Warehouse, grain: str = "location", locations
         F.col("orderqty").alias("order_qty"),
         F.col("unitprice").alias("unit_price"),
         money_times_qty("unitprice", "orderqty").cast(MONEY).alias("line_total"),
+        *unknown_ids({"vendor_nk": "vendorid", "product_nk": "productid", "location_nk": "locationid"}, ("location_nk",)),
     )
 
 
 def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = True, grain: str = "location",
-                   hold: list[Written] | None = None) -> BatchResult:
+                   incremental: bool = False, hold: list[Written] | None = None) -> BatchResult:
     """Reload (``truncate=True``: ids restart at 1) or append the purchase fact.
 
-    Written once with an observed audit, then published by commit.
+    ``incremental`` appends only the lines above the stored mark of ``PURCHASE_PIPELINE``
+    (all without one) and publishes the new mark with them; without such a line nothing
+    is written. Written once with an observed audit, then published by one commit, or
+    handed over in ``hold`` with the mark in the result, so a run that stops leaves no trace.
     """
+    mark = parse_mark(read_mark(wh, PURCHASE_PIPELINE)) if incremental else None
+    truncate = truncate and not incremental
     run = 1 + sum(1 for c in wh.live("fact_purchases") if c.segment.startswith("run-")) if not truncate else 0
     segment = "full" if truncate else f"run-{run:06d}"
-    r = source.table("purchase_line").agg(
-        F.min("purchaseorderdetailid").alias("lo"), F.max("purchaseorderdetailid").alias("hi")).first()
+    lines = source.table("purchase_line")
+    if incremental:
+        segment = f"after-{mark if mark is not None else 'start'}"
+        lines = lines.where(F.col("purchaseorderdetailid") > mark) if mark is not None else lines
+        source = FrameSource({"purchase_line": lines}, base=source)
+    r = lines.agg(F.min("purchaseorderdetailid").alias("lo"), F.max("purchaseorderdetailid").alias("hi")).first()
+    if incremental and r["hi"] is None:
+        return BatchResult("fact_purchases", segment, 0, skipped=True)
     base, upto = (r["lo"], r["hi"]) if r["hi"] is not None else (0, 0)
     locations = stock_locations(source, grain)
     fanout = (locations.agg(F.max("__loc_pos")).first()[0] or 0) + 1
@@ -479,30 +506,40 @@ def load_purchases(wh: Warehouse, source, params: LoadParams, truncate: bool = T
         sparse_ids(F.col("purchase_order_line_id"), F.col("__loc_pos"), start, base, fanout, upto)
         .alias("fact_purchases_id"),
         params.created_at().alias("created_at"),
-    )
+    ).drop("__loc_pos")
     observe = audit_metrics("fact_purchases", cand.columns, F.lit(True), ["order_date_key"], calendar_bounds(wh))
     observe.append(F.max("fact_purchases_id").alias("max_fact_id"))
-    staged_w = wh.write("fact_purchases", cand, segment=segment, mode="segment", observe=observe)
+    staged_w = wh.write("fact_purchases", cand, segment=segment, mode="segment", observe=observe, conform=False)
     m = staged_w.metrics
     refuse_if_violated("fact_purchases", m)
+    path = staged_w.path if staged_w.rows else ""
+    refuse_repeated_keys(wh, "fact_purchases", path)
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
-    _publish(wh, [Written("fact_purchases", segment, staged_w.path if staged_w.rows else "",
-                          "replace" if truncate else "segment", staged_w.rows, max_id)], hold)
-    return BatchResult("fact_purchases", segment, staged_w.rows)
+    published = [Written("fact_purchases", segment, path, "replace" if truncate else "segment", staged_w.rows, max_id)]
+    if incremental and hold is None:
+        published.append(_mark_version(wh, str(upto), PURCHASE_PIPELINE))
+    _publish(wh, published, hold)
+    return BatchResult("fact_purchases", segment, staged_w.rows, mark=str(upto) if r["hi"] is not None else None)
 
 
 def inventory_candidate(source, wh: Warehouse, snapshot_date: _dt.date) -> DataFrame:
-    inv = source.table("product_inventory").select("productid", "locationid", "quantity")
-    inv = _positions(inv, "productid", "locationid", "__loc_pos")
+    """Present stock, stamped with a date and resolved."""
+    day = F.lit(date_key_of(snapshot_date)).cast(T.IntegerType())
+    return stock_candidate(wh, source.table("product_inventory").select(day.alias("snapshot_date_key"), "productid", "locationid", "quantity"))
+
+
+def stock_candidate(wh: Warehouse, stock: DataFrame) -> DataFrame:
+    """Fact columns for ``snapshot_date_key, productid, locationid, quantity``."""
+    inv = _positions(stock, ["snapshot_date_key", "productid"], "locationid", "__loc_pos")
     df = lookup(inv, wh.read("dim_location"), "locationid", "location_nk", ["location_nk", "location_key"],
                 dim_rows=wh.row_count("dim_location"))
     prod = wh.read("dim_product").where(F.col("is_current"))
     df = lookup(df, prod, "productid", "product_nk", ["product_nk", "product_key"],
                 dim_rows=wh.row_count("dim_product"))
     return df.select(
-        F.lit(date_key_of(snapshot_date)).cast(T.IntegerType()).alias("snapshot_date_key"),
-        "productid", "locationid", "__loc_pos", "product_nk", "product_key", "location_nk", "location_key",
+        "snapshot_date_key", "productid", "__loc_pos", "product_nk", "product_key", "location_nk", "location_key",
         F.col("quantity").alias("quantity_on_hand"),
+        *unknown_ids({"product_nk": "productid", "location_nk": "locationid"}),
     )
 
 
@@ -526,47 +563,116 @@ def load_inventory_snapshot(wh: Warehouse, source, params: LoadParams, snapshot_
         sparse_ids(F.col("productid"), F.col("__loc_pos"), start, base, fanout, upto)
         .alias("fact_inventory_snapshot_id"),
         params.created_at().alias("created_at"),
-    )
+    ).drop("productid", "__loc_pos")
     observe = audit_metrics("fact_inventory_snapshot", cand.columns, F.lit(True), ["snapshot_date_key"], bounds)
     observe.append(F.max("fact_inventory_snapshot_id").alias("max_fact_id"))
-    staged_w = wh.write("fact_inventory_snapshot", cand, segment=segment, mode="segment", observe=observe)
+    staged_w = wh.write("fact_inventory_snapshot", cand, segment=segment, mode="segment", observe=observe, conform=False)
     m = staged_w.metrics
     refuse_if_violated("fact_inventory_snapshot", m)
+    refuse_repeated_keys(wh, "fact_inventory_snapshot", staged_w.path if staged_w.rows else "")
     max_id = int(m["max_fact_id"]) if m["max_fact_id"] is not None else None
     _publish(wh, [Written("fact_inventory_snapshot", segment, staged_w.path if staged_w.rows else "", "segment",
                           staged_w.rows, max_id)], hold)
     return BatchResult("fact_inventory_snapshot", segment, staged_w.rows)
 
 
+def load_stock_history(wh: Warehouse, stock_extract: DataFrame, params: LoadParams) -> list[int]:
+    """Store every dated extract as the snapshot of its own day; returns the date keys.
+
+    All dates are written by one job, rows of a date together, and published in one commit
+    that replaces just these dates. So the order in which dates come, and a date that comes
+    again, make no difference. Exact repeats within an extract count once; a date outside
+    the calendar refuses the whole batch.
+    """
+    stock = stock_extract.dropDuplicates(["extract_date", "productid", "locationid"])
+    r = stock.agg(F.min("extract_date").alias("first"), F.max("extract_date").alias("last"),
+                  F.min("productid").alias("lo"), F.max("productid").alias("hi")).first()
+    if r["first"] is None:
+        return []
+    span, days = r["hi"] - r["lo"] + 1, (r["last"] - r["first"]).days + 1
+    fanout = stock.groupBy("extract_date", "productid").count().agg(F.max("count")).first()[0]
+    day = date_key("extract_date").alias("snapshot_date_key")
+    rows = stock_candidate(wh, stock.select(day, "productid", "locationid", "quantity"))
+    passed = F.datediff(F.to_date(F.col("snapshot_date_key").cast("string"), "yyyyMMdd"), F.lit(r["first"]))
+    place = passed.cast("long") * span + F.col("productid") - r["lo"]
+    rows = rows.select(
+        "*",
+        sparse_ids(place, F.col("__loc_pos"), wh.max_id("fact_inventory_snapshot"), 0, fanout, days * span)
+        .alias("fact_inventory_snapshot_id"),
+        params.created_at().alias("created_at"),
+        F.col("snapshot_date_key").alias("__date"),
+    ).drop("productid", "__loc_pos").hint("rebalance", "snapshot_date_key")
+    observe = audit_metrics("fact_inventory_snapshot", rows.columns, F.lit(True), ["snapshot_date_key"], calendar_bounds(wh))
+    written = wh.write("fact_inventory_snapshot", rows, segment="history", mode="segment", observe=observe,
+                       partition_by=["__date"], conform=False)
+    refuse_if_violated("fact_inventory_snapshot", written.metrics)
+    refuse_repeated_keys(wh, "fact_inventory_snapshot", written.path)
+    dates = wh.spark.read.parquet(written.path).groupBy("snapshot_date_key").agg(
+        F.count("*").alias("n"), F.max("fact_inventory_snapshot_id").alias("last")).collect()
+    wh.commit([
+        Written("fact_inventory_snapshot", f"snapshot_date_key={d['snapshot_date_key']}",
+                f"{written.path}/__date={d['snapshot_date_key']}", "segment", d["n"], d["last"])
+        for d in dates
+    ])
+    return sorted(d["snapshot_date_key"] for d in dates)
+
+
 # --------------------------------------------------------------------------- pipelines
 
 
-def full_load(wh: Warehouse, source, params: LoadParams | None = None) -> dict[str, int]:
+def full_load(wh: Warehouse, source, params: LoadParams | None = None, mark_purchases: bool = False) -> dict[str, int]:
     """Calendar, ten dimensions, all sales (replace), purchases (truncate), today's stock.
 
     The three facts and the watermark are published in one commit, so if one of them
-    fails, none has changed. Returns the row count of every warehouse table afterwards.
+    fails, none has changed. ``mark_purchases`` also stores the mark that purchase
+    increments start from. Returns the row count of every warehouse table afterwards.
     """
     params = params or LoadParams()
     wh.create()
     load_calendar(wh, params.calendar_start, params.calendar_end)
     load_dimensions(wh, source, params.load_date, params.extract_date)
     facts: list[Written] = []
-    _run_concurrently({
+    done = _run_concurrently({
         "sales": lambda: load_sales(wh, source, params, incremental=False, hold=facts),
         "purchases": lambda: load_purchases(wh, source, params, truncate=True, hold=facts),
         "inventory": lambda: load_inventory_snapshot(wh, source, params, hold=facts),
     })
-    wh.commit(facts)
+    _commit_with_marks(wh, facts, {SALES_PIPELINE: done["sales"].mark,
+                                   PURCHASE_PIPELINE: done["purchases"].mark if mark_purchases else None})
     return table_counts(wh)
 
 
+def _commit_with_marks(wh: Warehouse, facts: list[Written], marks: dict[str, str | None]) -> None:
+    """Publish fact batches and the marks they reach, all at once; a mark of None stays as it is."""
+    reached = {pipeline: mark for pipeline, mark in marks.items() if mark is not None}
+    wh.commit([*facts, *([_marks_version(wh, reached)] if reached else [])])
+
+
 def daily_incremental(wh: Warehouse, source, params: LoadParams) -> BatchResult:
     """Re-merge all dimensions on the load date, then append sales above the mark."""
     load_dimensions(wh, source, params.load_date, params.extract_date)
     return load_sales(wh, source, params, incremental=True)
 
 
+def nightly_refresh(wh: Warehouse, source, params: LoadParams) -> dict[str, BatchResult]:
+    """Bring a loaded warehouse up to the load date: dimensions, new sales, new purchases, today's stock.
+
+    Dimensions are merged and published first, as facts need their keys. The three fact
+    batches and both marks follow in one commit. A run that stops before it is started
+    again from the old marks, one that is repeated after it finds no new line and replaces
+    the snapshot of its own date.
+    """
+    load_dimensions(wh, source, params.load_date, params.extract_date)
+    facts: list[Written] = []
+    done = _run_concurrently({
+        "sales": lambda: load_sales(wh, source, params, incremental=True, hold=facts),
+        "purchases": lambda: load_purchases(wh, source, params, incremental=True, hold=facts),
+        "inventory": lambda: load_inventory_snapshot(wh, source, params, hold=facts),
+    })
+    _commit_with_marks(wh, facts, {SALES_PIPELINE: done["sales"].mark, PURCHASE_PIPELINE: done["purchases"].mark})
+    return done
+
+
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row count of every warehouse table, from the commit log where recorded."""
     out = {}

@@ -61,8 +61,11 @@ def fact_sales_rows(wh, segment: str | None = None) -> DataFrame:
     return with_natural_keys(wh, fact, _SALES_KEYS).select(*FACT_NK_COLUMNS)
 
 
-def fact_purchases_rows(wh) -> DataFrame:
-    fact = wh.read("fact_purchases")
+def fact_purchases_rows(wh, segment: str | None = None) -> DataFrame:
+    """``fact_purchases`` (or one of its segments) with natural keys."""
+    fact = wh.read_segment("fact_purchases", segment) if segment else wh.read("fact_purchases")
+    if fact is None:
+        fact = wh.read("fact_purchases").limit(0)
     keys = {
         "location_key": ("dim_location", "location_nk"),
         "vendor_key": ("dim_vendor", "vendor_nk"),

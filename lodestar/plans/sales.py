@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from lodestar.functions import date_key, elapsed_days, id_or_null, line_subtotal, money_times_qty
 from lodestar.functions.columns import ratio_round4_units, to_long_units
-from lodestar.operators.keys import bounded_broadcast, lookup
+from lodestar.operators.keys import bounded_broadcast, lookup, unknown_ids
 from lodestar.schemas import MONEY
 
 LINE_COLUMNS = ["salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount", "modifieddate"]
@@ -39,6 +39,14 @@ FACT_NK_COLUMNS = [
     "standard_cost_amount", "gross_margin_amount", "shipping_days", "on_time_delivery",
 ]
 
+# The source id behind each dimension key, and those of them in which 0 means missing.
+SOURCE_IDS = {
+    "promotion_nk": "specialofferid", "product_nk": "productid", "customer_nk": "customerid", "territory_nk": "territoryid",
+    "employee_nk": "salespersonid", "store_nk": "storeid", "ship_method_nk": "shipmethodid", "credit_card_nk": "creditcardid",
+}
+ZERO_IS_MISSING = ("promotion_nk", "employee_nk", "store_nk", "ship_method_nk", "credit_card_nk")
+
+
 @dataclass
 class Dim:
     """A dimension's rows that facts resolve against (current rows for type 2)."""
@@ -97,6 +105,26 @@ def order_context(order_header: DataFrame, sales_customer: DataFrame, customer_r
                   "customerid", "left")
 
 
+def newer_headers(order_header: DataFrame, edits: DataFrame) -> DataFrame:
+    """The header versions of ``edits`` that count: the latest of an order, unless the known one is later.
+
+    On a tie the edit counts. Orders that only ``edits`` know are included.
+    """
+    columns = order_header.columns
+    latest = edits.groupBy("salesorderid").agg(F.max_by(F.struct(*columns), "modifieddate").alias("__edit")).select("__edit.*")
+    known = order_header.join(latest.select("salesorderid"), "salesorderid", "left_semi")
+    known = known.select(F.col("salesorderid").alias("__id"), F.col("modifieddate").alias("__known"))
+    return latest.join(known, F.col("salesorderid") == F.col("__id"), "left").where(
+        F.col("__known").isNull() | (F.col("modifieddate") >= F.col("__known"))
+    ).select(*columns)
+
+
+def current_headers(order_header: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every order's header as the edits leave it."""
+    newer = newer_headers(order_header, edits)
+    return order_header.join(newer.select("salesorderid"), "salesorderid", "left_anti").unionByName(newer)
+
+
 def with_reason(lines: DataFrame, context: DataFrame) -> DataFrame:
     """Lines joined to their order context, with the reason a line cannot load."""
     ctx = context.withColumn("__order_known", F.lit(True))
@@ -258,7 +286,7 @@ def sales_candidate(
     lines = with_reason(current_lines(source.table("order_line"), above, upto), context)
     lines = add_measures(lines)
     lines = lookup(lines, dims.product.rows, "productid", "product_nk",
-                   ["product_nk", "product_key", "standard_cost"], dim_rows=dims.product.count)
+                   ["product_nk", "product_key", "standard_cost"], dim_rows=dims.product.count, spread="salesorderdetailid")
     if offers is None:
         offers = product_offers(source.table("offer_product"), dims.promotion, grain)
     offers = bounded_broadcast(offers, known_rows=_bound(source, "offer_product"))
@@ -286,6 +314,7 @@ def sales_candidate(
         (F.col("line_subtotal") - cost).cast(MONEY).alias("gross_margin_amount"),
         "shipping_days", "on_time_delivery",
         F.col("modifieddate").alias("line_modifieddate"),
+        *unknown_ids(SOURCE_IDS, ZERO_IS_MISSING),
     )
 
 

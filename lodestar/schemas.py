@@ -90,6 +90,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Header versions that arrive later, and dated extracts of stock.
+SOURCE_SCHEMAS["order_header_edit"] = SOURCE_SCHEMAS["order_header"]
+SOURCE_SCHEMAS["stock_extract"] = T.StructType([T.StructField("extract_date", _D), *SOURCE_SCHEMAS["product_inventory"].fields])
+
 # --------------------------------------------------------------------------- warehouse
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {

@@ -252,6 +252,11 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def read_stored(self, table: str) -> DataFrame | None:
+        """Current content of a fact with every column its files hold; None without files."""
+        paths = [c.path for c in self.live(table) if c.path]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read_segment(self, table: str, segment: str) -> DataFrame | None:
         for c in self.live(table):
             if c.segment == segment:

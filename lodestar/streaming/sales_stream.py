@@ -9,7 +9,8 @@ any order and any split into micro-batches.  Each micro-batch (``foreachBatch``)
 2. writes them as the sink segment named after the micro-batch id, so a
    micro-batch replayed after a failure replaces its own output;
 3. recomputes the monthly revenue figures of the months it touched and
-   publishes a new version of the small KPI table.
+   publishes them, as a new version of the small KPI table, together with the
+   rows in one commit. A stop before it leaves neither, a stop after it both.
 
 The sink is merge-on-read: for each line the rows of its latest version win,
 and among copies of that version the earliest micro-batch wins, so a later
@@ -33,7 +34,7 @@ from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import sales as S
 from lodestar.schemas import SOURCE_SCHEMAS
-from lodestar.sources import FrameSource, Warehouse
+from lodestar.sources import FrameSource, Warehouse, Written
 
 FACT_TABLE = "fact_sales_stream"
 KPI_TABLE = "kpi_sales_revenue_stream"
@@ -87,26 +88,27 @@ class SalesStream:
         rows = S.sales_candidate(src, self.dims, few_lines=True).withColumn("epoch", F.lit(epoch_id).cast("long"))
         w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment",
                           sort_within=["order_date_key"])
-        written = spark.read.parquet(w.path)
-        touched = written.select("sales_order_line_id", "order_date_key")
-        if self.wh.exists(FACT_TABLE):
+        # What the sink will hold; a replayed micro-batch replaces its own rows.
+        others = [c.path for c in self.wh.live(FACT_TABLE) if c.path and c.segment != w.segment]
+        sink = spark.read.parquet(w.path, *others)
+        touched = spark.read.parquet(w.path).select("sales_order_line_id", "order_date_key")
+        if others:
             # A new version may belong to another order; the old one's month changes too.
-            earlier = self.wh.read(FACT_TABLE).select("sales_order_line_id", "order_date_key")
+            earlier = spark.read.parquet(*others).select("sales_order_line_id", "order_date_key")
             touched = touched.unionByName(earlier.join(touched, "sales_order_line_id", "left_semi"))
         months = [
             r[0] for r in touched.where(F.col("order_date_key").isNotNull())
             .select(F.call_function("div", F.col("order_date_key"), F.lit(100)).alias("m")).distinct().collect()
         ]
-        self.wh.commit([w])
-        if months:
-            fresh = self._refresh_months(months)
-            if self.on_update is not None:
-                self.on_update(epoch_id, fresh)
-
-    def _refresh_months(self, months: list[int]) -> DataFrame:
-        """Recompute the revenue figures of ``months`` (``yyyymm``) and publish the KPI table."""
+        figures = [self._refreshed(sink, months)] if months else []
+        self.wh.commit([w, *figures])
+        if figures and self.on_update is not None:
+            stale = (F.col("year") * 100 + F.col("month")).isin(months)
+            self.on_update(epoch_id, spark.read.parquet(figures[0].path).where(stale))
+
+    def _refreshed(self, sink: DataFrame, months: list[int]) -> Written:
+        """The KPI table with the revenue of ``months`` (``yyyymm``) computed anew, written but not published."""
         in_months = F.call_function("div", F.col("order_date_key"), F.lit(100)).isin(months)
-        sink = self.wh.read(FACT_TABLE)
         lines = sink.where(in_months).select("sales_order_line_id").distinct()
         rows = resolve(sink.join(lines, "sales_order_line_id", "left_semi")).where(in_months)
         fresh = K.kpi_sales_revenue(rows, self.wh.read("dim_date"), days=self.days)
@@ -115,9 +117,7 @@ class SalesStream:
         if keep is not None:
             stale = (F.col("year") * 100 + F.col("month")).isin(months)
             out = keep.where(~stale).unionByName(fresh)
-        w = self.wh.write_and_commit(KPI_TABLE, out.select(*KPI_COLUMNS).coalesce(1))
-        stale = (F.col("year") * 100 + F.col("month")).isin(months)
-        return self.wh.spark.read.parquet(w.path).where(stale)
+        return self.wh.write(KPI_TABLE, out.select(*KPI_COLUMNS).coalesce(1))
 
     # -------------------------------------------------------------- reading
 

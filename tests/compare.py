@@ -11,6 +11,7 @@ import duckdb
 SOURCE_TABLES = (
     "order_line", "order_header", "product", "offer_product", "special_offer", "sales_customer",
     "person", "retail_store", "credit_card", "purchase_line", "product_inventory", "code_list",
+    "order_header_edit", "stock_extract",
 )
 
 

@@ -4,6 +4,7 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,24 @@ def test_stream_reads_a_file_and_a_folder_and_moves_a_line_to_another_order(spar
     stream.process(moved, 1)
     after = {r["month"]: r["net_sales"] for r in stream.kpi_rows().collect()}
     assert len(before) == 2 and before[5] - after[5] == 100 and after[6] - before[6] == 100
+
+
+def test_rows_and_figures_survive_a_stop_together(spark, monkeypatch):
+    src = golden_sales(spark)
+    wh = Warehouse(spark, new_scratch_folder(spark, "stream-wh"), fresh=True)
+    wh.create()
+    L.load_calendar(wh, dt.date(2011, 1, 1), dt.date(2012, 12, 31))
+    L.load_dimensions(wh, src, dt.date(2012, 1, 1))
+    stream, lines = SalesStream(wh, src), src.table("order_line")
+    with monkeypatch.context() as stop:  # stops before it publishes
+        stop.setattr(wh, "commit", lambda written: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream.process(lines, 0)
+    assert stream.fact_rows().count() == 0 and stream.kpi_rows().count() == 0
+    stream.process(lines, 0)  # stops after it published, before Spark notes the micro-batch as done
+    facts, months = stream.fact_rows().count(), sorted(map(str, stream.kpi_rows().collect()))
+    assert facts == 5 and len(months) == 2
+    stream.process(lines, 0)
+    stream.compact()
+    stream.process(lines, 0)
+    assert stream.fact_rows().count() == facts and sorted(map(str, stream.kpi_rows().collect())) == months
