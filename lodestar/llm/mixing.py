@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.storage import documents, store
+from lodestar.llm.storage import documents, numbered, store
 
 WEIGHTS = (5, 2, 1)
 #: No text is taken more often than this.
@@ -132,13 +132,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     Each comes as often as the schedule takes it, to the nearest whole copy, and its copies
     stand as far apart as the turns of its source. Partitions follow each other in that order.
     """
-    plan = mix(docs.select("doc_id", "source", "text"), weights).where("taken > 0")
-    copies = plan.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"), "slots").where("_copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max(F.struct("_copies", "slots")).alias("_plan")).select(F.col("doc_id").alias("_id"), "_plan")
-    repeated = docs.join(copies, docs["doc_id"] == copies["_id"])
-    copy = F.explode(F.sequence(F.lit(1), F.col("_plan._copies")))
-    repeated = repeated.withColumn("_copy", copy).withColumn("_slot", F.element_at("_plan.slots", F.least("_copy", F.size("_plan.slots"))))
-    return repeated.repartitionByRange("_slot", "_id").sortWithinPartitions("_slot", "_id", "_copy").select(*docs.columns)
+    rows = numbered(docs)
+    plan = mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights).where("taken > 0")
+    copies = plan.select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"), "slots").where("copies > 0")
+    repeated = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = repeated.withColumn("slot", F.element_at("slots", F.least("copy", F.size("slots"))))
+    return repeated.repartitionByRange("slot", "row").sortWithinPartitions("slot", "doc.doc_id", "row", "copy").select("doc.*")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
