@@ -34,6 +34,8 @@ def mark_copies(docs: DataFrame, digest=lambda text: F.sha2(text, 256), salts: i
         "copies",
     )
     shared = winners.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest")
+    # Stored, so that Spark sees how few these are before it decides whether texts have to be shuffled for them.
+    shared = store(shared, "clashes")
 
     member = texts.select("doc_id", "digest")
     plain = member.join(winners.join(shared, "digest", "left_anti"), "digest")
