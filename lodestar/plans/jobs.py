@@ -18,9 +18,11 @@ from lodestar.functions import date_key_of
 from lodestar.operators import checks as C
 from lodestar.operators.scd import classify_changes
 from lodestar.plans import analyses as A
+from lodestar.plans import cube
 from lodestar.plans import dimensions as D
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
+from lodestar.plans import planning as P
 from lodestar.plans import reports as R
 from lodestar.plans import revisions as V
 from lodestar.plans import sales as S
@@ -32,6 +34,7 @@ from lodestar.sources import FrameSource, ParquetSource, Warehouse, new_scratch_
 AS_OF_DATE = _dt.date(2025, 4, 15)
 RERUN_DATES = (_dt.date(2025, 7, 1), _dt.date(2025, 7, 2))
 LATE_CUTOFF = _dt.datetime(2025, 6, 1)
+FORECAST_FROM = _dt.date(2025, 4, 1)
 REFERENCE_CALENDAR = (_dt.date(2000, 1, 1), _dt.date(2015, 12, 31))
 
 _loaded: dict[tuple, str] = {}
@@ -356,6 +359,38 @@ def late_lines_report(spark: SparkSession, source_dir: str, cutoff: _dt.datetime
     return A.late_lines(wh, src)
 
 
+def catch_up_fact_sales(spark: SparkSession, source_dir: str, cutoff: _dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Months that change when a fact loaded from the changes before ``cutoff`` catches up with all lines."""
+    src = source(spark, source_dir)
+    wh = _dims_only(spark, src, "catch-up")
+    early = src.table("order_line").where(F.col("modifieddate") < F.lit(cutoff))
+    L.load_sales(wh, FrameSource({"order_line": early}, base=src), L.LoadParams(), incremental=False)
+    return V.catch_up_sales(wh, src, L.LoadParams())
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals at every level of period, product and territory, stored as a warehouse table."""
+    return cube.store_sales_cube(loaded_warehouse(spark, source_dir))
+
+
+def basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that are bought together, as association rules over all orders."""
+    return P.basket_rules(loaded_warehouse(spark, source_dir, grain="line").read_stored("fact_sales"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, first: _dt.date = FORECAST_FROM) -> DataFrame:
+    """Expected and actual units per product in the three months from ``first``."""
+    wh = loaded_warehouse(spark, source_dir, grain="line")
+    return P.demand_forecast(wh.read_stored("fact_sales"), wh.read("dim_product").where("is_current"), first)
+
+
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock counts that the goods received and shipped since the count before do not explain."""
+    src, wh = source(spark, source_dir), loaded_warehouse(spark, source_dir, grain="line")
+    return P.stock_reconciliation(wh.read_stored("fact_sales"), src.table("purchase_line"), src.table("stock_extract"),
+                                  wh.read("dim_product").where("is_current"))
+
+
 def sales_margin_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Margin of each line by the product version of its order date, and how it differs from the stored one."""
     fact = loaded_warehouse(spark, source_dir, grain="line").read_stored("fact_sales")
@@ -624,6 +659,10 @@ FROM s FULL JOIN p USING (ym)"""
 ORACLE_SQL: dict[str, str] = {
     "fact_purchases_incremental": FACT_PURCHASES_INCREMENTAL_SQL,
     "revise_fact_sales": V.REVISE_FACT_SALES_SQL,
+    "catch_up_fact_sales": V.CATCH_UP_FACT_SALES_SQL,
+    "sales_cube": cube.SALES_CUBE_SQL,
+    "basket_rules": P.BASKET_RULES_SQL,
+    "stock_reconciliation": P.STOCK_RECONCILIATION_SQL,
     "nightly_refresh": NIGHTLY_REFRESH_SQL,
     "snapshot_history": A.SNAPSHOT_HISTORY_SQL,
     "late_lines_report": A.LATE_LINES_SQL,
