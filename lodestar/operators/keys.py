@@ -2,8 +2,8 @@
 
 ``assign_keys`` numbers rows ``start + 1, start + 2, ...`` in a given order
 without ever moving all rows into one task (a global ``row_number`` would).
-Rows are cut into equal-width ranges of a numeric ordering column; one small
-aggregate counts each range, a running sum of those counts (one value per
+Rows are cut into ranges of about equal size, at quantiles of a numeric ordering
+column, so uneven ids give even tasks; one small aggregate counts each range, a running sum of those counts (one value per
 range) gives each range its offset, and ``row_number`` runs inside each range.
 
 ``lookup`` resolves a natural key to a dimension's surrogate key with a left
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +89,20 @@ def unknown_ids(source_ids: dict[str, str], zero_is_missing: Sequence[str] = ())
     return [F.when(F.col(nk).isNull(), c).alias(f"unknown_{nk}") for nk, c in ids.items()]
 
 
+def with_range(df: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Add ``__range``, the number of the range that ``column`` falls in, of at most ``ranges`` about even ones.
+
+    Equal values share a range and greater ones never have a lower number; NULLs get -1.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(df.stat.approxQuantile(column, shares, 1 / (4 * ranges))))
+    value = df.withColumn("__value", F.col(column).cast("double"))
+    splits = [-float("inf"), *bounds, float("inf")]
+    found = Bucketizer(splits=splits, inputCol="__value", outputCol="__found", handleInvalid="keep").transform(value)
+    number = F.when(F.col("__value").isNull(), -1).otherwise(F.col("__found")).cast(T.LongType())
+    return found.withColumn("__range", number).drop("__value", "__found")
+
+
 def assign_keys(
     df: DataFrame,
     key_col: str,
@@ -118,7 +133,7 @@ def assign_keys(
     if stats is None:
         r = df.agg(F.count(F.lit(1)).alias("n"), F.min(range_col).alias("lo"), F.max(range_col).alias("hi")).first()
         stats = (r["n"], r["lo"], r["hi"])
-    n, lo, hi = stats
+    n, lo, _ = stats
     if not n:
         return df.withColumn(key_col, F.lit(None).cast(T.LongType())).limit(0), 0, start
     ranges = min(MAX_RANGES, max(1, -(-n // rows_per_range))) if lo is not None else 1
@@ -127,9 +142,7 @@ def assign_keys(
         framed = df.withColumn("__range", F.lit(0).cast(T.LongType()))
         offsets = spark.createDataFrame([(0, start)], "__range long, __offset long")
     else:
-        width = max(1, -(-(int(hi) - int(lo) + 1) // ranges))
-        rng = F.call_function("div", F.col(range_col) - F.lit(int(lo)), F.lit(width)).cast(T.LongType())
-        framed = df.withColumn("__range", F.coalesce(rng, F.lit(-1).cast(T.LongType())))
+        framed = with_range(df, range_col, ranges)
         counts = framed.groupBy("__range").count().collect()
         acc = start
         rows = []

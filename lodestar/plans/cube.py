@@ -57,8 +57,9 @@ def sales_cube(wh) -> DataFrame:
     Sums are taken at the finest level first and rolled up from there. Levels are named in
     columns of their own, so an unknown category is told from the total over all of them.
     """
-    fact = lookup(wh.read_stored("fact_sales") or wh.read("fact_sales").withColumn("customer_nk", F.lit(None).cast("long")),
-                  wh.read("dim_product"), "product_key", "product_key", ["category", "subcategory"], dim_rows=wh.row_count("dim_product"))
+    fact = lookup(wh.read("fact_sales"), wh.read("dim_product"), "product_key", "product_key", ["category", "subcategory"],
+                  dim_rows=wh.row_count("dim_product"))
+    fact = lookup(fact, wh.read("dim_customer"), "customer_key", "customer_key", ["customer_nk"], dim_rows=wh.row_count("dim_customer"))
     fact = lookup(fact, wh.read("dim_territory"), "territory_key", "territory_key", ["group", "name"],
                   {"group": "territory_group", "name": "territory"}, dim_rows=wh.row_count("dim_territory"))
     fact = fact.select(*year_month(), "*").withColumn("quarter", F.ceil(F.col("month") / 3).cast("int"))

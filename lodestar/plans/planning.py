@@ -5,27 +5,22 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.plans import dimensions as D
 from lodestar.plans import sales as S
-from lodestar.sources import new_scratch_folder
+from lodestar.sources import written_once
 
 #: A set of products counts as bought together from this share of all baskets, and from so many baskets.
 MIN_SUPPORT_PER_MILLE = 2
 MIN_BASKETS = 5
-#: Months that a forecast learns from, and months that it covers.
-HISTORY_MONTHS = 24
+#: Months that a forecast covers, most and fewest months that it learns from, and how much less each earlier one weighs.
 FORECAST_MONTHS = 3
-#: Most that sales are taken to grow or shrink in a year.
-MAX_GROWTH = 2.0
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+HISTORY_MONTHS = 24
+FEWEST_MONTHS = 6
+MONTHLY_DECAY = 0.9
+BILLION = 1_000_000_000
 
 
 def basket_rules(fact: DataFrame) -> DataFrame:
@@ -37,7 +32,7 @@ def basket_rules(fact: DataFrame) -> DataFrame:
     itself, so the counts behind a rule come from the same table.
     """
     baskets = fact.where("product_nk IS NOT NULL").groupBy("sales_order_id").agg(F.collect_set("product_nk").alias("items"))
-    baskets = _stored(baskets.select("items"), "baskets")
+    baskets = written_once(baskets.select("items"), "baskets")
     n = baskets.count()
     least = max(MIN_BASKETS, -(-n * MIN_SUPPORT_PER_MILLE // 1000))
     if n < least:
@@ -45,7 +40,7 @@ def basket_rules(fact: DataFrame) -> DataFrame:
             [], "antecedent array<bigint>, consequent bigint, orders_together bigint, support double, confidence double, lift double")
     # Half a basket below the limit, so that rounding of the share cannot move it.
     model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(baskets)
-    sets = _stored(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"), "frequent-sets")
+    sets = written_once(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"), "frequent-sets")
     rules = sets.where(F.size("items") > 1).select("items", F.col("freq").alias("orders_together"), F.explode("items").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     known = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("with_antecedent"))
@@ -59,34 +54,28 @@ def basket_rules(fact: DataFrame) -> DataFrame:
 def demand_forecast(fact: DataFrame, products: DataFrame, first: _dt.date) -> DataFrame:
     """Units that each product is expected to sell in the three months from ``first``, and what it did sell.
 
-    ``fact`` holds stored sales rows at line grain. The yearly growth of all sales brings a
-    product's last 24 months to the level of the month to forecast; the forecast is the
-    mean of the middle half of them, so single large orders and gaps don't carry it away.
-    Months before the first sale within that time don't count, but for the last six.
-    Only sales before ``first`` are learned from.
+    ``fact`` holds stored sales rows at line grain. The forecast is the exponentially
+    weighted mean of the product's months before ``first``, up to ``HISTORY_MONTHS`` and
+    from its first sale on, but at least ``FEWEST_MONTHS``. Each product's sales are added
+    up in one pass; later sales change no forecast.
     """
+    def month_of(key: Column) -> Column:
+        return F.call_function("div", key, F.lit(10000)) * 12 + F.call_function("div", key, F.lit(100)) % 100 - 1
+
     origin = first.year * 12 + first.month - 1
-    month = F.call_function("div", F.col("order_date_key"), F.lit(10000)) * 12 + F.call_function("div", F.col("order_date_key"), F.lit(100)) % 100 - 1
-    age = (F.lit(origin) - month).cast("int")
-    sold = fact.where("product_nk IS NOT NULL").select("product_nk", age.alias("age"), "order_qty")
-    sold = sold.where(F.col("age").between(1 - FORECAST_MONTHS, HISTORY_MONTHS)).groupBy("product_nk", "age").agg(F.sum("order_qty").alias("units"))
-    sold = _stored(sold, "monthly-demand")
-    year = lambda a, b: F.sum(F.when(F.col("age").between(a, b), F.col("units")))
-    recent, before = sold.agg(year(1, 12), year(13, 24)).first()
-    growth = min(MAX_GROWTH, max(1 / MAX_GROWTH, recent / before)) if recent and before and before > 0 else 1.0
-
-    by_product = sold.groupBy("product_nk").agg(F.map_from_entries(F.collect_list(F.struct("age", "units"))).alias("units"))
-    rows = products.select("product_nk").join(by_product, "product_nk", "left")
-    units = lambda a: F.coalesce(F.try_element_at("units", a.cast("int")), F.lit(0))
-    oldest = F.coalesce(F.array_max(F.map_keys("units")), F.lit(0))
-    level = F.transform(F.sequence(F.lit(1), F.greatest(oldest, F.lit(6))), lambda a: units(a) * F.pow(F.lit(growth), a / 12))
-    rows = rows.withColumn("level", F.array_sort(level)).withColumn("cut", F.floor(F.size("level") / 4).cast("int"))
-    middle = F.slice("level", F.col("cut") + 1, F.size("level") - 2 * F.col("cut"))
-    mean = F.aggregate(middle, F.lit(0.0), lambda a, x: a + x) / F.size(middle)
-    rows = rows.withColumn("mean", F.greatest(mean, F.lit(0.0)))
-    ahead = [F.struct(F.lit((origin + k) // 12 * 100 + (origin + k) % 12 + 1).alias("month"),
-                      (F.col("mean") * growth ** (k / 12)).alias("units_forecast"),
-                      units(F.lit(-k)).cast("long").alias("units_actual")) for k in range(FORECAST_MONTHS)]
+    age, units = F.lit(origin) - month_of(F.col("order_date_key")), F.col("order_qty")
+    # Weights in whole billionths add up to the same in any order.
+    weight = F.round(F.pow(F.lit(MONTHLY_DECAY), age) * BILLION).cast("long")
+    weighted = F.sum(F.when(age.between(1, HISTORY_MONTHS), units * weight)) / BILLION
+    actual = [F.coalesce(F.sum(F.when(age == -k, units)), F.lit(0)).alias(f"actual{k}") for k in range(FORECAST_MONTHS)]
+    sold = fact.where("product_nk IS NOT NULL").groupBy("product_nk").agg(weighted.alias("weighted"), F.max(age).alias("oldest"), *actual)
+
+    months = F.least(F.greatest("oldest", F.lit(FEWEST_MONTHS)), F.lit(HISTORY_MONTHS))
+    weights = MONTHLY_DECAY * (1 - F.pow(F.lit(MONTHLY_DECAY), months)) / (1 - MONTHLY_DECAY)
+    rows = products.select("product_nk").join(sold, "product_nk", "left")
+    expected = F.greatest(F.coalesce(F.col("weighted") / weights, F.lit(0.0)), F.lit(0.0))
+    ahead = [F.struct(F.lit((origin + k) // 12 * 100 + (origin + k) % 12 + 1).alias("month"), expected.alias("units_forecast"),
+                      F.coalesce(f"actual{k}", F.lit(0)).cast("long").alias("units_actual")) for k in range(FORECAST_MONTHS)]
     return rows.select("product_nk", F.explode(F.array(*ahead)).alias("m")).select("product_nk", "m.*")
 
 

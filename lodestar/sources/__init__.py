@@ -1,7 +1,7 @@
 """Sources (Parquet, JDBC, in-memory frames) and warehouse storage."""
 
 from lodestar.sources.tables import FrameSource, JdbcSource, ParquetSource, conform
-from lodestar.sources.warehouse import Warehouse, Written, new_scratch_folder, scratch_root
+from lodestar.sources.warehouse import Warehouse, Written, new_scratch_folder, scratch_root, written_once
 
 __all__ = [
     "FrameSource",
@@ -12,4 +12,5 @@ __all__ = [
     "conform",
     "new_scratch_folder",
     "scratch_root",
+    "written_once",
 ]

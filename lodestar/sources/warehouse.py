@@ -90,6 +90,13 @@ def new_scratch_folder(spark: SparkSession, prefix: str) -> str:
     return f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new working folder and read it from there, so that later steps don't compute it again."""
+    path = new_scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """The fifteen warehouse tables under ``root``."""
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from lodestar.operators.keys import assign_keys, bounded_broadcast, lookup, row_bound
+from lodestar.operators.keys import assign_keys, bounded_broadcast, lookup, row_bound, with_range
 
 
 def test_assign_keys_dense_unique_and_ordered_across_ranges(spark):
@@ -13,6 +13,16 @@ def test_assign_keys_dense_unique_and_ordered_across_ranges(spark):
     assert [r.id for r in rows] == [None] + sorted(i for i in ids if i is not None)
 
 
+def test_key_ranges_are_even_when_ids_are_not(spark):
+    # Two dense stretches of ids far apart, as versions of two dates give, and one id far off.
+    df = spark.range(4000).select(F.when(F.col("id") < 2000, F.col("id")).otherwise(F.col("id") + 20 * 10**15).alias("id"))
+    df = df.unionByName(spark.createDataFrame([(9 * 10**18,)], "id long"))
+    sizes = [r["count"] for r in with_range(df, "id", 8).groupBy("__range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 500
+    rows = assign_keys(df, "k", "id", ["id"], rows_per_range=500)[0].orderBy("id").collect()
+    assert [r.k for r in rows] == list(range(1, 4002))
+
+
 def test_assign_keys_empty(spark):
     df = spark.createDataFrame([], "id long")
     keyed, n, last = assign_keys(df, "k", "id", ["id"], start=5)
