@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import T0, golden_sales, ts
+from lodestar.plans import jobs as J
 from lodestar.plans import load as L
 from lodestar.plans import planning as P
 from lodestar.plans import revisions as V
@@ -116,3 +117,12 @@ def test_stock_that_movements_do_not_explain(spark):
     fact = spark.createDataFrame([(1, 20110307, 6), (1, 20110308, 1), (1, None, 50), (None, 20110307, 50), (1, 20110315, 50)], "product_nk long, ship_date_key int, order_qty int")
     rows = P.stock_reconciliation(fact, bought, stock, spark.createDataFrame([(1,), (2,)], "product_nk long")).collect()
     assert sorted(tuple(r) for r in rows) == [(1, 20110308, 15, 5, 6, 12, -2), (1, 20110315, 12, 2, 1, 12, -1)]
+
+
+def test_forecast_beats_last_years_sales(spark, data_dir):
+    """On months held out, its errors add up to less than those of repeating the same month of the year before."""
+    this, last = (J.demand_forecast(spark, f"{data_dir}/sf0.001", dt.date(year, 4, 1)) for year in (2025, 2024))
+    last = last.select("product_nk", (F.col("month") + 100).alias("month"), F.col("units_actual").alias("repeated"))
+    error = lambda c: F.sum(F.abs(F.col(c) - F.col("units_actual")))
+    ours, naive = this.join(last, ["product_nk", "month"]).agg(error("units_forecast"), error("repeated")).first()
+    assert ours <= 0.85 * naive
