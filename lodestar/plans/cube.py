@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from itertools import product
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.keys import lookup
+from lodestar.operators.keys import bounded_broadcast, lookup
 from lodestar.plans import dimensions as D
 from lodestar.plans import sales as S
 from lodestar.plans.reports import year_month
 from lodestar.schemas import SUM_MONEY
+from lodestar.sources.warehouse import written_once
 
 #: Each hierarchy's level column, with the columns that its levels add from the top down.
 HIERARCHIES = {
@@ -17,6 +22,10 @@ HIERARCHIES = {
     "product_level": {"category": "category", "subcategory": "subcategory"},
     "territory_level": {"group": "territory_group", "territory": "territory"},
 }
+#: The number of a cell is the sum of the numbers of its places. Those of a hierarchy are multiples of its
+#: unit, and there are fewer than this many of them, so that the sum of each cell is another one.
+PLACES = {"period_level": 1 << 16, "product_level": 1 << 26, "territory_level": 1 << 20}
+UNITS = {"period_level": 1 << 46, "product_level": 1 << 20, "territory_level": 1}
 FINEST = [column for levels in HIERARCHIES.values() for column in levels.values()]
 CELL = [c for level, levels in HIERARCHIES.items() for c in (level, *levels.values())]
 
@@ -32,23 +41,39 @@ def _levels(level: str) -> Column:
     return F.array(*[at(depth) for depth in range(len(columns) + 1)])
 
 
-def at_every_level(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every combination of levels, with the columns of ``CELL``."""
-    others = [c for c in rows.columns if c not in FINEST]
-    for level, levels in HIERARCHIES.items():
-        kept = [c for c in rows.columns if c not in levels.values()]
-        rows = rows.select(*kept, F.explode(_levels(level)).alias("__at")).select(*kept, "__at.*")
-    return rows.select(*CELL, *others)
+def _places(leaves: DataFrame, level: str) -> DataFrame:
+    """Number every place of a hierarchy that has sales, once for each of the finest values below it."""
+    columns = list(HIERARCHIES[level].values())
+    found = leaves.select(*columns).distinct().withColumn("at", F.explode(_levels(level)))
+    number = F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("at")).cast("long") * UNITS[level]
+    return found.select(*columns, "at", number.alias("place"))
+
+
+def _with_places(rows: DataFrame, places: dict[str, DataFrame]) -> DataFrame:
+    """Put the numbers of all places that a row counts for in the place of its levels."""
+    for level, found in places.items():
+        columns = list(HIERARCHIES[level].values())
+        above = found.groupBy(*[F.col(c).alias(f"__{c}") for c in columns]).agg(F.collect_list("place").alias(level))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns])
+        rows = rows.join(bounded_broadcast(above), same).drop(*columns, *[f"__{c}" for c in columns])
+    return rows
+
+
+def _cells(row: Column) -> Column:
+    """The numbers of all cells that a row with places counts for: one for each combination of levels."""
+    depths = [range(len(levels) + 1) for levels in HIERARCHIES.values()]
+    return F.array(*[sum((row[level][i] for level, i in zip(HIERARCHIES, at)), F.lit(0)) for at in product(*depths)])
 
 
 def _distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Exact distinct values of ``column`` per cell.
 
-    Each value's rows come together once; repeating them for all levels and dropping
-    the repeats then happens in place, and only counts per cell are shuffled again.
+    The places of each value come together in one row, which then names each of its cells
+    once; so values are shuffled once, and only counts per cell after that.
     """
-    found = rows.where(F.col(column).isNotNull()).select(column, *FINEST).distinct().repartition(column)
-    return at_every_level(found).dropDuplicates([column, *CELL]).groupBy(*CELL).agg(F.count(F.lit(1)).alias(name))
+    found = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.collect_set(F.struct(*HIERARCHIES)).alias("found"))
+    cells = F.array_distinct(F.flatten(F.transform("found", _cells)))
+    return found.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias(name))
 
 
 def sales_cube(wh) -> DataFrame:
@@ -64,11 +89,19 @@ def sales_cube(wh) -> DataFrame:
                   {"group": "territory_group", "name": "territory"}, dim_rows=wh.row_count("dim_territory"))
     fact = fact.select(*year_month(), "*").withColumn("quarter", F.ceil(F.col("month") / 3).cast("int"))
     sums = {"revenue": "total_due_line", "net_sales": "line_subtotal", "gross_margin": "gross_margin_amount", "units": "order_qty"}
-    base = fact.groupBy(*FINEST).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
-    measures = at_every_level(base).groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in sums])
-    parts = measures.unionByName(_distinct(fact, "sales_order_number", "orders"), allowMissingColumns=True)
-    parts = parts.unionByName(_distinct(fact, "customer_nk", "customers"), allowMissingColumns=True)
-    cells = parts.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in (*sums, "orders", "customers")])
+    base = written_once(fact.groupBy(*FINEST).agg(*[F.sum(c).alias(name) for name, c in sums.items()]), "sales-by-leaf")
+    places = {level: _places(base, level) for level in HIERARCHIES}
+    row = F.struct(*HIERARCHIES)
+    measures = _with_places(base, places).select(F.explode(_cells(row)).alias("cell"), *sums)
+    measures = measures.groupBy("cell").agg(*[F.sum(name).alias(name) for name in sums])
+    placed = _with_places(fact.select("sales_order_number", "customer_nk", *FINEST), places)
+    parts = measures.unionByName(_distinct(placed, "sales_order_number", "orders"), allowMissingColumns=True)
+    parts = parts.unionByName(_distinct(placed, "customer_nk", "customers"), allowMissingColumns=True)
+    cells = parts.groupBy("cell").agg(*[F.sum(name).alias(name) for name in (*sums, "orders", "customers")])
+    for level, found in places.items():
+        named = found.select(F.col("place").alias("__place"), "at").distinct()
+        place = F.col("cell") % (UNITS[level] * PLACES[level]) - F.col("cell") % UNITS[level]
+        cells = cells.join(bounded_broadcast(named), place == F.col("__place")).select(*cells.columns, "at.*")
     money = [F.col(name).cast(SUM_MONEY).alias(name) for name in ("revenue", "net_sales", "gross_margin")]
     return cells.select(*CELL, *money, "units", "orders", F.coalesce("customers", F.lit(0).cast("long")).alias("customers"))
 

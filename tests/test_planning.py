@@ -13,7 +13,7 @@ from lodestar.plans import jobs as J
 from lodestar.plans import load as L
 from lodestar.plans import planning as P
 from lodestar.plans import revisions as V
-from lodestar.plans.cube import store_sales_cube
+from lodestar.plans.cube import sales_cube, store_sales_cube
 from lodestar.schemas import SOURCE_SCHEMAS
 from lodestar.sources import FrameSource, Warehouse, new_scratch_folder
 
@@ -75,6 +75,13 @@ def test_cube_is_replaced_and_adds_up(spark):
     assert [(r.orders, r.units) for r in unknown] == [(1, 1)]
 
 
+def test_cube_moves_each_order_and_customer_once(spark):
+    plan = sales_cube(loaded(spark, golden_sales(spark)))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    for column in ("sales_order_number", "customer_nk"):
+        assert sum(f"hashpartitioning({column}#" in line for line in moved) == 1, column
+
+
 def test_basket_rules_equal_counting_every_subset(spark):
     baskets = [{1, 2, 3}] * 6 + [{1, 2}] * 3 + [{3, 4}] * 4 + [{4}] * 5 + [{2, 5}] * 5
     rows = [(o, p) for o, basket in enumerate(baskets) for p in [*basket, *basket, None]] + [(99, None)]
