@@ -7,19 +7,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.storage import documents
+from lodestar.llm.storage import documents, store
 from lodestar.llm.text import row_chunks
 
 #: n-grams of one, two and three characters share this many counters.
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
-#: Labelled documents a model is fitted on at most; more do not change it noticeably.
-TRAINING_ROWS = 20_000
-#: Of these, so many are compared with the rest to learn how well a text usually fits its language.
-COMPARED_ROWS = 4_000
 #: A text fits if it is no further below its language's median than this many times the
 #: distance that nine in ten labelled texts keep; one of ``SHORT`` n-grams may be sqrt(2) times as far.
 SLACK = 5.0
@@ -62,19 +58,27 @@ def _own_fit(text: str, smooth: np.ndarray, total: float) -> tuple[int, float]:
     return len(grams), float(times @ np.log(smooth[found] - times)) / len(grams) - float(np.log(total - len(grams)))
 
 
-def _room(n: np.ndarray | int) -> np.ndarray | float:
+def _room(n: int) -> float:
     """How much further than a long text one of ``n`` n-grams may be from its language."""
-    return np.sqrt(1 + SHORT / n)
+    return float(np.sqrt(1 + SHORT / n))
 
 
-def _limits(fits: pd.DataFrame, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _by_language(fits: DataFrame, value: Column, share: float, languages: tuple[str, ...], default: float) -> np.ndarray:
+    """The value that ``share`` of each language's texts do not exceed, over all of them; ``default`` without any.
+
+    Values are told apart to a thousandth, so a language's table of them is short however many texts it has.
+    """
+    found = dict(fits.groupBy("lang").agg(F.percentile(F.round(value, 3), share)).collect())
+    return np.array([found.get(lang, default) for lang in languages], float)
+
+
+def _limits(fits: DataFrame, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """``typical`` and ``slack`` of each language from ``lang, n, fit`` of its texts; no limit without any."""
-    typical, slack = np.zeros(len(languages)), np.full(len(languages), np.inf)
-    for lang, own in fits.groupby("lang"):
-        at = languages.index(lang)
-        typical[at] = own["fit"].median()
-        slack[at] = max(0.1, SLACK * ((own["fit"] - typical[at]).abs() / _room(own["n"])).quantile(0.9))
-    return typical, slack
+    typical = _by_language(fits, F.col("fit"), 0.5, languages, 0.0)
+    medians = fits.sparkSession.createDataFrame([*zip(languages, typical.tolist())], "lang string, typical double")
+    apart = F.abs(F.col("fit") - F.col("typical")) / F.sqrt(1 + SHORT / F.col("n"))
+    far = _by_language(fits.join(F.broadcast(medians), "lang"), apart, 0.9, languages, np.inf)
+    return typical, np.maximum(0.1, SLACK * far)
 
 
 def _counts(batches):
@@ -90,16 +94,14 @@ def _counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
 
 
-def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit on ``text`` and ``lang`` of at most about ``max_rows`` rows, chosen by a hash of ``doc_id``.
+def fit(labelled: DataFrame) -> Model:
+    """Fit on ``text`` and ``lang`` of all rows that have both.
 
-    Rows without a text or a label are left out. Only the counters, whose number is
-    languages times ``BUCKETS``, and two numbers for each of ``COMPARED_ROWS`` reach the driver.
+    Only the counters, whose number is languages times ``BUCKETS``, and two numbers
+    for each language reach the driver.
     """
-    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    total, place = max(1, usable.count()), F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = usable.where(place < min(1.0, max_rows / total) * 1_000_000)
-    rows = chosen.select("lang", "text").mapInArrow(_counts, "lang string, bucket long, n long")
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
+    rows = usable.mapInArrow(_counts, "lang string, bucket long, n long")
     counted = rows.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(counted["lang"].unique()))
     counts = np.zeros((BUCKETS + 1, len(languages)))
@@ -116,8 +118,7 @@ def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
             n, fit = zip(*fits) if fits else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(n, pa.int64()), pa.array(fit, pa.float64())], ["lang", "n", "fit"])
 
-    compared = chosen.where(place < min(1.0, min(max_rows, COMPARED_ROWS) / total) * 1_000_000).select("lang", "text")
-    fits = compared.mapInArrow(compare, "lang string, n long, fit double").toPandas()
+    fits = store(usable.mapInArrow(compare, "lang string, n long, fit double"), "language-fits")
     log_prior = np.log(np.maximum(counts[BUCKETS], 1))
     return Model(languages, np.log(smooth / smooth.sum(axis=0)), log_prior, *_limits(fits, languages))
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ def test_language_of_odd_texts(spark):
     assert language_id.identify(docs, nobody).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_language_model_counts_every_labelled_text(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 20000, 'en', 'fr') AS lang", "if(id < 20000, 'the cat', 'le chat') AS text")
+    model = language_id.fit(docs)
+    assert model.languages == ("en", "fr") and np.exp(model.log_prior).round().tolist() == [20_000, 10_000]
+
+
 def test_texts_in_unknown_languages_are_dropped(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rng = random.Random(4)
