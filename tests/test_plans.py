@@ -7,7 +7,7 @@ from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import reports as R
 from lodestar.plans import sales as S
-from lodestar.sources import ParquetSource
+from lodestar.sources import ParquetSource, Warehouse, new_scratch_folder
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -57,3 +57,13 @@ def test_reports_aggregate_without_sorting_the_fact(loaded):
     plans.append(_plan(R.inventory_on_hand_by_location(loaded, 20250701)))
     for plan in plans:
         assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_wide_rows_are_not_interpreted(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    for chosen, used in (("65535", "8000"), ("20000", "20000")):  # Spark's default, and one that somebody set
+        spark.conf.set(limit, chosen)
+        Warehouse(spark, new_scratch_folder(spark, "limit"), fresh=True)
+        assert spark.conf.get(limit) == used
+    spark.conf.set(limit, before)
