@@ -79,7 +79,7 @@ def test_cube_moves_each_order_and_customer_once(spark):
     plan = sales_cube(loaded(spark, golden_sales(spark)))._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     for column in ("sales_order_number", "customer_nk"):
-        assert sum(f"hashpartitioning({column}#" in line for line in moved) == 1, column
+        assert sum(f"{column}#" in line.partition("hashpartitioning(")[2] for line in moved) == 1, column
 
 
 def test_basket_rules_equal_counting_every_subset(spark):
