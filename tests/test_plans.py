@@ -67,3 +67,17 @@ def test_wide_rows_are_not_interpreted(spark):
         Warehouse(spark, new_scratch_folder(spark, "limit"), fresh=True)
         assert spark.conf.get(limit) == used
     spark.conf.set(limit, before)
+
+
+def test_sales_batches_are_written_unsorted(spark):
+    files, folder = "spark.sql.maxConcurrentOutputFileWriters", new_scratch_folder(spark, "parts")
+    before = spark.conf.get(files)
+    spark.conf.set(files, "0")
+    Warehouse(spark, new_scratch_folder(spark, "files"), fresh=True)
+    # A task that has opened so many files sorts the rest of its rows after all.
+    assert int(spark.conf.get(files)) > len(("fact", "quarantine"))
+    spark.sql(f"CREATE TABLE batch_parts (id BIGINT, part STRING) USING parquet PARTITIONED BY (part) LOCATION '{folder}'")
+    plan = spark.sql("EXPLAIN INSERT INTO batch_parts SELECT id, IF(id % 9 = 0, 'quarantine', 'fact') FROM range(99)").first()[0]
+    spark.sql("DROP TABLE batch_parts")
+    spark.conf.set(files, before)
+    assert "Insert" in plan and "Sort" not in plan
