@@ -27,14 +27,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.keys import bounded_broadcast
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import sales as S
 from lodestar.schemas import SOURCE_SCHEMAS
-from lodestar.sources import FrameSource, Warehouse, Written
+from lodestar.sources import FrameSource, Warehouse, Written, written_once
 
 FACT_TABLE = "fact_sales_stream"
 KPI_TABLE = "kpi_sales_revenue_stream"
@@ -54,12 +55,27 @@ def order_line_stream(spark: SparkSession, folder: str, pattern: str = "order_li
     return reader.parquet(f"{folder}/{pattern}")
 
 
+def winning(rows: DataFrame) -> DataFrame:
+    """Rows of each line's latest version, from its earliest micro-batch.
+
+    A micro-batch holds one version of a line, so only lines that came in several have to be
+    judged. They are few: whole rows are neither moved nor sorted to find them.
+    """
+    line = F.col("sales_order_line_id") == F.col("__line")
+    again = rows.groupBy(F.col("sales_order_line_id").alias("__line")).agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
+    again = written_once(again.where("first < last").select("__line"), "lines-again")
+    n = again.count()
+    if not n:
+        return rows
+    newest = F.max_by("epoch", F.struct("line_modifieddate", -F.col("epoch"))).alias("__epoch")
+    kept = rows.join(bounded_broadcast(again, known_rows=n), line).groupBy("__line").agg(newest)
+    judged = rows.join(bounded_broadcast(kept, known_rows=n), line, "left")
+    return judged.where(F.col("__epoch").isNull() | (F.col("epoch") == F.col("__epoch"))).drop("__line", "__epoch")
+
+
 def resolve(rows: DataFrame) -> DataFrame:
-    """Rows of each line's latest version, from its earliest micro-batch; loadable lines only."""
-    w = Window.partitionBy("sales_order_line_id")
-    latest = rows.withColumn("__m", F.max("line_modifieddate").over(w)).where(F.col("line_modifieddate") == F.col("__m"))
-    first = latest.withColumn("__e", F.min("epoch").over(w)).where(F.col("epoch") == F.col("__e"))
-    return first.where(F.col("reason").isNull()).drop("__m", "__e")
+    """The winning rows of lines that load."""
+    return winning(rows).where(F.col("reason").isNull())
 
 
 class SalesStream:
@@ -86,8 +102,7 @@ class SalesStream:
         spark = batch.sparkSession
         src = FrameSource({"order_line": batch}, base=self.source)
         rows = S.sales_candidate(src, self.dims, few_lines=True).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment",
-                          sort_within=["order_date_key"])
+        w = self.wh.write(FACT_TABLE, rows, segment=f"epoch-{epoch_id:012d}", mode="segment")
         # What the sink will hold; a replayed micro-batch replaces its own rows.
         others = [c.path for c in self.wh.live(FACT_TABLE) if c.path and c.segment != w.segment]
         sink = spark.read.parquet(w.path, *others)
@@ -109,8 +124,7 @@ class SalesStream:
     def _refreshed(self, sink: DataFrame, months: list[int]) -> Written:
         """The KPI table with the revenue of ``months`` (``yyyymm``) computed anew, written but not published."""
         in_months = F.call_function("div", F.col("order_date_key"), F.lit(100)).isin(months)
-        lines = sink.where(in_months).select("sales_order_line_id").distinct()
-        rows = resolve(sink.join(lines, "sales_order_line_id", "left_semi")).where(in_months)
+        rows = resolve(sink).where(in_months)
         fresh = K.kpi_sales_revenue(rows, self.wh.read("dim_date"), days=self.days)
         keep = self.wh.read(KPI_TABLE) if self.wh.exists(KPI_TABLE) else None
         out = fresh
@@ -139,13 +153,8 @@ class SalesStream:
 
     def compact(self) -> None:
         """Fold every sink segment into one, keeping only each line's winning rows."""
-        w = Window.partitionBy("sales_order_line_id")
-        rows = self.wh.read(FACT_TABLE)
-        latest = rows.withColumn("__m", F.max("line_modifieddate").over(w)).where(
-            F.col("line_modifieddate") == F.col("__m"))
-        first = latest.withColumn("__e", F.min("epoch").over(w)).where(F.col("epoch") == F.col("__e"))
         done = [int(c.segment.removeprefix("epoch-")) for c in self.wh.live(FACT_TABLE) if c.segment.startswith("epoch-")]
-        self.wh.write_and_commit(FACT_TABLE, first.drop("__m", "__e"), segment="compacted", mode="replace",
+        self.wh.write_and_commit(FACT_TABLE, winning(self.wh.read(FACT_TABLE)), segment="compacted", mode="replace",
                                  max_id=max([self._compacted(), *done]))
 
     # -------------------------------------------------------------- running

@@ -14,7 +14,7 @@ from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import sales as S
 from lodestar.sources import ParquetSource, Warehouse, new_scratch_folder
-from lodestar.streaming.sales_stream import SalesStream, order_line_stream
+from lodestar.streaming.sales_stream import SalesStream, order_line_stream, resolve
 
 
 def _local(path: str) -> str:
@@ -112,3 +112,17 @@ def test_rows_and_figures_survive_a_stop_together(spark, monkeypatch):
     stream.compact()
     stream.process(lines, 0)
     assert stream.fact_rows().count() == facts and sorted(map(str, stream.kpi_rows().collect())) == months
+
+
+def test_whole_rows_are_not_sorted_to_find_the_latest_versions(spark):
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    rows = spark.createDataFrame([
+        (1, early, 0, None, "a"), (1, early, 0, None, "b"),  # came once, with two offers
+        (2, early, 0, None, "old"), (2, late, 1, None, "new"), (2, late, 2, None, "copy"),
+        (3, late, 0, None, "new"), (3, early, 1, None, "old"),
+        (4, early, 0, None, "loads"), (4, late, 1, "missing_order", "does not"),
+    ], "sales_order_line_id long, line_modifieddate timestamp_ntz, epoch long, reason string, row string")
+    found = resolve(rows)
+    assert sorted((r.sales_order_line_id, r.row) for r in found.collect()) == [(1, "a"), (1, "b"), (2, "new"), (3, "new")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
