@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,18 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (500, 501), (501, 500), (None, 3)]
     found = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}, 500: 500, 501: 500}
+
+
+def test_only_texts_with_repeats_travel(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    texts = [" ".join(f"word{i}x{j}" for j in range(80)) for i in range(60)]
+    texts.append(texts[7])
+    kept = remove_repeats(make(spark, texts))
+    assert {r["doc_id"]: r["n_removed"] for r in kept.collect()} == {i: 80 * (i == 60) for i in range(61)}
+    kept.explain("formatted")
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    spark.conf.set(threshold, before)
+    moved = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan)]
+    assert moved and max(moved) <= 2
