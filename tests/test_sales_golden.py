@@ -7,6 +7,8 @@ from fixtures import golden_sales
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import reports as R
+from lodestar.plans import sales as S
+from lodestar.schemas import SOURCE_SCHEMAS
 from lodestar.sources import Warehouse, new_scratch_folder
 
 PARAMS = L.LoadParams(load_date=dt.date(2011, 7, 1), calendar_start=dt.date(2011, 1, 1),
@@ -87,3 +89,25 @@ def test_line_grain_kpis(spark):
                                                               Decimal("150.0000"))
     assert m.units_sold == 4 and m.avg_order_value == pytest.approx(185.0)
     assert m.on_time_rate == pytest.approx(2 / 3)
+
+
+def test_latest_versions_are_found_where_lines_meet_their_order(spark):
+    first, second = dt.datetime(2011, 6, 1), dt.datetime(2011, 6, 2)
+    versions = [
+        (1, 10, 1, first), (1, 10, 2, second), (1, 10, 2, second),  # changed, and extracted twice
+        (2, 10, 3, second), (2, 20, 4, first),  # moved to another order
+        (3, None, 5, first), (3, 20, 6, second), (4, None, 7, first), (5, 20, 8, first),
+    ]
+    names = ("salesorderdetailid", "salesorderid", "orderqty", "modifieddate")
+    schema = SOURCE_SCHEMAS["order_line"]
+    lines = spark.createDataFrame([tuple(dict(zip(names, v)).get(f.name) for f in schema.fields) for v in versions], schema)
+    found = S.current_lines(lines)
+    assert sorted((r.salesorderdetailid, r.salesorderid, r.orderqty) for r in found.collect()) == [
+        (1, 10, 2), (2, 10, 3), (3, 20, 6), (4, None, 7), (5, 20, 8)]
+
+    settled = S.current_lines(lines.where("salesorderdetailid IN (1, 5)"))
+    orders = spark.createDataFrame([(10,), (20,)], "salesorderid long").hint("merge")
+    plan = settled.join(orders, "salesorderid")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(moves) == 2 and all("(salesorderid#" in line for line in moves)  # one for lines, one for orders
+    assert "Aggregate" not in plan and plan.count(" Sort [") == 2
