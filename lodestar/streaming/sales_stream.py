@@ -62,8 +62,8 @@ def winning(rows: DataFrame) -> DataFrame:
     judged. They are few: whole rows are neither moved nor sorted to find them.
     """
     line = F.col("sales_order_line_id") == F.col("__line")
-    again = rows.groupBy(F.col("sales_order_line_id").alias("__line")).agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
-    again = written_once(again.where("first < last").select("__line"), "lines-again")
+    again = S.in_several(rows, "sales_order_line_id", "epoch")
+    again = written_once(again.select(F.col("__key").alias("__line")), "lines-again")
     n = again.count()
     if not n:
         return rows
