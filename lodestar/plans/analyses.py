@@ -14,6 +14,7 @@ from lodestar.plans import dimensions as D
 from lodestar.plans import load as L
 from lodestar.plans import sales as S
 from lodestar.schemas import MONEY, SUM_MONEY
+from lodestar.sources import written_once
 
 # Products whose versions may be broadcast; a row holds all versions of one.
 VERSIONS_MAX_ROWS = 200_000
@@ -64,9 +65,10 @@ def late_lines(wh, source) -> DataFrame:
     ``loadable`` ones would come with a full load. Without a mark there are none.
     """
     mark = L.parse_mark(L.read_mark(wh))
-    lines = S.current_lines(source.table("order_line"), upto=mark if mark is not None else -1)
+    lines = source.table("order_line").where(F.col("salesorderdetailid") <= (mark if mark is not None else -1))
     loaded = wh.read("fact_sales").select(F.col("sales_order_line_id").alias("salesorderdetailid"))
-    missing = lines.join(loaded, "salesorderdetailid", "left_anti")
+    missing = lines.select("salesorderdetailid", *S.LINE_COLUMNS).join(loaded, "salesorderdetailid", "left_anti")
+    missing = S.current_lines(written_once(missing, "missing-lines"))
     missing = S.add_measures(S.with_reason(missing, S.order_context(source.table("order_header"), source.table("sales_customer"))))
     loadable = F.col("reason").isNull()
     return missing.select(
