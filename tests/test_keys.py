@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from lodestar.operators import keys
+from lodestar.operators.checks import duplicate_report
 from lodestar.operators.keys import assign_keys, bounded_broadcast, lookup, row_bound, with_range
 
 
@@ -23,6 +25,15 @@ def test_key_ranges_are_even_when_ids_are_not(spark):
     assert [r.k for r in rows] == list(range(1, 4002))
 
 
+def test_no_task_of_the_check_for_repeated_keys_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    ids = spark.range(1000).unionByName(spark.createDataFrame([(7,), (7,), (8,)], "id long"))
+    report = duplicate_report(ids, "t", "id", 1003)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert ", 101), REPARTITION_BY_NUM" in plan and plan.count("hashpartitioning(") == 1
+    assert [tuple(r) for r in report.collect()] == [("t", "id", 2)]
+
+
 def test_assign_keys_empty(spark):
     df = spark.createDataFrame([], "id long")
     keyed, n, last = assign_keys(df, "k", "id", ["id"], start=5)

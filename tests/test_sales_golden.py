@@ -2,8 +2,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import golden_sales
+from lodestar.operators import keys
 from lodestar.plans import kpis as K
 from lodestar.plans import load as L
 from lodestar.plans import reports as R
@@ -111,3 +113,14 @@ def test_latest_versions_are_found_where_lines_meet_their_order(spark):
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert len(moves) == 2 and all("(salesorderid#" in line for line in moves)  # one for lines, one for orders
     assert "Aggregate" not in plan and plan.count(" Sort [") == 2
+
+
+def test_a_task_gets_no_more_lines_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    schema = SOURCE_SCHEMAS["order_line"]
+    day = F.lit(dt.datetime(2011, 6, 1))
+    given = {"salesorderdetailid": F.col("id"), "salesorderid": F.call_function("div", "id", F.lit(4)), "modifieddate": day}
+    lines = spark.range(1000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    found = S.current_lines(lines)
+    assert found.rdd.getNumPartitions() == 100
+    assert found.count() == 1000 and found.select("salesorderdetailid").distinct().count() == 1000
