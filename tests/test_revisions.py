@@ -74,6 +74,19 @@ def test_revised_orders(spark):
     assert rows(split) == rows(wh)
 
 
+def test_changed_lines_are_picked_from_the_source_once(spark, monkeypatch):
+    src = golden_sales(spark)
+    wh = warehouse(spark, src)
+    given, replace = [], V._replace_rows
+    monkeypatch.setattr(V, "_replace_rows", lambda wh, changed, *more: given.append(changed.table("order_line")) or replace(wh, changed, *more))
+    V.revise_sales(wh, src, header(spark, taxamt=Decimal(30)), PARAMS)
+    lines = src.table("order_line")
+    edited = lines.withColumn("modifieddate", F.when(F.col("salesorderdetailid") == 2, F.lit(ts(2012, 1, 1))).otherwise(F.col("modifieddate")))
+    V.catch_up_sales(wh, FrameSource({"order_line": edited}, base=src), PARAMS)
+    assert [{r.salesorderdetailid for r in rows.collect()} for rows in given] == [{1, 2}, {2}]
+    assert not any("Join" in rows._jdf.queryExecution().executedPlan().toString() for rows in given)
+
+
 def with_purchases(spark, *ids):
     lines = [dict(purchaseorderdetailid=i, purchaseorderid=i // 2, orderdate=ts(2011, 5, i), vendorid=7, productid=1 + i % 2, orderqty=i,
                   unitprice=Decimal("1.5"), duedate=T0, modifieddate=T0) for i in ids]
